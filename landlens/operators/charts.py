@@ -53,3 +53,45 @@ def trend_line(sample: DataFrame) -> DataFrame:
     exploded = both.select("slope", "intercept", F.inline(points))
     y = floor_zero(F.col("slope") * F.col("a") + F.col("intercept"))
     return exploded.select("end", round_even("a", 2).alias("x"), (round_even(y, 2) + F.lit(0.0)).alias("y"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the view listings.
+# ---------------------------------------------------------------------------
+
+
+def _sample_sql() -> str:
+    from landlens.operators.cleaning import TRIM_UPPER_TAILS_SQL
+
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY md5('sample42:' || CAST(listing_id AS VARCHAR)), listing_id NULLS FIRST,
+       scraped_at NULLS FIRST, area_m2 NULLS FIRST, price_per_m2_million NULLS FIRST) AS INTEGER) AS sample_rank,
+       listing_id, scraped_at, area_m2, price_per_m2_million
+FROM ({TRIM_UPPER_TAILS_SQL})
+QUALIFY sample_rank <= 350
+"""
+
+
+SAMPLE_FIXED_SQL = _sample_sql()
+
+SCATTER_POINTS_SQL = f"""
+SELECT sample_rank, round_even(area_m2 * 100, 0) / 100 AS x, round_even(price_per_m2_million * 100, 0) / 100 AS y
+FROM ({SAMPLE_FIXED_SQL})
+"""
+
+TREND_FIT_SQL = f"""
+SELECT covar_pop(price_per_m2_million, area_m2) / var_pop(area_m2) AS slope,
+       avg(price_per_m2_million) - covar_pop(price_per_m2_million, area_m2) / var_pop(area_m2) * avg(area_m2) AS intercept,
+       count(*) AS n
+FROM ({SAMPLE_FIXED_SQL})
+HAVING count(*) >= 2 AND var_pop(area_m2) > 0
+"""
+
+TREND_LINE_SQL = f"""
+WITH s AS ({SAMPLE_FIXED_SQL}),
+f AS ({TREND_FIT_SQL}),
+e AS (SELECT 'min' AS "end", min(area_m2) AS a FROM s UNION ALL SELECT 'max', max(area_m2) FROM s)
+SELECT "end", round_even(a * 100, 0) / 100 AS x,
+       round_even(greatest(slope * a + intercept, 0) * 100, 0) / 100 + 0.0 AS y
+FROM e, f
+"""

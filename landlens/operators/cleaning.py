@@ -277,15 +277,19 @@ def listing_rejects(listings: DataFrame, rules: ListingRules = DEFAULT_RULES) ->
 # ---------------------------------------------------------------------------
 
 
-def _sql_number(col: str) -> str:
+def sql_number(col: str, allow_infinity: bool = True) -> str:
     """SQL that parses text to a double exactly like ``parse_number``."""
     t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
-    return (
+    out = (
         f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
         f"THEN CAST({t} AS DOUBLE) "
-        f"WHEN regexp_full_match(lower({t}), '[+-]?inf(inity)?') "
-        f"THEN CASE WHEN starts_with({t}, '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END END"
     )
+    if allow_infinity:
+        out += (
+            f"WHEN regexp_full_match(lower({t}), '[+-]?inf(inity)?') "
+            f"THEN CASE WHEN starts_with({t}, '-') THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END "
+        )
+    return out + "END"
 
 
 _MISSING_LIST_SQL = ", ".join("'" + m.replace("'", "''") + "'" for m in (
@@ -297,13 +301,13 @@ FILTER_LAND_SQL = "SELECT * FROM listings WHERE property_type = 'land'"
 
 COERCE_NUMERIC_SQL = f"""
 SELECT listing_id, source_file, scraped_at, posted_at, title, property_type,
-  {_sql_number('area_m2')} AS area_m2,
-  {_sql_number('frontage_m')} AS frontage_m,
-  {_sql_number('road_width_m')} AS road_width_m,
+  {sql_number('area_m2')} AS area_m2,
+  {sql_number('frontage_m')} AS frontage_m,
+  {sql_number('road_width_m')} AS road_width_m,
   CASE WHEN district IN ({_MISSING_LIST_SQL}) THEN NULL ELSE district END AS district,
-  {_sql_number('district_code')} AS district_code,
-  {_sql_number('price_million_vnd')} AS price_million_vnd,
-  {_sql_number('price_per_m2_million')} AS price_per_m2_million
+  {sql_number('district_code')} AS district_code,
+  {sql_number('price_million_vnd')} AS price_million_vnd,
+  {sql_number('price_per_m2_million')} AS price_per_m2_million
 FROM ({FILTER_LAND_SQL})
 """
 
@@ -367,3 +371,27 @@ SELECT listing_id, source_file, scraped_at, posted_at, title, property_type, are
        road_width_m, district, district_code, price_million_vnd, price_per_m2_million
 FROM listings
 """
+
+REQUIRE_COLUMNS_SQL = "SELECT CAST(NULL AS INTEGER) AS position, CAST(NULL AS VARCHAR) AS \"column\" WHERE false"
+
+LISTING_REJECTS_SQL = f"""
+WITH p AS (
+  SELECT l.*,
+    coalesce(property_type = 'land', false) AS is_land,
+    {sql_number('area_m2')} AS a, {sql_number('frontage_m')} AS f, {sql_number('road_width_m')} AS r,
+    CASE WHEN district IN ({_MISSING_LIST_SQL}) THEN NULL ELSE district END AS d,
+    {sql_number('district_code')} AS dc, {sql_number('price_million_vnd')} AS pm,
+    {sql_number('price_per_m2_million')} AS u
+  FROM listings l),
+b AS (SELECT quantile_cont(price_per_m2_million, 0.05) AS lo, quantile_cont(price_per_m2_million, 0.95) AS hi
+      FROM ({FILTER_RANGES_SQL}))
+SELECT listing_id, source_file, scraped_at, posted_at, title, property_type, area_m2, frontage_m, road_width_m,
+       district, district_code, price_million_vnd, price_per_m2_million,
+  CASE WHEN NOT is_land THEN 'not_land'
+       WHEN a IS NULL OR f IS NULL OR r IS NULL OR d IS NULL OR dc IS NULL OR pm IS NULL OR u IS NULL THEN 'incomplete'
+       WHEN NOT (a BETWEEN 20 AND 5000 AND f BETWEEN 0 AND 100 AND r BETWEEN 0 AND 100
+                 AND dc BETWEEN 1 AND 7 AND pm BETWEEN 100 AND 200000) THEN 'out_of_range'
+       WHEN NOT (u BETWEEN lo AND hi) THEN 'outside_quantiles' END AS reason
+FROM p, b
+WHERE reason IS NOT NULL
+"""

@@ -167,3 +167,57 @@ def loss_curve(history: DataFrame, points: int = 120) -> DataFrame:
     return history.where(F.col("epoch") % step == 0).select(
         "epoch", round_even("train_loss", 6).alias("train_loss"), round_even("test_loss", 6).alias("test_loss")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the linear model's evaluation.
+# ---------------------------------------------------------------------------
+
+
+def _ctes() -> str:
+    from landlens.operators.linear import LINEAR_CTES
+
+    return LINEAR_CTES
+
+
+ALIGN_PREDICTIONS_SQL = f"""
+WITH {_ctes()}
+SELECT split_rank, listing_id, area_m2, price_per_m2_million AS actual_unit, pred_unit AS linear_unit,
+       price_per_m2_million * area_m2 AS actual_total, pred_unit * area_m2 AS linear_total
+FROM resp WHERE split = 'test'
+"""
+
+REGRESSION_METRICS_SQL = f"""
+SELECT avg(abs(actual_total - linear_total)) AS mae, avg(power(actual_total - linear_total, 2)) AS mse,
+       sqrt(avg(power(actual_total - linear_total, 2))) AS rmse,
+       CASE WHEN var_pop(actual_total) > 0
+            THEN 1 - sum(power(actual_total - linear_total, 2))
+                     / sum(power(actual_total - (SELECT avg(actual_total) FROM ({ALIGN_PREDICTIONS_SQL})), 2))
+            ELSE 0 END AS r2
+FROM ({ALIGN_PREDICTIONS_SQL})
+"""
+
+MODEL_RESULTS_LINEAR_SQL = f"""
+SELECT 'linear' AS model, 'Linear Regression' AS name, mae, mse, rmse, r2,
+       mae / 1000 AS mae_billion, mse / 1000000 AS mse_billion2, rmse / 1000 AS rmse_billion
+FROM ({REGRESSION_METRICS_SQL})
+"""
+
+ACTUAL_VS_PREDICTED_LINEAR_SQL = f"""
+SELECT split_rank, round_even(actual_unit * 100, 0) / 100 AS x, round_even(linear_unit * 100, 0) / 100 AS y
+FROM ({ALIGN_PREDICTIONS_SQL}) WHERE split_rank <= 250
+"""
+
+IDENTITY_LINE_SQL = f"""
+WITH p AS ({ACTUAL_VS_PREDICTED_LINEAR_SQL}), m AS (SELECT greatest(1.0, max(x), max(y)) AS m FROM p)
+SELECT 1 AS point, 0.0 AS x, 0.0 AS y UNION ALL SELECT 2, m, m FROM m
+"""
+
+RESIDUALS_BY_DISTRICT_SQL = f"""
+WITH {_ctes()}
+SELECT district, count(*) AS n,
+       avg(abs(price_per_m2_million * area_m2 - pred_unit * area_m2)) AS mae,
+       sqrt(avg(power(price_per_m2_million * area_m2 - pred_unit * area_m2, 2))) AS rmse,
+       avg(pred_unit * area_m2 - price_per_m2_million * area_m2) AS bias
+FROM resp WHERE split = 'test' GROUP BY district
+"""

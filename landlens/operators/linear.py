@@ -235,3 +235,105 @@ def load_linear(spark: SparkSession, path: str) -> LinearModel:
         train_count=r["train_count"],
         test_count=r["test_count"],
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the view listings. The descent is a
+# recursive query over moments taken directly from the standardised rows;
+# losses are averaged over the rows for every epoch.
+# ---------------------------------------------------------------------------
+
+
+def _linear_ctes() -> str:
+    from landlens.operators.ranking import split_rows_sql
+
+    cols = list(COLUMNS)
+    k = len(FEATURES)
+    means = ", ".join(f"avg({c}) AS m{i}" for i, c in enumerate(cols))
+    stds = ", ".join(f"CASE WHEN stddev_pop({c}) = 0 THEN 1 ELSE stddev_pop({c}) END AS d{i}" for i, c in enumerate(cols))
+    zcols = ", ".join(f"({c} - m{i}) / d{i} AS z{i + 1}" for i, c in enumerate(cols[:k]))
+    mom = ["avg(y) AS b0", "avg(y * y) AS c"]
+    mom += [f"avg(z{i}) AS e{i}" for i in range(1, k + 1)]
+    mom += [f"avg(z{i} * y) AS b{i}" for i in range(1, k + 1)]
+    mom += [f"avg(z{i} * z{j}) AS g{i}{j}" for i in range(1, k + 1) for j in range(1, k + 1)]
+
+    def g(i: int, j: int) -> str:
+        if i == 0 and j == 0:
+            return "1"
+        if i == 0:
+            return f"e{j}"
+        if j == 0:
+            return f"e{i}"
+        return f"g{i}{j}"
+
+    updates = []
+    for i in range(k + 1):
+        grad = " + ".join(f"{g(i, j)} * w{j}" for j in range(k + 1))
+        updates.append(f"w{i} - {2 * LEARNING_RATE!r} * (({grad}) - b{i})")
+    resp = " + ".join(["w0"] + [f"w{j} * z{j}" for j in range(1, k + 1)])
+    return f"""
+s AS ({split_rows_sql(0.2)}),
+sc AS (SELECT {means}, {stds} FROM s WHERE split = 'train'),
+z AS (SELECT s.*, {zcols}, (price_per_m2_million - m{k}) / d{k} AS y FROM s, sc),
+mom AS (SELECT {", ".join(mom)} FROM z WHERE split = 'train'),
+gd(e, {", ".join(f"w{i}" for i in range(k + 1))}) AS (
+  SELECT 0, {", ".join("0.0::DOUBLE" for _ in range(k + 1))}
+  UNION ALL
+  SELECT e + 1, {", ".join(updates)} FROM gd, mom WHERE e < {EPOCHS}),
+w AS (SELECT * FROM gd WHERE e = {EPOCHS}),
+resp AS (SELECT z.*, {resp} AS response, ({resp}) * d{k} + m{k} AS pred_unit FROM z, w, sc)
+"""
+
+
+LINEAR_CTES = "RECURSIVE " + _linear_ctes()
+
+SCALER_STATS_SQL = f"""
+WITH {LINEAR_CTES}
+SELECT 'area_m2' AS "column", m0 AS mean, d0 AS std FROM sc
+UNION ALL SELECT 'frontage_m', m1, d1 FROM sc
+UNION ALL SELECT 'road_width_m', m2, d2 FROM sc
+UNION ALL SELECT 'district_code', m3, d3 FROM sc
+UNION ALL SELECT 'price_per_m2_million', m4, d4 FROM sc
+"""
+
+STANDARDIZE_SQL = f"""
+WITH {LINEAR_CTES}
+SELECT split_rank, split, z1 AS z_area_m2, z2 AS z_frontage_m, z3 AS z_road_width_m, z4 AS z_district_code,
+       y AS z_label
+FROM z
+"""
+
+
+def _weights_sql(epoch: str) -> str:
+    terms = list(TERMS)
+    parts = [f"SELECT '{t}' AS term, w{i} AS weight FROM gd WHERE e = {epoch}" for i, t in enumerate(terms)]
+    return f"WITH {LINEAR_CTES}\n" + "\nUNION ALL ".join(parts)
+
+
+GRADIENT_STEP_SQL = _weights_sql("1")
+LINEAR_FIT_SQL = _weights_sql(str(EPOCHS))
+
+LOSS_HISTORY_SQL = f"""
+WITH {LINEAR_CTES},
+per AS (
+  SELECT gd.e - 1 AS epoch, z.split,
+         avg(power(gd.w0 + gd.w1 * z.z1 + gd.w2 * z.z2 + gd.w3 * z.z3 + gd.w4 * z.z4 - z.y, 2)) AS loss
+  FROM gd, z WHERE gd.e >= 1 GROUP BY ALL)
+SELECT CAST(epoch AS INTEGER) AS epoch, max(loss) FILTER (WHERE split = 'train') AS train_loss,
+       max(loss) FILTER (WHERE split = 'test') AS test_loss
+FROM per GROUP BY epoch
+"""
+
+MSE_LOSS_SQL = f"""
+WITH {LINEAR_CTES}
+SELECT split, avg(power(response - y, 2)) AS mse FROM resp GROUP BY split
+"""
+
+LINEAR_RESPONSE_SQL = f"WITH {LINEAR_CTES}\nSELECT split_rank, response FROM resp"
+
+LINEAR_SCORE_SQL = f"WITH {LINEAR_CTES}\nSELECT split_rank, split, pred_unit FROM resp"
+
+LOSS_CURVE_SQL = f"""
+SELECT epoch, round_even(train_loss * 1e6, 0) / 1e6 AS train_loss, round_even(test_loss * 1e6, 0) / 1e6 AS test_loss
+FROM ({LOSS_HISTORY_SQL}) WHERE epoch % 25 = 0
+"""

@@ -114,3 +114,74 @@ def last_prediction(priced: DataFrame, by=("session_id", "model")) -> DataFrame:
         F.max_by(F.struct(*others), F.struct("ts", "request_id")).alias("_last")
     )
     return latest.select(*by, "_last.*").select(*PRICED_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for linear pricing over listings, requests
+# and districts.
+# ---------------------------------------------------------------------------
+
+
+def _price_linear_sql() -> str:
+    from landlens.operators.linear import LINEAR_CTES
+    from landlens.operators.requests import CHECKED_REQUESTS_SQL
+
+    resp = " + ".join(
+        ["w0"] + [f"w{i + 1} * (x{i + 1} - m{i}) / d{i}" for i in range(4)]
+    )
+    return f"""
+WITH {LINEAR_CTES},
+v AS (SELECT request_id, session_id, ts, area_m2, frontage_m, road_width_m, district, model,
+             area_m2 AS x1, frontage_m AS x2, road_width_m AS x3, CAST(district_code AS DOUBLE) AS x4
+      FROM ({CHECKED_REQUESTS_SQL}) WHERE error IS NULL AND model = 'linear'),
+p AS (SELECT v.*, ({resp}) * d4 + m4 AS raw FROM v, w, sc),
+q AS (SELECT p.*, CASE WHEN raw < 0 THEN 0.0 ELSE raw END AS unit FROM p)
+SELECT request_id, session_id, ts, area_m2, frontage_m, road_width_m, district, model,
+       unit AS price_per_m2_million,
+       CASE WHEN unit * area_m2 < 0 THEN 0.0 ELSE unit * area_m2 END AS price_million_vnd,
+       CASE WHEN unit * area_m2 < 0 THEN 0.0 ELSE unit * area_m2 END / 1000 AS price_billion_vnd,
+       'Linear Regression' AS algorithm
+FROM q
+"""
+
+
+PRICE_PARCELS_LINEAR_SQL = _price_linear_sql()
+
+RECENT_PREDICTIONS_SQL = f"""
+WITH p AS ({PRICE_PARCELS_LINEAR_SQL}),
+r AS (SELECT p.*, CAST(row_number() OVER (PARTITION BY session_id ORDER BY ts DESC, request_id DESC) AS INTEGER) AS rank
+      FROM p)
+SELECT session_id, rank, request_id, round_even(area_m2 * 10, 0) / 10 AS area_m2,
+       round_even(frontage_m * 10, 0) / 10 AS frontage_m, round_even(road_width_m * 10, 0) / 10 AS road_width_m,
+       coalesce(d.label, r.district) AS district, algorithm,
+       round_even(price_billion_vnd * 100, 0) / 100 AS price_billion_vnd
+FROM r LEFT JOIN districts d ON r.district = d.district
+WHERE rank <= 8
+"""
+
+LAST_PREDICTION_LINEAR_SQL = f"""
+SELECT * FROM ({PRICE_PARCELS_LINEAR_SQL})
+QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY ts DESC, request_id DESC) = 1
+"""
+
+PREDICTED_PRICE_BY_DISTRICT_SQL = f"""
+SELECT district, count(*) AS requests, avg(price_per_m2_million) AS avg_price_per_m2,
+       avg(price_billion_vnd) AS avg_price_billion
+FROM ({PRICE_PARCELS_LINEAR_SQL}) GROUP BY district
+"""
+
+
+def _price_listings_sql() -> str:
+    from landlens.operators.linear import LINEAR_CTES
+
+    return f"""
+WITH {LINEAR_CTES},
+q AS (SELECT split_rank, listing_id, area_m2, CASE WHEN pred_unit < 0 THEN 0.0 ELSE pred_unit END AS unit FROM resp)
+SELECT split_rank, listing_id, unit AS price_per_m2_million,
+       CASE WHEN unit * area_m2 < 0 THEN 0.0 ELSE unit * area_m2 END AS price_million_vnd,
+       CASE WHEN unit * area_m2 < 0 THEN 0.0 ELSE unit * area_m2 END / 1000 AS price_billion_vnd
+FROM q
+"""
+
+
+PRICE_LISTINGS_LINEAR_SQL = _price_listings_sql()

@@ -89,3 +89,66 @@ def correlation_pivot(cells: DataFrame, columns=CORRELATION_COLUMNS) -> DataFram
     grid = cells.groupBy("y").pivot("x", list(columns)).agg(F.first("v"))
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("y"))
     return grid.fillna(0.0, subset=list(columns)).orderBy(order).select("y", *columns)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views listings and districts.
+# ---------------------------------------------------------------------------
+
+
+def _clean_sql() -> str:
+    from landlens.operators.cleaning import CLEAN_LISTINGS_SQL
+
+    return CLEAN_LISTINGS_SQL
+
+
+COUNT_BY_DISTRICT_SQL = f"SELECT district, count(*) AS listings FROM ({_clean_sql()}) GROUP BY district"
+
+AVG_PRICE_BY_DISTRICT_SQL = f"""
+SELECT district, round_even(avg(price_per_m2_million) * 100, 0) / 100 AS avg_price_per_m2
+FROM ({_clean_sql()}) GROUP BY district
+"""
+
+AVG_AREA_BY_DISTRICT_SQL = f"""
+SELECT district, round_even(avg(area_m2) * 100, 0) / 100 AS avg_area_m2
+FROM ({_clean_sql()}) GROUP BY district
+"""
+
+DISTRICT_REPORT_SQL = f"""
+WITH s AS (SELECT district, count(*) AS n, avg(price_per_m2_million) AS p, avg(area_m2) AS a
+           FROM ({_clean_sql()}) GROUP BY district)
+SELECT d.district_code, d.district, d.label, coalesce(s.n, 0) AS listings,
+       coalesce(round_even(s.p * 100, 0) / 100, 0.0) AS avg_price_per_m2,
+       coalesce(round_even(s.a * 100, 0) / 100, 0.0) AS avg_area_m2
+FROM districts d LEFT JOIN s ON d.district = s.district
+ORDER BY d.district_code
+"""
+
+
+def _correlation_sql() -> str:
+    cols = list(CORRELATION_COLUMNS)
+    parts = []
+    for y in cols:
+        for x in cols:
+            v = (
+                f"CASE WHEN stddev_pop({x}) * stddev_pop({y}) > 0 "
+                f"THEN covar_pop({x}, {y}) / (stddev_pop({x}) * stddev_pop({y})) ELSE 0 END"
+            )
+            parts.append(f"SELECT '{x}' AS x, '{y}' AS y, round_even(({v}) * 1000, 0) / 1000 + 0.0 AS v FROM clean")
+    return f"WITH clean AS ({_clean_sql()})\n" + "\nUNION ALL ".join(parts)
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql()
+
+CORRELATION_PIVOT_SQL = f"""
+WITH cells AS ({CORRELATION_MATRIX_SQL})
+SELECT y,
+  coalesce(max(v) FILTER (WHERE x = 'area_m2'), 0) AS area_m2,
+  coalesce(max(v) FILTER (WHERE x = 'frontage_m'), 0) AS frontage_m,
+  coalesce(max(v) FILTER (WHERE x = 'road_width_m'), 0) AS road_width_m,
+  coalesce(max(v) FILTER (WHERE x = 'district_code'), 0) AS district_code,
+  coalesce(max(v) FILTER (WHERE x = 'price_per_m2_million'), 0) AS price_per_m2_million
+FROM cells GROUP BY y
+"""
+
+DISTRICT_DIMENSION_SQL = "SELECT district_code, district, label FROM districts ORDER BY district_code"

@@ -177,16 +177,30 @@ _CLEAN_ORDER_REST = (
 )
 
 
-def _split_sql(ratio: float) -> str:
+def split_rows_sql(ratio: float = 0.2) -> str:
+    """Every clean row with split_rank and split."""
     from landlens.operators.cleaning import CLEAN_LISTINGS_SQL
 
     return f"""
 WITH clean AS ({CLEAN_LISTINGS_SQL}),
 r AS (
   SELECT CAST(row_number() OVER (ORDER BY md5('42:' || CAST(listing_id AS VARCHAR)), listing_id NULLS FIRST,
-         scraped_at NULLS FIRST, {_CLEAN_ORDER_REST}) AS INTEGER) AS split_rank, listing_id, scraped_at
+         scraped_at NULLS FIRST, {_CLEAN_ORDER_REST}) AS INTEGER) AS split_rank, *
   FROM clean)
-SELECT split_rank, CASE WHEN split_rank <= floor({ratio} * (SELECT count(*) FROM clean)) THEN 'test' ELSE 'train' END AS split,
-       listing_id, scraped_at
+SELECT CASE WHEN split_rank <= floor({ratio} * (SELECT count(*) FROM clean)) THEN 'test' ELSE 'train' END AS split, *
 FROM r
 """
+
+
+def _split_sql(ratio: float) -> str:
+    return f"SELECT split_rank, split, listing_id, scraped_at FROM ({split_rows_sql(ratio)})"
+
+
+TRAIN_TEST_SPLIT_SQL = _split_sql(0.2)
+TRAIN_TEST_SPLIT_RATIO_SQL = _split_sql(0.3)
+
+DATASET_SUMMARY_SQL = f"""
+SELECT count(*) AS row_count, count(*) FILTER (WHERE split = 'train') AS train_count,
+       count(*) FILTER (WHERE split = 'test') AS test_count, 4 AS feature_count
+FROM ({split_rows_sql(0.2)})
+"""

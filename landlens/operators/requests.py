@@ -122,3 +122,58 @@ def request_error_counts(requests: DataFrame, districts: DataFrame) -> DataFrame
     return checked.groupBy(F.coalesce("error", F.lit("ok")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("requests")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views requests and districts.
+# ---------------------------------------------------------------------------
+
+
+def _checked_sql() -> str:
+    from landlens.operators.cleaning import sql_number
+
+    return f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM requests),
+n AS (
+  SELECT request_id, session_id, ts, area_m2 AS raw_area_m2, frontage_m AS raw_frontage_m,
+    road_width_m AS raw_road_width_m, district AS raw_district, algorithm AS raw_algorithm,
+    {sql_number("coalesce(area_m2, '100')", False)} AS area_m2,
+    {sql_number("coalesce(frontage_m, '5')", False)} AS frontage_m,
+    {sql_number("coalesce(road_width_m, '7.5')", False)} AS road_width_m,
+    coalesce(district, 'Cam Le') AS district,
+    CASE WHEN coalesce(algorithm, 'linear') = 'best' THEN 'linear' ELSE coalesce(algorithm, 'linear') END AS model
+  FROM r)
+SELECT n.*, d.district_code, d.label,
+  CASE WHEN n.area_m2 IS NULL OR n.frontage_m IS NULL OR n.road_width_m IS NULL THEN 'bad_number'
+       WHEN d.district_code IS NULL THEN 'unknown_district'
+       WHEN n.model NOT IN ('linear', 'random_forest') THEN 'unknown_algorithm'
+       WHEN n.area_m2 <= 0 THEN 'area_not_positive'
+       WHEN n.frontage_m < 0 OR n.road_width_m < 0 THEN 'negative_length' END AS error
+FROM n LEFT JOIN districts d ON n.district = d.district
+"""
+
+
+CHECKED_REQUESTS_SQL = _checked_sql()
+
+NORMALIZE_REQUESTS_SQL = f"""
+SELECT request_id, session_id, ts, area_m2, frontage_m, road_width_m, district, model FROM ({CHECKED_REQUESTS_SQL})
+"""
+
+VALIDATE_REQUESTS_SQL = f"""
+SELECT request_id, session_id, ts, area_m2, frontage_m, road_width_m, district, model, error
+FROM ({CHECKED_REQUESTS_SQL})
+"""
+
+ENCODE_DISTRICT_SQL = f"SELECT request_id, district, district_code FROM ({CHECKED_REQUESTS_SQL})"
+
+LABEL_DISTRICT_SQL = f"SELECT request_id, district, coalesce(label, district) AS label FROM ({CHECKED_REQUESTS_SQL})"
+
+REQUEST_REJECTS_SQL = f"""
+SELECT request_id, session_id, ts, raw_area_m2 AS area_m2, raw_frontage_m AS frontage_m,
+       raw_road_width_m AS road_width_m, raw_district AS district, raw_algorithm AS algorithm, error
+FROM ({CHECKED_REQUESTS_SQL}) WHERE error IS NOT NULL
+"""
+
+REQUEST_ERROR_COUNTS_SQL = f"""
+SELECT coalesce(error, 'ok') AS outcome, count(*) AS requests FROM ({CHECKED_REQUESTS_SQL}) GROUP BY ALL
+"""
