@@ -2,7 +2,7 @@
 
 A logged request may be delivered twice as an identical row, so every table
 here has one row per request_id. The district dimension is tiny and fixed;
-it is broadcast after a size check, so validation never shuffles requests.
+callers broadcast it after a size check, so validation never shuffles requests.
 """
 
 from __future__ import annotations
@@ -79,9 +79,14 @@ def validation_error(prefix: str = "") -> Column:
     )
 
 
-def checked_requests(requests: DataFrame, districts: DataFrame) -> DataFrame:
-    """Distinct requests with raw fields, parsed fields (``p_`` prefix), code, label and error."""
-    base = distinct_requests(requests).select(
+def checked_requests(requests: DataFrame, districts: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Distinct requests with raw fields, parsed fields (``p_`` prefix), code, label and error.
+
+    ``dedupe=False`` skips the request_id deduplication for input that is
+    already distinct (a stream deduplicated upstream).
+    """
+    distinct = distinct_requests(requests) if dedupe else requests
+    base = distinct.select(
         "request_id", "session_id", "ts", *[F.col(c) for c in RAW_FIELDS], *normalized_columns("p_")
     )
     joined = attach_district_code(base, districts, "p_district")

@@ -381,3 +381,99 @@ def price_listings_linear(spark: SparkSession, d: str) -> DataFrame:
 def predicted_price_by_district(spark: SparkSession, d: str) -> DataFrame:
     return pricing.predicted_price_by_district(price_parcels_linear(spark, d))
 
+
+
+# -- jobs that write -------------------------------------------------------------------------------
+
+
+def _job_dir(spark: SparkSession, d: str, name: str, inputs: list[str]) -> str:
+    from landlens.plans.training import input_fingerprint
+
+    store = model_store(spark, d)
+    return f"{storage.shared_dir(spark)}/landlens-jobs/{name}/{store.fingerprint}-{input_fingerprint(spark, inputs)}"
+
+
+def price_requests_job(spark: SparkSession, d: str) -> DataFrame:
+    """Price the logged requests into a prediction log; reruns append nothing new."""
+    from landlens.plans import jobs
+
+    out = _job_dir(spark, d, "price_requests", [tables.table_path(d, "requests")])
+    return jobs.price_requests_job(spark, _requests(spark, d), _districts(spark, d), model_store(spark, d), out)
+
+
+def report_export(spark: SparkSession, d: str) -> DataFrame:
+    from landlens.plans import jobs
+
+    out = storage.scratch_path(spark, "report")
+    return jobs.report_export(model_store(spark, d), _districts(spark, d), out)
+
+
+def refresh_model(spark: SparkSession, d: str) -> DataFrame:
+    from landlens.plans import jobs
+
+    return jobs.refresh_model(model_store(spark, d))
+
+
+# -- streams ---------------------------------------------------------------------------------------
+# Each runs the stream over everything the folder holds, then returns the
+# result table its sink wrote.
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = storage.scratch_path(spark, f"stream-{name}")
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_price_requests(spark: SparkSession, d: str) -> DataFrame:
+    from landlens.streaming import requests_stream as rs
+
+    store = model_store(spark, d)
+    out, ckpt = _stream_dirs(spark, "price")
+    rs.stream_price_requests(spark, tables.table_path(d, "requests"), _districts(spark, d), store.linear(),
+                             store.forest(), out, ckpt)
+    return spark.read.parquet(f"{out}/prediction_log").drop("batch_id").select(*pricing.PRICED_COLUMNS)
+
+
+def stream_request_rejects(spark: SparkSession, d: str) -> DataFrame:
+    from landlens.streaming import requests_stream as rs
+
+    store = model_store(spark, d)
+    out, ckpt = _stream_dirs(spark, "rejects")
+    rs.stream_price_requests(spark, tables.table_path(d, "requests"), _districts(spark, d), store.linear(),
+                             store.forest(), out, ckpt)
+    return spark.read.parquet(f"{out}/rejected_requests").drop("batch_id")
+
+
+def stream_request_error_counts(spark: SparkSession, d: str) -> DataFrame:
+    from landlens.streaming import requests_stream as rs
+
+    out, ckpt = _stream_dirs(spark, "error-counts")
+    rs.stream_request_error_counts(spark, tables.table_path(d, "requests"), _districts(spark, d), out, ckpt)
+    return rs.latest_per_key(spark.read.parquet(out), ["outcome"]).select("outcome", "requests")
+
+
+def stream_recent_predictions(spark: SparkSession, d: str) -> DataFrame:
+    from landlens.streaming import requests_stream as rs
+
+    out, ckpt = _stream_dirs(spark, "recent")
+    districts = _districts(spark, d)
+    rs.stream_recent_predictions(spark, tables.table_path(d, "requests"), districts,
+                                 model_store(spark, d).linear(), out, ckpt)
+    return rs.recent_view(spark.read.parquet(out), districts)
+
+
+def stream_last_prediction(spark: SparkSession, d: str) -> DataFrame:
+    from landlens.streaming import requests_stream as rs
+
+    out, ckpt = _stream_dirs(spark, "last")
+    rs.stream_last_prediction(spark, tables.table_path(d, "requests"), _districts(spark, d),
+                              model_store(spark, d).linear(), out, ckpt)
+    return rs.latest_per_key(spark.read.parquet(out), ["session_id"]).select(*pricing.PRICED_COLUMNS)
+
+
+def stream_listing_counts(spark: SparkSession, d: str) -> DataFrame:
+    from landlens.streaming import requests_stream as rs
+
+    out, ckpt = _stream_dirs(spark, "listing-counts")
+    rs.stream_listing_counts(spark, tables.table_path(d, "listings"), out, ckpt)
+    return rs.latest_per_key(spark.read.parquet(out), ["district"]).select("district", "listings")
