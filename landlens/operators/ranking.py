@@ -69,6 +69,9 @@ def exact_rank(
     from landlens.sources.storage import cut_lineage
 
     cols = df.columns
+    tiebreak = tuple(c for c in tiebreak if c in cols)
+    if time_col not in cols:
+        time_col = None
     order_cols = sort_key_columns(df, key, list(tiebreak))
 
     # 1. Collapse copies; partial aggregation combines them before the shuffle.
@@ -157,7 +160,7 @@ def first_ranked(df: DataFrame, seed_text: str, k: int, key: str = "listing_id",
 
     A top-k: each partition keeps only its best k rows before one small merge.
     """
-    order_cols = sort_key_columns(df, key, list(tiebreak))
+    order_cols = sort_key_columns(df, key, [c for c in tiebreak if c in df.columns])
     h = seeded_md5(seed_text, key)
     top = df.withColumn("_h", h).orderBy(
         F.col("_h").asc(), *[F.col(c).asc_nulls_first() for c in order_cols]

@@ -52,3 +52,14 @@ def assert_same(spark_df, sql: str, con, digits: int = 9, columns: list[str] | N
     a, b = rows(got, digits), rows(exp, digits)
     for i, (x, y) in enumerate(zip(a, b)):
         assert x == y, f"row {i} differs:\n spark {x}\n sql   {y}"
+
+
+def plan_text(df) -> str:
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
