@@ -73,16 +73,18 @@ def filter_land(df: DataFrame) -> DataFrame:
 
 
 def coerce_numeric(df: DataFrame) -> DataFrame:
-    """Parse the six numeric columns to doubles and null missing-value district text."""
-    cols = []
-    for c in df.columns:
-        if c in NUMERIC_LISTING_COLUMNS:
-            cols.append(parse_number(F.col(c).cast("string")).alias(c))
-        elif c == "district":
-            cols.append(null_missing_text(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return df.select(*cols)
+    """Parse the six numeric columns to doubles and null missing-value district text.
+
+    The parsed values come out of a one-row generator, so each field is
+    parsed once per row: the later filters read the generated columns instead
+    of having the parse expressions substituted into every predicate.
+    """
+    targets = [c for c in df.columns if c in (*NUMERIC_LISTING_COLUMNS, "district")]
+    if not targets:
+        return df
+    parsed = F.struct(*[parsed_column(c).alias(c) for c in targets])
+    kept = [c for c in df.columns if c not in targets]
+    return df.select(*kept, F.inline(F.array(parsed))).select(*df.columns)
 
 
 def is_complete(names: dict[str, str] | None = None) -> Column:
@@ -259,9 +261,8 @@ def listing_rejects(listings: DataFrame, rules: ListingRules = DEFAULT_RULES) ->
     bounds = trim_bounds(ranged, rules)
     raw_cols = listings.columns
     names = {c: f"_p_{c}" for c in (*NUMERIC_LISTING_COLUMNS, "district")}
-    parsed = listings.select(
-        "*", is_land(listings).alias("_land"), *[parsed_column(c).alias(a) for c, a in names.items()]
-    )
+    side = F.struct(*[parsed_column(c).alias(a) for c, a in names.items()])
+    parsed = listings.select("*", is_land(listings).alias("_land"), F.inline(F.array(side)))
     reason = (
         F.when(~F.col("_land"), "not_land")
         .when(~is_complete(names), "incomplete")

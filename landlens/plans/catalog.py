@@ -36,7 +36,8 @@ def _requests(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.clean_listings(_listings(spark, d))
+    """Clean listings of the folder: cleaned once per input and stored, then read."""
+    return model_store(spark, d).clean()
 
 
 # -- sources and cleaning ---------------------------------------------------------

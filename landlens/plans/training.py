@@ -98,6 +98,10 @@ class ModelStore:
             self.refitted.append("clean_split")
         return self.spark.read.parquet(path + "/data")
 
+    def clean(self) -> DataFrame:
+        """The clean listings, as stored with the split."""
+        return self.split().drop("split_rank", "split")
+
     # -- linear model ----------------------------------------------------------
     def linear(self) -> linear.LinearModel:
         if self._linear is None:
