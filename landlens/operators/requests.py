@@ -21,18 +21,24 @@ REQUEST_DEFAULTS = {
     "algorithm": "linear",
 }
 
+RAW_FIELDS = ("area_m2", "frontage_m", "road_width_m", "district", "algorithm")
 MODEL_KEYS = ("linear", "random_forest")
 PRIMARY_MODEL = "linear"
 
 # Validation outcomes, in the order they are checked.
 ERROR_CODES = ("bad_number", "unknown_district", "unknown_algorithm", "area_not_positive", "negative_length")
 
-RAW_FIELDS = ("area_m2", "frontage_m", "road_width_m", "district", "algorithm")
+LOG_COLUMNS = ("request_id", "session_id", "ts", *RAW_FIELDS)
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; repeated deliveries are identical copies."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id.
+
+    A request logged twice is an identical copy, so deduplicating whole rows
+    of the log columns is deduplicating request ids; grouping by plain key
+    columns lets Spark combine copies in a hash aggregate before the shuffle.
+    """
+    return requests.select(*LOG_COLUMNS).dropDuplicates()
 
 
 def normalized_columns(prefix: str = "") -> list[Column]:

@@ -127,22 +127,38 @@ class ModelStore:
         return self._forest
 
     # -- scores and results --------------------------------------------------------
-    def forest_scores(self) -> DataFrame:
-        """Forest predictions of the test rows, stored so every report agrees."""
-        path = self.path + "/forest_scores"
+    def _test_rows(self) -> DataFrame:
+        """Test rows with their actual and linear unit prices (a map, no join)."""
+        lin = self.linear()
+        test = self.split().where(F.col("split") == "test")
+        return test.select(
+            "split_rank", "listing_id", "district", "area_m2", *[c for c in cleaning.FEATURES if c != "area_m2"],
+            F.col(cleaning.LABEL).alias("actual_unit"), lin.unit_price().alias("linear_unit"),
+        )
+
+    def holdout(self) -> DataFrame:
+        """Test rows with both models' unit prices, scored once and stored.
+
+        The forest scores the same rows the linear model does, row by row, so
+        the two predictions are lined up without a join.
+        """
+        path = self.path + "/holdout"
         if not _exists(self.spark, path):
-            forest.forest_score(self.split(), self.forest()).write.mode("overwrite").parquet(path + "/data")
+            scored = forest.forest_unit_price(self._test_rows(), self.forest(), "random_forest_unit")
+            scored.drop(*[c for c in cleaning.FEATURES if c != "area_m2"]) \
+                .write.mode("overwrite").parquet(path + "/data")
             _mark_done(self.spark, path)
         return self.spark.read.parquet(path + "/data")
 
-    def linear_scores(self) -> DataFrame:
-        return linear.linear_score(self.split(), self.linear()).select("split_rank", "pred_unit")
+    def forest_scores(self) -> DataFrame:
+        """Forest unit price of every test row, as stored with the holdout."""
+        return self.holdout().select("split_rank", F.col("random_forest_unit").alias("pred_unit"))
 
     def aligned(self, with_forest: bool = True) -> DataFrame:
-        preds = {"linear": self.linear_scores()}
+        """Test rows with actual and predicted unit prices (linear, and the forest if asked)."""
         if with_forest:
-            preds["random_forest"] = self.forest_scores()
-        return evaluation.align_predictions(self.split(), preds)
+            return self.holdout()
+        return self._test_rows().drop(*[c for c in cleaning.FEATURES if c != "area_m2"])
 
     def results(self) -> DataFrame:
         """Both models' result rows, stored with the best-model choice."""
