@@ -396,3 +396,5 @@ SELECT listing_id, source_file, scraped_at, posted_at, title, property_type, are
 FROM p, b
 WHERE reason IS NOT NULL
 """
+
+STREAM_LISTING_COUNTS_SQL = f"SELECT district, count(*) AS listings FROM ({FILTER_RANGES_SQL}) GROUP BY district"

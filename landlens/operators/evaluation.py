@@ -26,20 +26,6 @@ def model_name(key_col) -> F.Column:
     return expr
 
 
-def align_predictions(split: DataFrame, predictions: dict[str, DataFrame]) -> DataFrame:
-    """Test rows with their actual unit price and each model's prediction.
-
-    ``predictions`` maps a model key to a frame (split_rank, pred_unit). The
-    joins are on split_rank; both sides are partitioned the same way.
-    """
-    test = split.where(F.col("split") == "test").select(
-        "split_rank", "listing_id", "district", "area_m2", F.col(LABEL).alias("actual_unit")
-    )
-    for key, pred in predictions.items():
-        test = test.join(pred.select("split_rank", F.col("pred_unit").alias(f"{key}_unit")), "split_rank", "left")
-    return test
-
-
 def regression_metrics(actual, predicted) -> list:
     """MAE, MSE, RMSE and R squared as aggregate expressions.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landlens.functions.columns import floor_zero, round_even, to_billions
-from landlens.operators.cleaning import FEATURES, LABEL
+from landlens.operators.cleaning import FEATURES
 from landlens.operators.evaluation import MODEL_NAMES
 from landlens.operators.forest import forest_unit_price
 from landlens.operators.linear import LinearModel

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landlens.functions.columns import seeded_md5
@@ -79,7 +79,8 @@ def exact_rank(
     keyed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     keyed = keyed.withColumn("_h", F.coalesce(seeded_md5(seed_text, key), F.lit("")))
     keyed = cut_lineage(keyed)
-    n = keyed.agg(F.sum("_copies")).first()[0] or 0
+    totals = keyed.agg(F.sum("_copies").alias("n"), F.max("_copies").alias("most")).first()
+    n, most = totals["n"] or 0, totals["most"] or 0
 
     # 2. Monotone buckets: hash prefix, split further where one prefix is hot.
     digits = _bucket_digits(n)
@@ -129,6 +130,8 @@ def exact_rank(
     #    first cut into chunks, which are spread over tasks before expanding.
     small = ranked.where(F.col("_copies") <= COPY_CHUNK)
     small = small.withColumn(rank_col, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)))
+    if most <= COPY_CHUNK:
+        return small.select(*cols, rank_col), int(n)
     big = ranked.where(F.col("_copies") > COPY_CHUNK)
     big = big.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("long")))

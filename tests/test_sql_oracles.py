@@ -65,6 +65,11 @@ CASES = {
     "last_prediction_linear": pricing.LAST_PREDICTION_LINEAR_SQL,
     "price_listings_linear": pricing.PRICE_LISTINGS_LINEAR_SQL,
     "predicted_price_by_district": pricing.PREDICTED_PRICE_BY_DISTRICT_SQL,
+    "stream_request_rejects": requests.REQUEST_REJECTS_SQL,
+    "stream_request_error_counts": requests.REQUEST_ERROR_COUNTS_SQL,
+    "stream_recent_predictions": pricing.RECENT_PREDICTIONS_SQL,
+    "stream_last_prediction": pricing.LAST_PREDICTION_LINEAR_SQL,
+    "stream_listing_counts": cleaning.STREAM_LISTING_COUNTS_SQL,
 }
 
 # Values that are a gradient-descent iterate or an average of one carry
@@ -73,6 +78,7 @@ COARSE = {
     "gradient_step", "linear_fit", "loss_history", "mse_loss", "linear_response", "linear_score",
     "align_predictions", "regression_metrics", "model_results_linear", "residuals_by_district",
     "price_parcels_linear", "last_prediction_linear", "price_listings_linear", "predicted_price_by_district",
+    "stream_last_prediction",
 }
 
 
