@@ -66,7 +66,7 @@ def exact_rank(
     Returns the rows with a 1-based long ``rank_col`` and the row count. Ties
     that remain are between identical rows, which are interchangeable.
     """
-    from landlens.sources.storage import cut_lineage
+    from landlens.sources.storage import cut_lineage, small_table
 
     cols = df.columns
     tiebreak = tuple(c for c in tiebreak if c in cols)
@@ -92,12 +92,15 @@ def exact_rank(
         # captured very often is spread over several sub-buckets. The bucket
         # (hash, key, time interval) is still monotone in the sort order.
         micros = F.unix_micros(F.col(time_col).cast("timestamp"))
+        # At most n / hot_limit buckets are hot; both lookups are broadcast
+        # only after a bounded count says they are small.
+        hot_ids = small_table(hot.select("_b"), BROADCAST_BUCKETS)
         cuts = (
-            keyed.join(F.broadcast(hot.select("_b")), "_b")
+            keyed.join(hot_ids, "_b")
             .groupBy("_b")
             .agg(F.percentile_approx(micros, [i / 256 for i in range(1, 256)], 10000).alias("_cuts"))
         )
-        keyed = keyed.join(F.broadcast(cuts), "_b", "left")
+        keyed = keyed.join(small_table(cuts, BROADCAST_BUCKETS // 10), "_b", "left")
         is_hot = F.col("_cuts").isNotNull()
         keyed = keyed.select(
             "*",
