@@ -66,7 +66,7 @@ def exact_rank(
     Returns the rows with a 1-based long ``rank_col`` and the row count. Ties
     that remain are between identical rows, which are interchangeable.
     """
-    from landlens.sources.storage import cut_lineage, small_table
+    from landlens.sources.storage import small_table, write_table
 
     cols = df.columns
     tiebreak = tuple(c for c in tiebreak if c in cols)
@@ -75,10 +75,11 @@ def exact_rank(
     order_cols = sort_key_columns(df, key, list(tiebreak))
 
     # 1. Collapse copies; partial aggregation combines them before the shuffle.
-    #    The collapsed table is checkpointed: the passes below all read it.
+    #    The collapsed table is written once: the passes below all read it,
+    #    most of them only its hash and copy-count columns.
     keyed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     keyed = keyed.withColumn("_h", F.coalesce(seeded_md5(seed_text, key), F.lit("")))
-    keyed = cut_lineage(keyed)
+    keyed = write_table(keyed, "ranked-rows")
     totals = keyed.agg(F.sum("_copies").alias("n"), F.max("_copies").alias("most")).first()
     n, most = totals["n"] or 0, totals["most"] or 0
 

@@ -35,14 +35,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/landlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
+def write_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder below the shared folder and read it back.
 
-    A reliable checkpoint survives the loss of the executors that computed
-    it, unlike a cached or locally checkpointed copy.
+    Cuts the lineage like a checkpoint, and later passes that need only a
+    few columns read only those.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def small_table(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
