@@ -56,7 +56,7 @@ def trend_line(sample: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the view listings.
+# SQL stating the same results (DuckDB dialect) over the view listings.
 # ---------------------------------------------------------------------------
 
 

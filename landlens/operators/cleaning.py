@@ -273,7 +273,7 @@ def listing_rejects(listings: DataFrame, rules: ListingRules = DEFAULT_RULES) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named listings and districts.
+# SQL stating the same results (DuckDB dialect) over views named listings and districts.
 # Used by the test suite to check the Spark jobs above on the same tables.
 # ---------------------------------------------------------------------------
 

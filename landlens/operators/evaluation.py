@@ -156,7 +156,7 @@ def loss_curve(history: DataFrame, points: int = 120) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the linear model's evaluation.
+# SQL stating the same results (DuckDB dialect) for the linear model's evaluation.
 # ---------------------------------------------------------------------------
 
 

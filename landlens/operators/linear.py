@@ -9,7 +9,7 @@ standardised features plus a constant column and y the standardised label:
     update:  w <- w - 2 * rate * (G_train w - b_train)
     loss:    c - 2 w'b + w'G w          (that split's G, b and c)
 
-The 3000 updates then fold over a 5x5 matrix on the driver, exactly the
+The 3000 updates then fold over a 5x5 matrix on the Spark driver, exactly the
 iterates that row-wise descent produces, and the cost on the cluster is one
 scan however many epochs are run. Test moments use the train scaling; the
 shift of the test means is added analytically.
@@ -238,7 +238,7 @@ def load_linear(spark: SparkSession, path: str) -> LinearModel:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the view listings. The descent is a
+# SQL stating the same results (DuckDB dialect) over the view listings. The descent is a
 # recursive query over moments taken directly from the standardised rows;
 # losses are averaged over the rows for every epoch.
 # ---------------------------------------------------------------------------

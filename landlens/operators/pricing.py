@@ -117,7 +117,7 @@ def last_prediction(priced: DataFrame, by=("session_id", "model")) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for linear pricing over listings, requests
+# SQL stating the same results (DuckDB dialect) for linear pricing over listings, requests
 # and districts.
 # ---------------------------------------------------------------------------
 

@@ -92,7 +92,7 @@ def correlation_pivot(cells: DataFrame, columns=CORRELATION_COLUMNS) -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views listings and districts.
+# SQL stating the same results (DuckDB dialect) over views listings and districts.
 # ---------------------------------------------------------------------------
 
 

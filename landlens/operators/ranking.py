@@ -177,7 +177,7 @@ def first_ranked(df: DataFrame, seed_text: str, k: int, key: str = "listing_id",
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect). ``{clean}`` is the clean-listings query.
+# SQL stating the same results (DuckDB dialect). ``{clean}`` is the clean-listings query.
 # ---------------------------------------------------------------------------
 
 _CLEAN_ORDER_REST = (

@@ -139,7 +139,7 @@ def request_error_counts(requests: DataFrame, districts: DataFrame) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views requests and districts.
+# SQL stating the same results (DuckDB dialect) over views requests and districts.
 # ---------------------------------------------------------------------------
 
 
