@@ -5,6 +5,7 @@ for row (floats to nine significant digits).
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from landlens.operators import charts, cleaning, evaluation, linear, pricing, profiling, ranking, requests
 from landlens.plans import catalog
@@ -100,8 +101,6 @@ def test_matches_sql(spark, sf01, con_sf01, name):
     digits = 7 if name in COARSE else 9
     if name == "gradient_step" or name == "linear_fit":
         # The intercept is zero up to rounding in both engines.
-        import pyspark.sql.functions as F
-
         df = df.withColumn("weight", F.when(F.abs("weight") < 1e-12, F.lit(0.0)).otherwise(F.col("weight")))
         sql = f"SELECT term, CASE WHEN abs(weight) < 1e-12 THEN 0.0 ELSE weight END AS weight FROM ({CASES[name]})"
     else:
@@ -110,9 +109,15 @@ def test_matches_sql(spark, sf01, con_sf01, name):
 
 
 @pytest.mark.parametrize("name", ["clean_listings", "listing_rejects", "cleaning_funnel", "train_test_split",
-                                  "request_rejects", "validate_requests", "district_report", "correlation_matrix"])
+                                  "exact_quantiles", "sample_fixed", "trend_line", "request_rejects",
+                                  "validate_requests", "request_error_counts", "district_report",
+                                  "correlation_matrix", "linear_fit", "price_parcels_linear", "recent_predictions"])
 def test_matches_sql_on_odd_rows(spark, con_odd, name):
     from tests.conftest import scale_dir
 
     df = getattr(catalog, name)(spark, scale_dir("odd"))
-    assert_same(df, CASES[name], con_odd, 9)
+    sql = CASES[name]
+    if name == "linear_fit":
+        df = df.withColumn("weight", F.when(F.abs("weight") < 1e-12, F.lit(0.0)).otherwise(F.col("weight")))
+        sql = f"SELECT term, CASE WHEN abs(weight) < 1e-12 THEN 0.0 ELSE weight END AS weight FROM ({sql})"
+    assert_same(df, sql, con_odd, 7 if name in COARSE else 9)
