@@ -68,12 +68,19 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha256(f"{row['n']}:{row['h']}".encode()).hexdigest()[:16]
 
 
+_DONE_PATHS: set[str] = set()
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
+    """True once the part below ``path`` was completely written (its marker exists)."""
+    if path in _DONE_PATHS:
+        return True
     try:
         spark.read.parquet(path + "/_DONE").limit(1).collect()
-        return True
     except AnalysisException:
         return False
+    _DONE_PATHS.add(path)
+    return True
 
 
 def _mark_done(spark: SparkSession, path: str) -> None:
@@ -103,9 +110,9 @@ class ModelStore:
         if not _exists(self.spark, path):
             clean = cleaning.clean_listings(self.listings, self.params.rules)
             split = ranking.train_test_split(clean, self.params.test_ratio, self.params.split_seed)
-            # Sorted by rank, so reads of the first test rows touch few files.
-            split.repartitionByRange("split_rank").sortWithinPartitions("split_rank") \
-                .write.mode("overwrite").parquet(path + "/data")
+            # Rows leave the rank step grouped by hash bucket, so each file
+            # already covers a narrow range of ranks; no extra sort is needed.
+            split.write.mode("overwrite").parquet(path + "/data")
             _mark_done(self.spark, path)
             self.refitted.append("clean_split")
         return self.spark.read.parquet(path + "/data")
