@@ -166,11 +166,17 @@ def min_rows_report(spark: SparkSession, clean: DataFrame, min_rows: int = DEFAU
     return clean.agg(F.count(F.lit(1)).alias("rows")).select("rows", F.lit(True).alias("ok"))
 
 
+def clean_listings_with_bounds(listings: DataFrame, rules: ListingRules = DEFAULT_RULES):
+    """The full cleaning chain and the trim bounds it used."""
+    ranged = ranged_listings(listings, rules)
+    bounds = trim_bounds(ranged, rules)
+    clean = require_min_rows(trim_quantiles(ranged, bounds, rules), rules.min_rows)
+    return clean, bounds
+
+
 def clean_listings(listings: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
     """The full cleaning chain; raises on missing columns or too few rows."""
-    ranged = ranged_listings(listings, rules)
-    clean = trim_quantiles(ranged, trim_bounds(ranged, rules), rules)
-    return require_min_rows(clean, rules.min_rows)
+    return clean_listings_with_bounds(listings, rules)[0]
 
 
 def select_features(clean: DataFrame) -> DataFrame:
@@ -189,20 +195,19 @@ def chart_cutoffs(clean: DataFrame, p: float = 0.98) -> tuple[float, float]:
     return q_area, q_unit
 
 
-def trim_upper_tails(clean: DataFrame, p: float = 0.98) -> DataFrame:
+def trim_upper_tails(clean: DataFrame, p: float = 0.98, cutoffs: tuple[float, float] | None = None) -> DataFrame:
     """Chart rows: clean rows at or below the p-quantile of both area and unit price."""
-    a, u = chart_cutoffs(clean, p)
+    a, u = cutoffs if cutoffs is not None else chart_cutoffs(clean, p)
     return clean.where((F.col("area_m2") <= F.lit(a)) & (F.col(LABEL) <= F.lit(u))).select(
         "listing_id", "scraped_at", "area_m2", LABEL
     )
 
 
-def quantile_report(spark: SparkSession, listings: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
+def quantile_report(spark: SparkSession, bounds: tuple[float, float], cutoffs: tuple[float, float],
+                    rules: ListingRules = DEFAULT_RULES) -> DataFrame:
     """The quantiles that drive both trims, as rows (stage, column, p, value)."""
-    ranged = ranged_listings(listings, rules)
-    lo, hi = trim_bounds(ranged, rules)
-    clean = require_min_rows(ranged.where(in_bounds((lo, hi))), rules.min_rows)
-    a98, u98 = chart_cutoffs(clean)
+    lo, hi = bounds
+    a98, u98 = cutoffs
     rows = [
         ("ranged", LABEL, rules.trim_low, lo),
         ("ranged", LABEL, rules.trim_high, hi),
@@ -212,11 +217,15 @@ def quantile_report(spark: SparkSession, listings: DataFrame, rules: ListingRule
     return spark.createDataFrame(rows, "stage string, column string, p double, value double")
 
 
-def cleaning_funnel(listings: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
-    """Rows left after each cleaning step, counted in one pass over the table."""
+def cleaning_funnel(listings: DataFrame, rules: ListingRules = DEFAULT_RULES,
+                    bounds: tuple[float, float] | None = None) -> DataFrame:
+    """Rows left after each cleaning step, counted in one pass over the table.
+
+    ``bounds`` are the trim bounds when already known (computed otherwise).
+    """
     require_columns(listings)
-    ranged = ranged_listings(listings, rules)
-    bounds = trim_bounds(ranged, rules)
+    if bounds is None:
+        bounds = trim_bounds(ranged_listings(listings, rules), rules)
     parsed = coerce_numeric(listings.withColumn("_land", is_land(listings)))
     flags = parsed.select(
         F.col("_land").alias("land"),
@@ -251,14 +260,17 @@ def parsed_column(name: str) -> Column:
     return parse_number(F.col(name).cast("string"))
 
 
-def listing_rejects(listings: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
+def listing_rejects(listings: DataFrame, rules: ListingRules = DEFAULT_RULES,
+                    bounds: tuple[float, float] | None = None) -> DataFrame:
     """Every row that cleaning drops, raw text unchanged, with the first failing step.
 
     Parsed values live in side columns, so the raw text is returned as read.
-    Rejects plus clean rows give back the whole table.
+    Rejects plus clean rows give back the whole table. ``bounds`` are the
+    trim bounds when already known (computed otherwise).
     """
-    ranged = ranged_listings(listings, rules)
-    bounds = trim_bounds(ranged, rules)
+    require_columns(listings)
+    if bounds is None:
+        bounds = trim_bounds(ranged_listings(listings, rules), rules)
     raw_cols = listings.columns
     names = {c: f"_p_{c}" for c in (*NUMERIC_LISTING_COLUMNS, "district")}
     side = F.struct(*[parsed_column(c).alias(a) for c, a in names.items()])

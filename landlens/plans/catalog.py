@@ -71,11 +71,13 @@ def filter_ranges(spark: SparkSession, d: str) -> DataFrame:
 
 
 def exact_quantiles(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.quantile_report(spark, _listings(spark, d))
+    store = model_store(spark, d)
+    return cleaning.quantile_report(spark, store.trim_bounds(), store.chart_cutoffs())
 
 
 def trim_quantiles(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.trim_quantiles(cleaning.ranged_listings(_listings(spark, d)))
+    bounds = model_store(spark, d).trim_bounds()
+    return cleaning.trim_quantiles(cleaning.ranged_listings(_listings(spark, d)), bounds)
 
 
 def require_min_rows(spark: SparkSession, d: str) -> DataFrame:
@@ -91,15 +93,16 @@ def select_features(spark: SparkSession, d: str) -> DataFrame:
 
 
 def trim_upper_tails(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.trim_upper_tails(_clean(spark, d))
+    store = model_store(spark, d)
+    return cleaning.trim_upper_tails(store.clean(), cutoffs=store.chart_cutoffs())
 
 
 def cleaning_funnel(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.cleaning_funnel(_listings(spark, d))
+    return cleaning.cleaning_funnel(_listings(spark, d), bounds=model_store(spark, d).trim_bounds())
 
 
 def listing_rejects(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.listing_rejects(_listings(spark, d))
+    return cleaning.listing_rejects(_listings(spark, d), bounds=model_store(spark, d).trim_bounds())
 
 
 def approx_unit_price_quantiles(spark: SparkSession, d: str) -> DataFrame:
@@ -174,7 +177,7 @@ def dataset_summary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _sample(spark: SparkSession, d: str) -> DataFrame:
-    return charts.sample_fixed(cleaning.trim_upper_tails(_clean(spark, d)))
+    return charts.sample_fixed(trim_upper_tails(spark, d))
 
 
 def sample_fixed(spark: SparkSession, d: str) -> DataFrame:

@@ -86,7 +86,7 @@ def report_parts(store: ModelStore, districts: DataFrame) -> dict[str, DataFrame
     """Every dataset of the analytics report, each bounded in size."""
     split = store.split()
     clean = split.drop("split_rank", "split")
-    sample = charts.sample_fixed(cleaning.trim_upper_tails(clean))
+    sample = charts.sample_fixed(cleaning.trim_upper_tails(clean, cutoffs=store.chart_cutoffs()))
     aligned = store.aligned()
     results = store.results()
     return {

@@ -108,7 +108,8 @@ class ModelStore:
         """Clean listings with split_rank and split, as stored."""
         path = self.path + "/clean_split"
         if not _exists(self.spark, path):
-            clean = cleaning.clean_listings(self.listings, self.params.rules)
+            clean, bounds = cleaning.clean_listings_with_bounds(self.listings, self.params.rules)
+            self._write_pair(self.path + "/trim_bounds", bounds)
             split = ranking.train_test_split(clean, self.params.test_ratio, self.params.split_seed)
             # Rows leave the rank step grouped by hash bucket, so each file
             # already covers a narrow range of ranks; no extra sort is needed.
@@ -121,6 +122,26 @@ class ModelStore:
         """The clean listings, as stored with the split."""
         return self.split().drop("split_rank", "split")
 
+    def _write_pair(self, path: str, pair: tuple[float, float]) -> None:
+        self.spark.createDataFrame([pair], "a double, b double").coalesce(1).write.mode("overwrite").parquet(path)
+
+    def _read_pair(self, path: str) -> tuple[float, float]:
+        row = self.spark.read.parquet(path).first()
+        return row["a"], row["b"]
+
+    def trim_bounds(self) -> tuple[float, float]:
+        """The exact unit-price bounds the cleaning trimmed to, as stored."""
+        self.split()
+        return self._read_pair(self.path + "/trim_bounds")
+
+    def chart_cutoffs(self) -> tuple[float, float]:
+        """The 98th percentiles of area and unit price of the clean rows, stored once."""
+        path = self.path + "/chart_cutoffs"
+        if not _exists(self.spark, path):
+            self._write_pair(path + "/data", cleaning.chart_cutoffs(self.clean()))
+            _mark_done(self.spark, path)
+        return self._read_pair(path + "/data")
+
     # -- linear model ----------------------------------------------------------
     def linear(self) -> linear.LinearModel:
         if self._linear is None:
