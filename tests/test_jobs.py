@@ -66,3 +66,22 @@ def test_report_export_round_trips(spark, sf001, tmp_path):
     assert len(bundle["district_report"]) == 7
     assert len(bundle["scatter_points"]) == written["scatter_points"].rows
     assert {m["model"] for m in bundle["metric_comparison"]} == {"linear", "random_forest"}
+
+
+def test_changed_input_gets_a_new_store_and_a_refit(spark, sf001, tmp_path):
+    folder = str(tmp_path / "listings")
+    tables.load_listings(spark, sf001).write.parquet(folder)
+    root = str(tmp_path / "store")
+    first = ModelStore(spark, spark.read.parquet(folder), [folder], root=root)
+    first.linear()
+    assert "linear" in first.refitted
+    same = ModelStore(spark, spark.read.parquet(folder), [folder], root=root)
+    same.linear()
+    assert same.refitted == [] and same.path == first.path
+    # A new crawl batch lands in the folder.
+    tables.load_listings(spark, sf001).limit(50).write.mode("append").parquet(folder)
+    changed = ModelStore(spark, spark.read.parquet(folder), [folder], root=root)
+    assert changed.path != first.path
+    changed.linear()
+    assert set(changed.refitted) == {"clean_split", "linear"}
+    assert changed.clean().count() > first.clean().count()
