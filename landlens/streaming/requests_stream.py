@@ -166,14 +166,18 @@ def newest_entries(limit: int = RECENT_LIMIT):
     fields = list(_RECENT_FIELDS)
 
     def keep_newest(key, batches, state: GroupState):
-        frames = [pdf[fields] for pdf in batches]
+        # Merge chunk by chunk, keeping only the newest ``limit`` rows, so a
+        # very busy session never holds more than one Arrow batch in memory.
         if state.exists:
             stored = state.get
-            frames.append(pd.DataFrame({f: list(stored[i]) for i, f in enumerate(fields)}))
-        rows = pd.concat(frames, ignore_index=True)
-        rows = rows.sort_values(["ts", "request_id"], ascending=False).head(limit).reset_index(drop=True)
-        state.update(tuple(rows[f].tolist() for f in fields))
-        out = rows.assign(session_id=key[0], rank=range(1, len(rows) + 1))
+            kept = pd.DataFrame({f: list(stored[i]) for i, f in enumerate(fields)})
+        else:
+            kept = None
+        for pdf in batches:
+            rows = pdf[fields] if kept is None else pd.concat([kept, pdf[fields]], ignore_index=True)
+            kept = rows.sort_values(["ts", "request_id"], ascending=False).head(limit).reset_index(drop=True)
+        state.update(tuple(kept[f].tolist() for f in fields))
+        out = kept.assign(session_id=key[0], rank=range(1, len(kept) + 1))
         yield out[["session_id", "rank", *fields]]
 
     return keep_newest
