@@ -25,32 +25,42 @@ def scatter_points(sample: DataFrame) -> DataFrame:
     return sample.select("sample_rank", round_even("area_m2", 2).alias("x"), round_even(LABEL, 2).alias("y"))
 
 
-def trend_fit(sample: DataFrame) -> DataFrame:
-    """Least-squares line of unit price on area; no row below 2 points or for constant area."""
-    stats = sample.agg(
+def _trend_stats(sample: DataFrame) -> DataFrame:
+    """One row: count, covariance, variance, means and the area range of the sample."""
+    return sample.agg(
         F.count(F.lit(1)).alias("n"),
         F.covar_pop("area_m2", LABEL).alias("cxy"),
         F.var_pop("area_m2").alias("vx"),
         F.avg("area_m2").alias("mx"),
         F.avg(LABEL).alias("my"),
-    )
-    fit = stats.where((F.col("n") >= 2) & (F.col("vx") > 0))
-    slope = F.col("cxy") / F.col("vx")
-    return fit.select(
-        slope.alias("slope"), (F.col("my") - slope * F.col("mx")).alias("intercept"), F.col("n").cast("long").alias("n")
+        F.min("area_m2").alias("a_min"),
+        F.max("area_m2").alias("a_max"),
+    ).where((F.col("n") >= 2) & (F.col("vx") > 0))
+
+
+def _slope():
+    return F.col("cxy") / F.col("vx")
+
+
+def trend_fit(sample: DataFrame) -> DataFrame:
+    """Least-squares line of unit price on area; no row below 2 points or for constant area."""
+    return _trend_stats(sample).select(
+        _slope().alias("slope"),
+        (F.col("my") - _slope() * F.col("mx")).alias("intercept"),
+        F.col("n").cast("long").alias("n"),
     )
 
 
 def trend_line(sample: DataFrame) -> DataFrame:
     """The trend line at the smallest and largest sample area, floored at zero."""
-    fit = trend_fit(sample)
-    ends = sample.agg(F.min("area_m2").alias("a_min"), F.max("area_m2").alias("a_max"))
-    both = fit.crossJoin(ends)  # one row by one row
+    stats = _trend_stats(sample).select(
+        _slope().alias("slope"), (F.col("my") - _slope() * F.col("mx")).alias("intercept"), "a_min", "a_max"
+    )
     points = F.array(
         F.struct(F.lit("min").alias("end"), F.col("a_min").alias("a")),
         F.struct(F.lit("max").alias("end"), F.col("a_max").alias("a")),
     )
-    exploded = both.select("slope", "intercept", F.inline(points))
+    exploded = stats.select("slope", "intercept", F.inline(points))
     y = floor_zero(F.col("slope") * F.col("a") + F.col("intercept"))
     return exploded.select("end", round_even("a", 2).alias("x"), (round_even(y, 2) + F.lit(0.0)).alias("y"))
 

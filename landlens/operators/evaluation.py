@@ -80,13 +80,14 @@ def best_model(results: DataFrame) -> DataFrame:
 
 def model_verdict(results: DataFrame) -> DataFrame:
     """Linear is the primary model; the forest is a (better) benchmark."""
-    best = best_model(results).select(F.col("model").alias("best"))
+    best = best_model(results).first()
+    best_key = best["model"] if best is not None else None
     verdict = (
         F.when(F.col("model") == "linear", F.lit("primary"))
-        .when(F.col("model") == F.col("best"), F.lit("better benchmark"))
+        .when(F.col("model") == F.lit(best_key), F.lit("better benchmark"))
         .otherwise(F.lit("benchmark"))
     )
-    return results.crossJoin(best).select("model", "name", verdict.alias("verdict"))  # one-row right side
+    return results.select("model", "name", verdict.alias("verdict"))
 
 
 def metric_comparison(results: DataFrame) -> DataFrame:

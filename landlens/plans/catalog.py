@@ -112,12 +112,12 @@ def approx_unit_price_quantiles(spark: SparkSession, d: str) -> DataFrame:
 def approx_trim_quantiles(spark: SparkSession, d: str) -> DataFrame:
     """Trim with approximate bounds: (lo, hi) and the exact count of rows kept."""
     ranged = cleaning.ranged_listings(_listings(spark, d))
-    bounds = approx_quantiles(ranged, LABEL, [0.05, 0.95]).agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi")
+    q = {r.p: r.value for r in approx_quantiles(ranged, LABEL, [0.05, 0.95]).collect()}
+    lo, hi = q[0.05], q[0.95]
+    kept = ranged.where(cleaning.in_bounds((lo, hi)))
+    return kept.agg(F.count(F.lit(1)).alias("kept")).select(
+        F.lit(lo).cast("double").alias("lo"), F.lit(hi).cast("double").alias("hi"), "kept"
     )
-    kept = ranged.crossJoin(F.broadcast(bounds)).where(F.col(LABEL).between(F.col("lo"), F.col("hi")))
-    counted = kept.agg(F.count(F.lit(1)).alias("kept"))
-    return bounds.crossJoin(counted).select("lo", "hi", "kept")
 
 
 # -- profiles -------------------------------------------------------------------------

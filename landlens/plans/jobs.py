@@ -114,19 +114,18 @@ def report_export(store: ModelStore, districts: DataFrame, out_dir: str) -> Data
     spark = store.spark
     parts = report_parts(store, districts)
     written = []
-    bundle_cols = []
+    documents = []
     for name, df in parts.items():
         path = f"{out_dir}/{name}"
         df.coalesce(1).write.mode("overwrite").json(path)
         back = spark.read.schema(df.schema).json(path)
-        written.append((name, path, back.count()))
-        bundle_cols.append(back.agg(F.collect_list(F.struct(*back.columns)).alias(name)))
-    bundle = bundle_cols[0]
-    for part in bundle_cols[1:]:
-        bundle = bundle.crossJoin(part)  # one row by one row
-    bundle.select(F.to_json(F.struct(*parts.keys())).alias("report")).coalesce(1).write.mode("overwrite").text(
-        f"{out_dir}/bundle"
-    )
+        row = back.agg(
+            F.count(F.lit(1)).alias("rows"), F.to_json(F.collect_list(F.struct(*back.columns))).alias("doc")
+        ).first()
+        written.append((name, path, row["rows"]))
+        documents.append(f'"{name}": {row["doc"]}')
+    bundle = "{" + ", ".join(documents) + "}"
+    spark.createDataFrame([(bundle,)], "report string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/bundle")
     written.append(("bundle", f"{out_dir}/bundle", 1))
     return spark.createDataFrame(written, "part string, path string, rows long")
 

@@ -121,3 +121,18 @@ def test_matches_sql_on_odd_rows(spark, con_odd, name):
         df = df.withColumn("weight", F.when(F.abs("weight") < 1e-12, F.lit(0.0)).otherwise(F.col("weight")))
         sql = f"SELECT term, CASE WHEN abs(weight) < 1e-12 THEN 0.0 ELSE weight END AS weight FROM ({sql})"
     assert_same(df, sql, con_odd, 7 if name in COARSE else 9)
+
+
+def test_approximate_trim_bounds_are_present_values_within_rank_error(spark, sf01, con_sf01):
+    row = catalog.approx_trim_quantiles(spark, sf01).first()
+    prices = [r[0] for r in con_sf01.sql(f"SELECT price_per_m2_million FROM ({cleaning.FILTER_RANGES_SQL})").fetchall()]
+    prices.sort()
+    n = len(prices)
+    for p, v in ((0.05, row.lo), (0.95, row.hi)):
+        assert v in prices
+        first = prices.index(v) + 1
+        last = n - prices[::-1].index(v)
+        assert first - 0.001 * n <= p * n <= last + 0.001 * n
+    assert row.kept == sum(1 for x in prices if row.lo <= x <= row.hi)
+    quantiles = {r.p: r.value for r in catalog.approx_unit_price_quantiles(spark, sf01).collect()}
+    assert quantiles == {0.05: row.lo, 0.95: row.hi}
