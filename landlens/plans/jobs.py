@@ -45,6 +45,15 @@ def not_yet_written(new: DataFrame, log: DataFrame | None, key: str = "request_i
     return new.join(seen, key, "left_anti")
 
 
+def _append_by_id(df: DataFrame, path: str) -> None:
+    """Append rows so that each file holds one contiguous range of request ids.
+
+    Parquet keeps min and max per file and row group, so the key-range reads
+    of ``not_yet_written`` skip every file outside the new rows' range.
+    """
+    df.repartitionByRange("request_id").sortWithinPartitions("request_id").write.mode("append").parquet(path)
+
+
 def price_requests_job(spark: SparkSession, requests: DataFrame, districts: DataFrame, store: ModelStore,
                        out_dir: str) -> DataFrame:
     """Validate and price requests; append priced ones to the prediction log and
@@ -64,12 +73,12 @@ def price_requests_job(spark: SparkSession, requests: DataFrame, districts: Data
 
     log_path, quarantine_path = f"{out_dir}/prediction_log", f"{out_dir}/rejected_requests"
     new_priced = not_yet_written(priced, _read_or_none(spark, log_path))
-    new_priced.select(*JOB_COLUMNS).write.mode("append").parquet(log_path)
+    _append_by_id(new_priced.select(*JOB_COLUMNS), log_path)
     new_rejected = not_yet_written(rejected.select(
         *REJECT_COLUMNS,
         *[F.col("p_" + c).alias("p_" + c) for c in ("area_m2", "frontage_m", "road_width_m", "district", "model")],
     ), _read_or_none(spark, quarantine_path))
-    new_rejected.write.mode("append").parquet(quarantine_path)
+    _append_by_id(new_rejected, quarantine_path)
 
     log = spark.read.parquet(log_path).select(*JOB_COLUMNS)
     quarantine = spark.read.parquet(quarantine_path).select(

@@ -136,3 +136,16 @@ def test_approximate_trim_bounds_are_present_values_within_rank_error(spark, sf0
     assert row.kept == sum(1 for x in prices if row.lo <= x <= row.hi)
     quantiles = {r.p: r.value for r in catalog.approx_unit_price_quantiles(spark, sf01).collect()}
     assert quantiles == {0.05: row.lo, 0.95: row.hi}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejects_and_clean_rows_give_back_the_whole_table(spark, folder):
+    from tests.conftest import scale_dir
+
+    d = scale_dir(folder)
+    raw = catalog.scan_listings(spark, d).count()
+    rejects = catalog.listing_rejects(spark, d)
+    clean = catalog.clean_listings(spark, d).count()
+    assert rejects.count() + clean == raw
+    funnel = [r.rows for r in catalog.cleaning_funnel(spark, d).orderBy("step").collect()]
+    assert funnel == sorted(funnel, reverse=True) and funnel[0] == raw and funnel[-1] == clean
