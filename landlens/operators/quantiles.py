@@ -113,14 +113,14 @@ def exact_quantiles(
 ) -> dict[float, float | None]:
     """Exact interpolated quantiles of ``column`` for each p in ``probs``.
 
-    NULLs are ignored; infinite values take part in the order. Returns None
+    NULLs and NaNs are ignored; infinite values take part in the order. Returns None
     for every p when the column has no values. The single projected column is
     kept (memory, then disk) while the few passes run, so the source is
     scanned once.
     """
     values = (
         df.select(F.col(column).cast("double").alias("v"))
-        .where(F.col("v").isNotNull())
+        .where(F.col("v").isNotNull() & ~F.isnan("v"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
