@@ -15,10 +15,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails when none is configured."""
+    """The shared folder for work tables.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
+    otherwise a folder inside the session's warehouse, which a cluster keeps
+    on shared storage as well.
+    """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for work tables")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for work tables")
+        path = warehouse.rstrip("/") + "/_landlens_work"
     return path.rstrip("/")
 
 

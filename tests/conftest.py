@@ -25,10 +25,12 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
-        .config("spark.checkpoint.dir", os.path.join(work, "shared"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Use the configured shared folder; name a scratch one only when none is set.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(work, "shared"))
     yield session
     session.stop()
 
