@@ -1,5 +1,6 @@
 """Hand-worked cases for parsing, cleaning, quantiles and the exact split."""
 
+import hashlib
 import math
 
 import pytest
@@ -150,7 +151,7 @@ def test_split_handles_a_hot_listing(spark, monkeypatch):
     ranked, n = ranking.exact_rank(base, "42:", rank_col="r")
     got = ranked.orderBy("r").collect()
     expected = sorted(base.collect(), key=lambda row: (
-        __import__("hashlib").md5(f"42:{row.listing_id}".encode()).hexdigest(), row.listing_id, row.scraped_at, row.v))
+        hashlib.md5(f"42:{row.listing_id}".encode()).hexdigest(), row.listing_id, row.scraped_at, row.v))
     assert n == 300
     assert [(r.listing_id, r.scraped_at) for r in got] == [(e.listing_id, e.scraped_at) for e in expected]
 
@@ -162,3 +163,16 @@ def test_split_expands_large_groups_of_copies(spark, monkeypatch):
     ranked, n = ranking.exact_rank(base, "42:", time_col=None, tiebreak=(), rank_col="r")
     assert n == 105
     assert sorted(r.r for r in ranked.collect()) == list(range(1, 106))
+
+
+def test_split_ranks_rows_in_bucket_partitions_not_one_task(spark):
+    from tests.frames import plan_text
+
+    rows = [_listing(i, 10 + (i * 7) % 80) for i in range(200)]
+    clean = cleaning.ranged_listings(_frame(spark, rows))
+    ranked, _ = ranking.exact_rank(clean, "42:", rank_col="r")
+    plan = plan_text(ranked)
+    # Rows are shuffled by hash bucket; only the small bucket table is ordered in one partition.
+    assert "hashpartitioning(_b" in plan
+    single = plan.count("SinglePartition")
+    assert single <= 1
