@@ -44,10 +44,12 @@ def _clean(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scan_listings(spark: SparkSession, d: str) -> DataFrame:
+    """The raw listings table, columns taken by name, every value as delivered."""
     return _listings(spark, d)
 
 
 def require_columns(spark: SparkSession, d: str) -> DataFrame:
+    """The required listing columns that are missing (none on a valid table); raises naming all of them."""
     listings = _listings(spark, d)
     report = tables.missing_columns_report(spark, listings)
     tables.require_columns(listings)
@@ -55,57 +57,74 @@ def require_columns(spark: SparkSession, d: str) -> DataFrame:
 
 
 def filter_land(spark: SparkSession, d: str) -> DataFrame:
+    """Listings whose property type is exactly 'land'."""
     return cleaning.filter_land(_listings(spark, d))
 
 
 def coerce_numeric(spark: SparkSession, d: str) -> DataFrame:
+    """Land listings with the six numeric fields parsed to doubles and missing-value district text nulled."""
     return cleaning.coerce_numeric(cleaning.filter_land(_listings(spark, d)))
 
 
 def drop_incomplete(spark: SparkSession, d: str) -> DataFrame:
+    """Parsed land listings that have all seven required values."""
     return cleaning.drop_incomplete(cleaning.coerce_numeric(cleaning.filter_land(_listings(spark, d))))
 
 
 def filter_ranges(spark: SparkSession, d: str) -> DataFrame:
+    """Complete listings inside the inclusive area, frontage, road, district-code and price ranges."""
     return cleaning.ranged_listings(_listings(spark, d))
 
 
 def exact_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """The exact quantiles behind both trims.
+
+    Unit price 5th and 95th percentile over ranged rows; area and unit price
+    98th percentile over clean rows.
+    """
     store = model_store(spark, d)
     return cleaning.quantile_report(spark, store.trim_bounds(), store.chart_cutoffs())
 
 
 def trim_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Ranged listings whose unit price lies between the exact 5th and 95th percentiles."""
     bounds = model_store(spark, d).trim_bounds()
     return cleaning.trim_quantiles(cleaning.ranged_listings(_listings(spark, d)), bounds)
 
 
 def require_min_rows(spark: SparkSession, d: str) -> DataFrame:
+    """The clean row count with an ok flag; raises when fewer than 20 rows remain."""
     return cleaning.min_rows_report(spark, trim_quantiles(spark, d))
 
 
 def clean_listings(spark: SparkSession, d: str) -> DataFrame:
+    """The clean listings every model and profile uses."""
     return _clean(spark, d)
 
 
 def select_features(spark: SparkSession, d: str) -> DataFrame:
+    """The four model features and the unit-price label of every clean listing."""
     return cleaning.select_features(_clean(spark, d))
 
 
 def trim_upper_tails(spark: SparkSession, d: str) -> DataFrame:
+    """Chart rows: clean listings at or below the 98th percentile of area and of unit price."""
     store = model_store(spark, d)
     return cleaning.trim_upper_tails(store.clean(), cutoffs=store.chart_cutoffs())
 
 
 def cleaning_funnel(spark: SparkSession, d: str) -> DataFrame:
+    """Rows left after each cleaning step, for monitoring a listing load."""
     return cleaning.cleaning_funnel(_listings(spark, d), bounds=model_store(spark, d).trim_bounds())
 
 
 def listing_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Every listing row cleaning drops, as delivered, with the first step that dropped it."""
     return cleaning.listing_rejects(_listings(spark, d), bounds=model_store(spark, d).trim_bounds())
 
 
 def approx_unit_price_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate 5th and 95th percentile of unit price over ranged rows, for very large loads."""
     return approx_quantiles(cleaning.ranged_listings(_listings(spark, d)), LABEL, [0.05, 0.95])
 
 
@@ -124,30 +143,37 @@ def approx_trim_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 
 def district_dimension(spark: SparkSession, d: str) -> DataFrame:
+    """The seven districts with code, name and display label."""
     return tables.load_districts(spark, d)
 
 
 def count_by_district(spark: SparkSession, d: str) -> DataFrame:
+    """Clean listings per exact district text."""
     return profiling.count_by_district(_clean(spark, d))
 
 
 def avg_price_by_district(spark: SparkSession, d: str) -> DataFrame:
+    """Mean unit price per exact district text, to two decimals."""
     return profiling.avg_price_by_district(_clean(spark, d))
 
 
 def avg_area_by_district(spark: SparkSession, d: str) -> DataFrame:
+    """Mean area per exact district text, to two decimals."""
     return profiling.avg_area_by_district(_clean(spark, d))
 
 
 def district_report(spark: SparkSession, d: str) -> DataFrame:
+    """The seven-district report: label, listings, mean unit price and mean area."""
     return profiling.district_report(_clean(spark, d), _districts(spark, d))
 
 
 def correlation_matrix(spark: SparkSession, d: str) -> DataFrame:
+    """Pearson correlations of the four features and the unit price, as 25 cells."""
     return profiling.correlation_cells(_clean(spark, d))
 
 
 def correlation_pivot(spark: SparkSession, d: str) -> DataFrame:
+    """The correlation cells as a five-by-five grid."""
     return profiling.correlation_pivot(profiling.correlation_cells(_clean(spark, d)))
 
 
@@ -155,16 +181,19 @@ def correlation_pivot(spark: SparkSession, d: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, d: str) -> DataFrame:
+    """The exact, repeatable 80/20 holdout of the clean listings."""
     split = model_store(spark, d).split()
     return split.select(F.col("split_rank").cast("int").alias("split_rank"), "split", "listing_id", "scraped_at")
 
 
 def train_test_split_ratio(spark: SparkSession, d: str, ratio: float = 0.3) -> DataFrame:
+    """The holdout split with the test share as a parameter (0.3 unless given)."""
     split = ranking.train_test_split(_clean(spark, d), ratio)
     return split.select(F.col("split_rank").cast("int").alias("split_rank"), "split", "listing_id", "scraped_at")
 
 
 def dataset_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Clean, train and test row counts and the feature count."""
     split = model_store(spark, d).split()
     return split.agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -181,18 +210,22 @@ def _sample(spark: SparkSession, d: str) -> DataFrame:
 
 
 def sample_fixed(spark: SparkSession, d: str) -> DataFrame:
+    """The repeatable 350-row sample of chart rows."""
     return _sample(spark, d)
 
 
 def scatter_points(spark: SparkSession, d: str) -> DataFrame:
+    """The sample as rounded (area, unit price) points."""
     return charts.scatter_points(_sample(spark, d))
 
 
 def trend_fit(spark: SparkSession, d: str) -> DataFrame:
+    """Least-squares line of unit price on area over the sample."""
     return charts.trend_fit(_sample(spark, d))
 
 
 def trend_line(spark: SparkSession, d: str) -> DataFrame:
+    """The trend line's end points at the sample's smallest and largest area."""
     return charts.trend_line(_sample(spark, d))
 
 
@@ -200,43 +233,52 @@ def trend_line(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scaler_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Train-only means and population standard deviations of features and label."""
     return linear.scaler_stats(spark, model_store(spark, d).linear())
 
 
 def standardize(spark: SparkSession, d: str) -> DataFrame:
+    """Every clean row standardised with the train statistics."""
     store = model_store(spark, d)
     return linear.standardize(store.split(), store.linear()).withColumn("split_rank", F.col("split_rank").cast("int"))
 
 
 def gradient_step(spark: SparkSession, d: str) -> DataFrame:
+    """The linear weights after one descent update from zero."""
     return linear.weights_table(spark, model_store(spark, d).linear().first_step)
 
 
 def linear_fit(spark: SparkSession, d: str) -> DataFrame:
+    """The linear weights after 3000 full-batch descent updates."""
     return linear.weights_table(spark, model_store(spark, d).linear().weights)
 
 
 def loss_history(spark: SparkSession, d: str) -> DataFrame:
+    """Train and test loss after every descent update."""
     return linear.loss_history(spark, model_store(spark, d).linear())
 
 
 def mse_loss(spark: SparkSession, d: str) -> DataFrame:
+    """Mean squared standardised residual of the fitted weights on each split."""
     store = model_store(spark, d)
     return linear.mse_loss(store.split(), store.linear())
 
 
 def linear_response(spark: SparkSession, d: str) -> DataFrame:
+    """Standardised linear response of every clean row."""
     store = model_store(spark, d)
     out = linear.linear_response(store.split(), store.linear())
     return out.withColumn("split_rank", F.col("split_rank").cast("int"))
 
 
 def linear_score(spark: SparkSession, d: str) -> DataFrame:
+    """Linear unit-price prediction of every clean row."""
     store = model_store(spark, d)
     return linear.linear_score(store.split(), store.linear()).withColumn("split_rank", F.col("split_rank").cast("int"))
 
 
 def loss_curve(spark: SparkSession, d: str) -> DataFrame:
+    """The loss history thinned to 120 points for display."""
     return evaluation.loss_curve(loss_history(spark, d))
 
 
@@ -248,6 +290,7 @@ def _aligned_linear(spark: SparkSession, d: str) -> DataFrame:
 
 
 def align_predictions(spark: SparkSession, d: str) -> DataFrame:
+    """Test rows with actual and linear unit and total prices."""
     a = _aligned_linear(spark, d)
     return a.select(
         F.col("split_rank").cast("int").alias("split_rank"), "listing_id", "area_m2", "actual_unit", "linear_unit",
@@ -257,22 +300,27 @@ def align_predictions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, d: str) -> DataFrame:
+    """Linear holdout MAE, MSE, RMSE and R squared on total prices."""
     return evaluation.evaluate_holdout(_aligned_linear(spark, d)).select("mae", "mse", "rmse", "r2")
 
 
 def model_results_linear(spark: SparkSession, d: str) -> DataFrame:
+    """The linear model's result row with billion-scaled copies."""
     return evaluation.model_results(evaluation.evaluate_holdout(_aligned_linear(spark, d)))
 
 
 def actual_vs_predicted_linear(spark: SparkSession, d: str) -> DataFrame:
+    """Up to 250 test rows as rounded (actual, linear prediction) points."""
     return evaluation.actual_vs_predicted(_aligned_linear(spark, d), "linear")
 
 
 def identity_line(spark: SparkSession, d: str) -> DataFrame:
+    """The perfect-prediction line for the actual-versus-predicted chart."""
     return evaluation.identity_line(actual_vs_predicted_linear(spark, d))
 
 
 def residuals_by_district(spark: SparkSession, d: str) -> DataFrame:
+    """Linear holdout error per exact district text."""
     return evaluation.residuals_by_district(_aligned_linear(spark, d))
 
 
@@ -284,43 +332,53 @@ def forest_fit(spark: SparkSession, d: str) -> DataFrame:
         (f, float(imp), model.getNumTrees, model.totalNumNodes, model.getMaxDepth())
         for f, imp in zip(cleaning.FEATURES, importances)
     ]
-    return spark.createDataFrame(rows, "feature string, importance double, num_trees int, total_nodes int, max_depth int")
+    schema = "feature string, importance double, num_trees int, total_nodes int, max_depth int"
+    return spark.createDataFrame(rows, schema)
 
 
 def forest_score(spark: SparkSession, d: str) -> DataFrame:
+    """Forest unit-price prediction of every test row."""
     scores = model_store(spark, d).forest_scores()
     return scores.select(F.col("split_rank").cast("int").alias("split_rank"), "pred_unit")
 
 
 def evaluate_holdout(spark: SparkSession, d: str) -> DataFrame:
+    """Holdout metrics of both models on total prices."""
     return model_store(spark, d).results().select("model", "name", "mae", "mse", "rmse", "r2")
 
 
 def model_results(spark: SparkSession, d: str) -> DataFrame:
+    """Both models' result rows with billion-scaled copies."""
     return model_store(spark, d).results()
 
 
 def best_model(spark: SparkSession, d: str) -> DataFrame:
+    """The better model by holdout R squared; ties go to linear."""
     return evaluation.best_model(model_store(spark, d).results())
 
 
 def model_verdict(spark: SparkSession, d: str) -> DataFrame:
+    """Each model's role on the report: primary, better benchmark or benchmark."""
     return evaluation.model_verdict(model_store(spark, d).results())
 
 
 def metric_comparison(spark: SparkSession, d: str) -> DataFrame:
+    """Display metrics per model: MAE and RMSE in billions, R squared."""
     return evaluation.metric_comparison(model_store(spark, d).results())
 
 
 def prediction_comparison(spark: SparkSession, d: str) -> DataFrame:
+    """The first 60 test rows with actual, linear and forest unit prices."""
     return evaluation.prediction_comparison(model_store(spark, d).aligned())
 
 
 def actual_vs_predicted_forest(spark: SparkSession, d: str) -> DataFrame:
+    """Up to 250 test rows as rounded (actual, forest prediction) points."""
     return evaluation.actual_vs_predicted(model_store(spark, d).aligned(), "random_forest")
 
 
 def train_price_models(spark: SparkSession, d: str) -> DataFrame:
+    """The training job: clean, split, fit both models, evaluate and store; returns the result rows."""
     return model_store(spark, d).train_all()
 
 
@@ -328,26 +386,32 @@ def train_price_models(spark: SparkSession, d: str) -> DataFrame:
 
 
 def normalize_requests(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct requests with defaults filled, numbers parsed and 'best' resolved to linear."""
     return req.normalize_requests(_requests(spark, d))
 
 
 def validate_requests(spark: SparkSession, d: str) -> DataFrame:
+    """Normalised requests with their first validation error, if any."""
     return req.validate_requests(_requests(spark, d), _districts(spark, d))
 
 
 def encode_district(spark: SparkSession, d: str) -> DataFrame:
+    """Each request's district code, null for unknown names."""
     return req.encode_district(_requests(spark, d), _districts(spark, d))
 
 
 def label_district(spark: SparkSession, d: str) -> DataFrame:
+    """Each request's district display label, falling back to the name given."""
     return req.label_district(_requests(spark, d), _districts(spark, d))
 
 
 def request_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Requests that fail validation, fields as logged, with the error code."""
     return req.request_rejects(_requests(spark, d), _districts(spark, d))
 
 
 def request_error_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct requests per validation outcome."""
     return req.request_error_counts(_requests(spark, d), _districts(spark, d))
 
 
@@ -356,33 +420,40 @@ def _valid(spark: SparkSession, d: str) -> DataFrame:
 
 
 def price_parcels_linear(spark: SparkSession, d: str) -> DataFrame:
+    """Valid linear requests priced with the stored linear model, floored at zero."""
     return pricing.price_linear(_valid(spark, d), model_store(spark, d).linear())
 
 
 def price_parcels(spark: SparkSession, d: str) -> DataFrame:
+    """Every valid request priced with the model it asks for."""
     store = model_store(spark, d)
     return pricing.price_parcels(_valid(spark, d), store.linear(), store.forest())
 
 
 def recent_predictions(spark: SparkSession, d: str) -> DataFrame:
+    """Each session's newest eight linear predictions, rounded for display."""
     return pricing.recent_predictions(price_parcels_linear(spark, d), _districts(spark, d))
 
 
 def last_prediction_linear(spark: SparkSession, d: str) -> DataFrame:
+    """Each session's latest linear prediction, unrounded."""
     return pricing.last_prediction(price_parcels_linear(spark, d), by=("session_id",))
 
 
 def last_prediction(spark: SparkSession, d: str) -> DataFrame:
+    """Each session's latest prediction per model, unrounded."""
     return pricing.last_prediction(price_parcels(spark, d), by=("session_id", "model"))
 
 
 def price_listings_linear(spark: SparkSession, d: str) -> DataFrame:
+    """Every clean listing priced with the linear model."""
     store = model_store(spark, d)
     out = pricing.price_listings(store.split(), store.linear())
     return out.withColumn("split_rank", F.col("split_rank").cast("int"))
 
 
 def predicted_price_by_district(spark: SparkSession, d: str) -> DataFrame:
+    """Linear-priced requests per district with mean unit and total price."""
     return pricing.predicted_price_by_district(price_parcels_linear(spark, d))
 
 
@@ -406,6 +477,7 @@ def price_requests_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def report_export(spark: SparkSession, d: str) -> DataFrame:
+    """Writes the analytics report parts and one bundle as JSON; returns what was written."""
     from landlens.plans import jobs
 
     out = storage.scratch_path(spark, "report")
@@ -413,6 +485,7 @@ def report_export(spark: SparkSession, d: str) -> DataFrame:
 
 
 def refresh_model(spark: SparkSession, d: str) -> DataFrame:
+    """Fits and stores whatever the current input lacks; reports whether anything was refitted."""
     from landlens.plans import jobs
 
     return jobs.refresh_model(model_store(spark, d))
@@ -429,6 +502,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_price_requests(spark: SparkSession, d: str) -> DataFrame:
+    """Streams requests into the prediction log; returns the log after all files."""
     from landlens.streaming import requests_stream as rs
 
     store = model_store(spark, d)
@@ -439,6 +513,7 @@ def stream_price_requests(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_request_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Streams invalid requests into quarantine; returns it after all files."""
     from landlens.streaming import requests_stream as rs
 
     store = model_store(spark, d)
@@ -449,6 +524,7 @@ def stream_request_rejects(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_request_error_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Running outcome counts over a request stream; returns the final counts."""
     from landlens.streaming import requests_stream as rs
 
     out, ckpt = _stream_dirs(spark, "error-counts")
@@ -457,6 +533,7 @@ def stream_request_error_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_recent_predictions(spark: SparkSession, d: str) -> DataFrame:
+    """Per-session newest eight linear predictions kept in stream state; returns the final lists."""
     from landlens.streaming import requests_stream as rs
 
     out, ckpt = _stream_dirs(spark, "recent")
@@ -467,6 +544,7 @@ def stream_recent_predictions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_last_prediction(spark: SparkSession, d: str) -> DataFrame:
+    """Per-session latest linear prediction kept by a streaming aggregate; returns the final rows."""
     from landlens.streaming import requests_stream as rs
 
     out, ckpt = _stream_dirs(spark, "last")
@@ -476,6 +554,7 @@ def stream_last_prediction(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_listing_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Running counts per district of listings passing row-level cleaning; returns the final counts."""
     from landlens.streaming import requests_stream as rs
 
     out, ckpt = _stream_dirs(spark, "listing-counts")
