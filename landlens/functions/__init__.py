@@ -1,0 +1 @@
+"""Column expressions: strict number parsing, missing-value text, rounding and floors."""

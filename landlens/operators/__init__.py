@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps: cleaning, quantiles, ranks, profiles, models, evaluation and pricing."""

@@ -1,0 +1 @@
+"""Jobs over whole tables: training with the model store, writing jobs and the named queries."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over request and listing files."""
