@@ -3,7 +3,8 @@
 Requests arrive as Parquet files in a folder. Each stream
 
 * reads new files in arrival order (``max_files`` per micro-batch),
-* drops repeated deliveries of a request_id with streaming deduplication
+* drops repeated deliveries of a request_id: the pricing stream checks the
+  tables it has written; the aggregating streams use streaming deduplication
   state (exact by default; with ``max_lateness`` the state is bounded by an
   event-time watermark instead),
 * validates and prices with the models stored before the stream starts,
@@ -98,29 +99,55 @@ def _priced_linear_stream(requests: DataFrame, districts: DataFrame, model: Line
 # -- streams ---------------------------------------------------------------------------------
 
 
+def _earlier_ids(spark: SparkSession, paths: list[str], batch_id: int, lo, hi) -> DataFrame | None:
+    """Request ids that earlier batches wrote to any of ``paths`` within [lo, hi]."""
+    from pyspark.sql.utils import AnalysisException
+
+    seen = None
+    for path in paths:
+        try:
+            table = spark.read.parquet(path)
+        except AnalysisException:
+            continue
+        ids = table.where((F.col("batch_id") != batch_id) & F.col("request_id").between(lo, hi)).select("request_id")
+        seen = ids if seen is None else seen.unionByName(ids)
+    return seen
+
+
 def stream_price_requests(spark: SparkSession, source: str, districts: DataFrame, model: LinearModel, forest,
-                          out_dir: str, checkpoint: str, max_files: int = 1, max_lateness: str | None = None,
-                          until_done: bool = True):
-    """Price each new request once; valid ones go to the prediction log, the rest to quarantine."""
-    stream = distinct_deliveries(read_stream(spark, source, max_files), max_lateness)
-    checked = checked_requests(stream, districts, dedupe=False)
+                          out_dir: str, checkpoint: str, max_files: int = 1, until_done: bool = True):
+    """Price each new request once; valid ones go to the prediction log, the rest to quarantine.
+
+    Repeated deliveries are dropped against the written tables themselves:
+    each micro-batch is deduplicated, then requests that an earlier batch
+    already wrote (looked up only inside this batch's id range) are skipped.
+    No per-id state is kept, so the stream's memory does not grow with the log,
+    and lateness of any size is handled. A replayed batch excludes only its
+    own earlier output from the lookup and then overwrites it.
+    """
+    stream = read_stream(spark, source, max_files)
     log_path, quarantine_path = f"{out_dir}/prediction_log", f"{out_dir}/rejected_requests"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        valid = batch.where(F.col("error").isNull()).select(
-            "request_id", "session_id", "ts",
-            *[F.col("p_" + c).alias(c) for c in ("area_m2", "frontage_m", "road_width_m", "district", "model")],
-            F.col("_dim_code").cast("double").alias("district_code"),
-        )
-        write_batch(pricing.price_parcels(valid, model, forest), batch_id, log_path)
-        rejected = batch.where(F.col("error").isNotNull()).select(
-            "request_id", "session_id", "ts", "area_m2", "frontage_m", "road_width_m", "district", "algorithm", "error"
-        )
-        write_batch(rejected, batch_id, quarantine_path)
-        batch.unpersist()
-
-    return run(checked, sink, checkpoint, "append", until_done)
+        checked = checked_requests(batch, districts).persist()
+        bounds = checked.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
+        if bounds["lo"] is not None:
+            seen = _earlier_ids(spark, [log_path, quarantine_path], batch_id, bounds["lo"], bounds["hi"])
+            new = checked if seen is None else checked.join(seen, "request_id", "left_anti")
+            valid = new.where(F.col("error").isNull()).select(
+                "request_id", "session_id", "ts",
+                *[F.col("p_" + c).alias(c) for c in ("area_m2", "frontage_m", "road_width_m", "district", "model")],
+                F.col("_dim_code").cast("double").alias("district_code"),
+            )
+            write_batch(pricing.price_parcels(valid, model, forest), batch_id, log_path)
+            rejected = new.where(F.col("error").isNotNull()).select(
+                "request_id", "session_id", "ts", "area_m2", "frontage_m", "road_width_m", "district", "algorithm",
+                "error",
+            )
+            write_batch(rejected, batch_id, quarantine_path)
+        checked.unpersist()
+
+    return run(stream, sink, checkpoint, "append", until_done)
 
 
 def stream_request_error_counts(spark: SparkSession, source: str, districts: DataFrame, out_dir: str,
