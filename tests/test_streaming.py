@@ -123,3 +123,15 @@ def test_stream_listing_counts_equal_batch(spark, sf001, setup):
     got = rs.latest_per_key(spark.read.parquet(out), ["district"]).select("district", "listings")
     batch = cleaning.ranged_listings(listings).groupBy("district").agg(F.count(F.lit(1)).alias("listings"))
     _same(got, batch)
+
+
+def test_a_replayed_batch_replaces_only_its_own_output(spark, tmp_path):
+    path = str(tmp_path / "sink")
+    rs.write_batch(spark.createDataFrame([(1, "a"), (2, "b")], "request_id long, v string"), 0, path)
+    rs.write_batch(spark.createDataFrame([(3, "c")], "request_id long, v string"), 1, path)
+    # Batch 1 runs again after a failure and writes its rows again.
+    rs.write_batch(spark.createDataFrame([(3, "c")], "request_id long, v string"), 1, path)
+    got = sorted((r.request_id, r.batch_id) for r in spark.read.parquet(path).collect())
+    assert got == [(1, 0), (2, 0), (3, 1)]
+    latest = rs.latest_per_key(spark.read.parquet(path), ["request_id"]).collect()
+    assert sorted(r.request_id for r in latest) == [1, 2, 3]
