@@ -10,8 +10,9 @@ from buckets instead:
    digits of the hash, with more digits for larger tables. A bucket that
    still holds too many rows (one listing captured very often) is split again
    by approximate quantiles of its capture time.
-3. Bucket sizes are summed into offsets over the small bucket table, and a
-   running sum of copies inside each bucket gives every row its first rank.
+3. Bucket sizes are summed into offsets over the small bucket table (in
+   parallel per leading hex digit), and a running sum of copies inside each
+   bucket gives every row its first rank.
 4. Copies are expanded back to one row per rank; a very large group of
    copies is expanded in parallel chunks.
 
@@ -118,10 +119,20 @@ def exact_rank(
         )
     bucket = ["_b", "_sub_h", "_sub_k", "_sub_t"]
 
-    # 3. Offsets from a running sum over the bucket table (one row per bucket).
+    # 3. Offsets from running sums over the bucket table (one row per bucket):
+    #    within each leading hex digit in parallel, then over those 17 groups.
     counts = keyed.groupBy(*bucket).agg(F.sum("_copies").alias("_size"))
-    w_all = Window.orderBy(*[F.col(c).asc_nulls_first() for c in bucket])
-    offsets = counts.select(*bucket, (F.sum("_size").over(w_all) - F.col("_size")).alias("_offset"))
+    counts = counts.withColumn("_lead", F.when(F.col("_b") < 0, F.lit(-1)).otherwise(
+        F.shiftright(F.col("_b"), 4 * (digits - 1))))
+    order = [F.col(c).asc_nulls_first() for c in bucket]
+    w_lead = Window.partitionBy("_lead").orderBy(*order)
+    local = counts.select(*bucket, "_lead", (F.sum("_size").over(w_lead) - F.col("_size")).alias("_local"))
+    leads = counts.groupBy("_lead").agg(F.sum("_size").alias("_lead_size"))
+    leads = leads.select("_lead", (F.sum("_lead_size").over(Window.orderBy("_lead")) - F.col("_lead_size"))
+                         .alias("_lead_offset"))
+    offsets = local.join(F.broadcast(leads), "_lead").select(
+        *bucket, (F.col("_lead_offset") + F.col("_local")).alias("_offset")
+    )
     if counts.limit(BROADCAST_BUCKETS + 1).count() <= BROADCAST_BUCKETS:
         offsets = F.broadcast(offsets)
     ranked = _null_safe_join(keyed, offsets, bucket)
