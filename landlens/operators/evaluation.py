@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landlens.functions.columns import round_even
-from landlens.operators.cleaning import LABEL
 
 MODEL_NAMES = {"linear": "Linear Regression", "random_forest": "Random Forest"}
 MODEL_ORDER = ("linear", "random_forest")
