@@ -143,8 +143,8 @@ def approx_trim_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 
 def district_dimension(spark: SparkSession, d: str) -> DataFrame:
-    """The seven districts with code, name and display label."""
-    return tables.load_districts(spark, d)
+    """The seven districts with code, name and display label, in report order."""
+    return tables.load_districts(spark, d).orderBy("district_code")
 
 
 def count_by_district(spark: SparkSession, d: str) -> DataFrame:

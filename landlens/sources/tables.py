@@ -126,12 +126,13 @@ def load_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_dimension(districts: DataFrame) -> DataFrame:
-    """The district table as (district_code int, district, label), in code order.
+    """The district table as (district_code int, district, label).
 
-    It is a fixed seven-row dimension, so joins against it are broadcast.
+    It is a small fixed dimension; callers broadcast it after a size check.
+    Reports that list districts order them by code themselves.
     """
     return districts.select(
         F.col("district_code").cast("int").alias("district_code"),
         F.col("district").cast("string").alias("district"),
         F.col("label").cast("string").alias("label"),
-    ).orderBy("district_code")
+    )
