@@ -85,3 +85,17 @@ def test_changed_input_gets_a_new_store_and_a_refit(spark, sf001, tmp_path):
     changed.linear()
     assert set(changed.refitted) == {"clean_split", "linear"}
     assert changed.clean().count() > first.clean().count()
+
+
+def test_price_requests_job_appends_only_new_requests(spark, sf001, tmp_path):
+    store = model_store(spark, sf001)
+    requests = tables.load_requests(spark, sf001)
+    districts = small_table(tables.load_districts(spark, sf001))
+    cut = requests.approxQuantile("request_id", [0.5], 0.0)[0]
+    out = str(tmp_path / "job")
+    early = jobs.price_requests_job(spark, requests.where(F.col("request_id") <= cut), districts, store, out)
+    early_rows = {r.request_id: r.asDict() for r in early.collect()}
+    later = jobs.price_requests_job(spark, requests, districts, store, out)
+    later_rows = {r.request_id: r.asDict() for r in later.collect()}
+    assert len(later_rows) == later.count() == requests.select("request_id").distinct().count()
+    assert all(later_rows[k] == v for k, v in early_rows.items())
