@@ -151,7 +151,9 @@ class ModelStore:
                 linear.save_linear(self.spark, model, path)
                 _mark_done(self.spark, path)
                 self.refitted.append("linear")
-            self._linear = linear.load_linear(self.spark, path)
+                self._linear = model  # doubles round-trip through Parquet unchanged
+            else:
+                self._linear = linear.load_linear(self.spark, path)
         return self._linear
 
     # -- forest ------------------------------------------------------------------
@@ -163,7 +165,9 @@ class ModelStore:
                 forest.save_forest(model, path + "/model")
                 _mark_done(self.spark, path)
                 self.refitted.append("forest")
-            self._forest = forest.load_forest(path + "/model")
+                self._forest = model  # a reloaded model predicts the same values
+            else:
+                self._forest = forest.load_forest(path + "/model")
         return self._forest
 
     # -- scores and results --------------------------------------------------------
