@@ -48,25 +48,37 @@ def _powers(base: int, size: int) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+def range_hashes(block: np.ndarray):
+    """A function of (starts, ends) that hashes those byte ranges of the block, each in constant time."""
+    size = max(2 * BLOCK, 1 << len(block).bit_length())
+    sums = np.zeros(len(block) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[block] * _powers(_BASE, size)[: len(block)], out=sums[1:])
+    back = _powers(_INVERSE, size)
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * back[starts])
+
+
 def hashed_words(texts: list[str | None], table: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all words in order, and how many words each text has."""
+    return hashed_words_and_tails(texts, table)[:2]
+
+
+def hashed_words_and_tails(texts: list[str | None], table: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``hashed_words``, and the last two bytes of each word as one number."""
     cleaned = [utf8(t).translate(table) for t in texts]
     text_ends = np.cumsum([len(c) + 1 for c in cleaned])
     joined = b" ".join(cleaned) + b" "
-    hashes, positions, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    hashes, positions, tails, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
     while at < len(joined):
         end = joined.find(b" ", min(at + BLOCK, len(joined) - 1)) + 1
         block = np.frombuffer(joined, np.uint8, end - at, at)
-        size = max(2 * BLOCK, 1 << (end - at).bit_length())
         edges = np.flatnonzero(np.diff(block != 32, prepend=False, append=False))
         starts, ends = edges[::2], edges[1::2]
-        sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[block] * _powers(_BASE, size)[: len(block)], out=sums[1:])
-        hashes.append(mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts]))
+        hashes.append(range_hashes(block)(starts, ends))
         positions.append(starts + at)
+        tails.append(block[ends - 1].astype(np.int64) * 256 + block[np.maximum(ends - 2, starts)])
         at = end
     in_text = np.searchsorted(text_ends, np.concatenate(positions), "right")
-    return np.concatenate(hashes), np.bincount(in_text, minlength=len(texts))
+    return np.concatenate(hashes), np.bincount(in_text, minlength=len(texts)), np.concatenate(tails)
 
 
 def batches_of_texts(texts: list[str | None], chars: int = BLOCK):
