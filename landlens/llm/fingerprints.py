@@ -44,12 +44,10 @@ def fingerprint(n_terms: Column) -> Column:
     """The hexadecimal fingerprint from the columns of ``votes`` and the number of terms."""
     parts = []
     for seed in range(BITS // 64):
-        value = F.lit(0).cast("long")
-        for i in range(32):
-            total = F.col(f"v{seed}_{i}")
-            low, high = total.bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(total, 32)
-            value = value.bitwiseOR(F.when(2 * low > n_terms, F.lit(1 << i)).otherwise(F.lit(0)))
-            value = value.bitwiseOR(F.shiftleft(F.when(2 * high > n_terms, F.lit(1).cast("long")).otherwise(F.lit(0).cast("long")), i + 32))
+        totals = F.array(*[F.col(f"v{seed}_{i}") for i in reversed(range(32))])
+        ones = F.concat(F.transform(totals, lambda t: F.shiftrightunsigned(t, 32)), F.transform(totals, lambda t: t.bitwiseAND(F.lit((1 << 32) - 1))))
+        value = F.aggregate(
+            ones, F.lit(0).cast("long"), lambda done, n: F.shiftleft(done, 1).bitwiseOR(F.when(2 * n > n_terms, F.lit(1).cast("long")).otherwise(F.lit(0).cast("long"))))
         parts.append(F.lpad(F.hex(value), 16, "0"))
     return F.lower(F.concat(*parts))
 
@@ -120,16 +118,17 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     both = both.withColumn("sha", F.sha2(F.col("edited").cast("binary"), 256))
     versions = F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("text")), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))
     rows = both.select("part", "place", "guest", "doc_id", "n_chars", "sha", F.explode(versions).alias("v"))
-    words = rows.select("part", "place", "v.version", F.struct("guest", "doc_id", "n_chars", "sha").alias("doc"), F.explode(terms(F.col("v.text"))).alias("term"))
-    summed = words.groupBy("part", "place", "version").agg(
-        F.first("doc").alias("doc"), F.count(F.lit(1)).alias("n"), *votes(F.col("term.word"), F.col("term.next")))
-    printed = summed.select("part", "place", "version", "doc", fingerprint(F.col("n")).alias("print"))
-    pairs = printed.groupBy("part", "place").agg(
-        F.first("doc").alias("doc"), F.max(F.when(F.col("version") == 0, F.col("print"))).alias("fingerprint"),
+    words = rows.select("part", "place", "v.version", "guest", "doc_id", "n_chars", "sha", F.explode(terms(F.col("v.text"))).alias("term"))
+    # Texts' data are grouping keys, not aggregates: strings among these would force a sort of all terms.
+    kept = ["part", "place", "guest", "doc_id", "n_chars", "sha"]
+    summed = words.groupBy(*kept, "version").agg(F.count(F.lit(1)).alias("n"), *votes(F.col("term.word"), F.col("term.next")))
+    printed = summed.select(*kept, "version", fingerprint(F.col("n")).alias("print"))
+    pairs = printed.groupBy(*kept).agg(
+        F.max(F.when(F.col("version") == 0, F.col("print"))).alias("fingerprint"),
         F.max(F.when(F.col("version") == 1, F.col("print"))).alias("edited_fingerprint"))
     after = pairs.withColumn("next_fingerprint", F.lead("fingerprint").over(Window.partitionBy("part").orderBy("place")))
-    return after.where(~F.col("doc.guest")).select(
-        "doc.doc_id", F.col("doc.n_chars").cast("long").alias("n_chars"), F.col("doc.sha").alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+    return after.where(~F.col("guest")).select(
+        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.col("sha").alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.coalesce("next_fingerprint", "fingerprint")).alias("near_next"))
 
