@@ -35,12 +35,14 @@ def parse_number(c: Column | str, allow_infinity: bool = True) -> Column:
 
     ``5d``, ``0x1p3``, ``1,5``, ``1_0``, units, ``NaN`` and non-ASCII digits
     all give NULL, unlike a bare cast. With ``allow_infinity`` the words
-    inf and infinity (any case, optional sign) give an infinite value.
+    inf and infinity (any case, optional sign) give an infinite value; without
+    it a number too large for a double, such as 1e999, is NULL as well.
     One regular-expression extraction per value, then a cast of the match.
     """
     pattern = NUMBER_OR_INFINITY_PATTERN if allow_infinity else NUMBER_PATTERN
     matched = F.regexp_extract(_as_col(c).cast("string"), pattern, 1)
-    return F.nullif(matched, F.lit("")).cast("double")
+    value = F.nullif(matched, F.lit("")).cast("double")
+    return value if allow_infinity else F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def null_missing_text(c: Column | str) -> Column:

@@ -55,7 +55,7 @@ def fit_forest(split: DataFrame, params: ForestParams = DEFAULT_FOREST) -> Rando
         maxBins=params.max_bins,
         seed=params.seed,
         maxMemoryInMB=1024,
-        cacheNodeIds=True,
+        cacheNodeIds=False,  # trees of this depth are cheap to ship; ids would add an integer per tree and row
     )
     return rf.fit(train)
 

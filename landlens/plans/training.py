@@ -2,7 +2,7 @@
 
 Everything the job produces is written below one model-store folder whose
 name is a fingerprint of the input files (path, size, modification time), of
-the job parameters and of the library's own code. A second run over unchanged input finds the folder and
+the job parameters and of the models' version. A second run over unchanged input finds the folder and
 reuses it instead of refitting; changed input gets a new folder. Each part
 (split, linear model, forest, results) is written once and marked complete
 with a ``_DONE`` table, so a run that died half-way resumes where it stopped.
@@ -42,16 +42,8 @@ class TrainingParams:
 DEFAULT_PARAMS = TrainingParams()
 
 
-def _code_digest() -> str:
-    """Digest of this package's source, so a changed build never reuses old stored results."""
-    import pathlib
-
-    root = pathlib.Path(__file__).resolve().parent.parent
-    h = hashlib.sha256()
-    for path in sorted(root.rglob("*.py")):
-        h.update(path.relative_to(root).as_posix().encode())
-        h.update(path.read_bytes())
-    return h.hexdigest()[:12]
+#: Part of the store's name. Raise it when the definition of a stored model or table changes.
+MODEL_VERSION = "v1"
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -97,7 +89,7 @@ class ModelStore:
         self.params = params
         storage.ensure_checkpoint_dir(spark)
         root = root or f"{storage.shared_dir(spark)}/{STORE_FOLDER}"
-        self.fingerprint = "-".join((input_fingerprint(spark, input_paths), params.digest(), _code_digest()))
+        self.fingerprint = "-".join((input_fingerprint(spark, input_paths), params.digest(), MODEL_VERSION))
         self.path = f"{root.rstrip('/')}/{self.fingerprint}"
         self._linear = None
         self._forest = None

@@ -17,16 +17,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for work tables.
 
-    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
-    otherwise a folder inside the session's warehouse, which a cluster keeps
-    on shared storage as well.
+    ``spark.checkpoint.dir``, or the context's checkpoint folder. Without one the
+    job stops, since a machine-local folder would lose tables on a cluster.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for work tables")
-        path = warehouse.rstrip("/") + "/_landlens_work"
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for work tables")
     return path.rstrip("/")
 
 

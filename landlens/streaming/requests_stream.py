@@ -5,8 +5,7 @@ Requests arrive as Parquet files in a folder. Each stream
 * reads new files in arrival order (``max_files`` per micro-batch),
 * drops repeated deliveries of a request_id: the pricing stream checks the
   tables it has written; the aggregating streams use streaming deduplication
-  state (exact by default; with ``max_lateness`` the state is bounded by an
-  event-time watermark instead),
+  state, which never drops a late request,
 * validates and prices with the models stored before the stream starts,
 * writes every micro-batch into a Parquet table partitioned by batch id,
   overwriting only that partition, so a batch replayed after a failure
@@ -50,11 +49,9 @@ def read_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame
     return reader.parquet(path)
 
 
-def distinct_deliveries(stream: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """One row per request_id across all micro-batches."""
-    if max_lateness is None:
-        return stream.dropDuplicates(["request_id"])
-    return stream.withWatermark("ts", max_lateness).dropDuplicatesWithinWatermark(["request_id"])
+def distinct_deliveries(stream: DataFrame) -> DataFrame:
+    """One row per request_id across all micro-batches, however late it arrives."""
+    return stream.dropDuplicates(["request_id"])
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -151,10 +148,10 @@ def stream_price_requests(spark: SparkSession, source: str, districts: DataFrame
 
 
 def stream_request_error_counts(spark: SparkSession, source: str, districts: DataFrame, out_dir: str,
-                                checkpoint: str, max_files: int = 1, max_lateness: str | None = None,
+                                checkpoint: str, max_files: int = 1,
                                 until_done: bool = True):
     """Running count of distinct requests per validation outcome (update mode)."""
-    stream = distinct_deliveries(read_stream(spark, source, max_files), max_lateness)
+    stream = distinct_deliveries(read_stream(spark, source, max_files))
     counts = checked_requests(stream, districts, dedupe=False).groupBy(
         F.coalesce("error", F.lit("ok")).alias("outcome")
     ).agg(F.count(F.lit(1)).alias("requests"))
@@ -162,10 +159,10 @@ def stream_request_error_counts(spark: SparkSession, source: str, districts: Dat
 
 
 def stream_last_prediction(spark: SparkSession, source: str, districts: DataFrame, model: LinearModel,
-                           out_dir: str, checkpoint: str, max_files: int = 1, max_lateness: str | None = None,
+                           out_dir: str, checkpoint: str, max_files: int = 1,
                            until_done: bool = True):
     """Latest valid linear prediction per session; a late row never replaces a newer one."""
-    stream = distinct_deliveries(read_stream(spark, source, max_files), max_lateness)
+    stream = distinct_deliveries(read_stream(spark, source, max_files))
     priced = _priced_linear_stream(stream, districts, model)
     others = [c for c in pricing.PRICED_COLUMNS if c != "session_id"]
     latest = priced.groupBy("session_id").agg(
@@ -211,14 +208,14 @@ def newest_entries(limit: int = RECENT_LIMIT):
 
 
 def stream_recent_predictions(spark: SparkSession, source: str, districts: DataFrame, model: LinearModel,
-                              out_dir: str, checkpoint: str, max_files: int = 1, max_lateness: str | None = None,
+                              out_dir: str, checkpoint: str, max_files: int = 1,
                               until_done: bool = True):
     """Each session's newest eight linear predictions, kept in per-session state.
 
     Sessions are independent groups, so a very busy session is one group
     among many and holds up no other; each session stores at most eight rows.
     """
-    stream = distinct_deliveries(read_stream(spark, source, max_files), max_lateness)
+    stream = distinct_deliveries(read_stream(spark, source, max_files))
     priced = _priced_linear_stream(stream, districts, model).select("session_id", *_RECENT_FIELDS)
     newest = priced.groupBy("session_id").applyInPandasWithState(
         newest_entries(RECENT_LIMIT), _RECENT_OUT, _RECENT_STATE, "update", GroupStateTimeout.NoTimeout
