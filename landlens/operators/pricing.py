@@ -32,7 +32,11 @@ def _price_columns(unit_col: str) -> list:
 
 def valid_requests(requests: DataFrame, districts: DataFrame) -> DataFrame:
     """Valid distinct requests with parsed inputs and the district code."""
-    checked = checked_requests(requests, districts)
+    return valid_rows(checked_requests(requests, districts))
+
+
+def valid_rows(checked: DataFrame) -> DataFrame:
+    """The rows of checked requests that have no error, with parsed inputs and the district code."""
     return checked.where(F.col("error").isNull()).select(
         "request_id", "session_id", "ts",
         *[F.col("p_" + c).alias(c) for c in ("area_m2", "frontage_m", "road_width_m", "district", "model")],
@@ -80,16 +84,20 @@ def predicted_price_by_district(priced: DataFrame) -> DataFrame:
     )
 
 
-def recent_predictions(priced_linear: DataFrame, districts: DataFrame, limit: int = RECENT_LIMIT) -> DataFrame:
-    """Each session's newest ``limit`` linear predictions, rounded for display.
+def newest_predictions(priced: DataFrame, limit: int = RECENT_LIMIT) -> DataFrame:
+    """Each session's newest ``limit`` predictions with their rank.
 
     ``row_number() <= k`` is planned as a window group limit: every map task
     keeps at most k rows per session before the shuffle, so a session with a
     huge share of the log sends only k rows per task.
     """
     w = Window.partitionBy("session_id").orderBy(F.col("ts").desc(), F.col("request_id").desc())
-    top = priced_linear.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
-    labelled = top.join(districts.select("district", "label"), "district", "left")
+    return priced.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
+
+
+def recent_predictions(priced_linear: DataFrame, districts: DataFrame, limit: int = RECENT_LIMIT) -> DataFrame:
+    """Each session's newest ``limit`` linear predictions, rounded for display."""
+    labelled = newest_predictions(priced_linear, limit).join(districts.select("district", "label"), "district", "left")
     return labelled.select(
         "session_id",
         F.col("rank").cast("int").alias("rank"),

@@ -16,6 +16,8 @@ from landlens.functions.columns import round_even
 from landlens.operators.cleaning import FEATURES, LABEL
 
 CORRELATION_COLUMNS = (*FEATURES, LABEL)
+#: What the report calls the correlated columns, in their order.
+CORRELATION_LABELS = ("Diện tích", "Mặt tiền", "Đường", "Khu vực", "Đơn giá")
 
 
 def district_stats(clean: DataFrame) -> DataFrame:
@@ -91,6 +93,13 @@ def correlation_pivot(cells: DataFrame, columns=CORRELATION_COLUMNS) -> DataFram
     return grid.fillna(0.0, subset=list(columns)).orderBy(order).select("y", *columns)
 
 
+def correlation_heatmap(cells: DataFrame) -> DataFrame:
+    """The cells with display labels and 1-based positions, as the report draws them."""
+    columns, labels = (F.array(*map(F.lit, names)) for names in (CORRELATION_COLUMNS, CORRELATION_LABELS))
+    placed = cells.select(F.array_position(columns, F.col("y")).cast("int").alias("row_no"), F.array_position(columns, F.col("x")).cast("int").alias("col_no"), "v")
+    return placed.select("row_no", "col_no", F.element_at(labels, F.col("col_no")).alias("x"), F.element_at(labels, F.col("row_no")).alias("y"), "v")
+
+
 # ---------------------------------------------------------------------------
 # SQL stating the same results (DuckDB dialect) over views listings and districts.
 # ---------------------------------------------------------------------------

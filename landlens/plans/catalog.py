@@ -8,13 +8,15 @@ need the fitted models share them through the model store of that input.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landlens.operators import charts, cleaning, evaluation, linear, pricing, profiling, ranking
+from landlens.operators import charts, cleaning, evaluation, linear, monitoring, pricing, profiling, ranking
 from landlens.operators import requests as req
 from landlens.operators.quantiles import approx_quantiles
-from landlens.plans.training import model_store
+from landlens.plans.training import input_fingerprint, model_store, stored_once
 from landlens.sources import storage, tables
 
 LABEL = cleaning.LABEL
@@ -119,8 +121,13 @@ def cleaning_funnel(spark: SparkSession, d: str) -> DataFrame:
 
 
 def listing_rejects(spark: SparkSession, d: str) -> DataFrame:
-    """Every listing row cleaning drops, as delivered, with the first step that dropped it."""
-    return cleaning.listing_rejects(_listings(spark, d), bounds=model_store(spark, d).trim_bounds())
+    """Every listing row cleaning drops, as delivered, with the first step that dropped it.
+
+    Written once per input into a quarantine table, which is returned.
+    """
+    store = model_store(spark, d)
+    return stored_once(spark, _job_dir(spark, "listing-rejects", store.fingerprint),
+                       lambda: cleaning.listing_rejects(_listings(spark, d), bounds=store.trim_bounds()))
 
 
 def approx_unit_price_quantiles(spark: SparkSession, d: str) -> DataFrame:
@@ -132,7 +139,7 @@ def approx_trim_quantiles(spark: SparkSession, d: str) -> DataFrame:
     """Trim with approximate bounds: (lo, hi) and the exact count of rows kept."""
     ranged = cleaning.ranged_listings(_listings(spark, d))
     q = {r.p: r.value for r in approx_quantiles(ranged, LABEL, [0.05, 0.95]).collect()}
-    lo, hi = q[0.05], q[0.95]
+    lo, hi = q.get(0.05), q.get(0.95)  # absent when no row passes the ranges
     kept = ranged.where(cleaning.in_bounds((lo, hi)))
     return kept.agg(F.count(F.lit(1)).alias("kept")).select(
         F.lit(lo).cast("double").alias("lo"), F.lit(hi).cast("double").alias("hi"), "kept"
@@ -177,6 +184,42 @@ def correlation_pivot(spark: SparkSession, d: str) -> DataFrame:
     return profiling.correlation_pivot(profiling.correlation_cells(_clean(spark, d)))
 
 
+def correlation_heatmap(spark: SparkSession, d: str) -> DataFrame:
+    """The correlation cells under the report's display labels and positions."""
+    return profiling.correlation_heatmap(profiling.correlation_cells(_clean(spark, d)))
+
+
+# -- monitors ----------------------------------------------------------------------------
+
+
+def listing_recaptures(spark: SparkSession, d: str) -> DataFrame:
+    """Listings captured more than once, with first and latest asking unit price."""
+    return monitoring.listing_recaptures(coerce_numeric(spark, d))
+
+
+def stale_listing_share(spark: SparkSession, d: str) -> DataFrame:
+    """Share of clean listings per district posted more than 90 days before capture."""
+    return monitoring.stale_listing_share(_clean(spark, d))
+
+
+def district_name_variants(spark: SparkSession, d: str) -> DataFrame:
+    """District spellings that miss a name only by case, accents or outer white space."""
+    districts = _districts(spark, d)
+    return monitoring.district_name_variants(
+        _listings(spark, d), _clean(spark, d), req.checked_requests(_requests(spark, d), districts), districts)
+
+
+def price_trend_by_district(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly median unit price per district, with its change from the month before."""
+    return monitoring.price_trend_by_district(_clean(spark, d), _districts(spark, d))
+
+
+def requests_outside_training(spark: SparkSession, d: str) -> DataFrame:
+    """Valid requests that lie outside the training rows' sizes, per feature."""
+    train = model_store(spark, d).split().where("split = 'train'")
+    return monitoring.requests_outside_training(_valid(spark, d), train)
+
+
 # -- split and charts ------------------------------------------------------------------
 
 
@@ -336,6 +379,11 @@ def forest_fit(spark: SparkSession, d: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def forest_feature_importance(spark: SparkSession, d: str) -> DataFrame:
+    """Each feature's mean share, over the trees, of the squared error that splits take away."""
+    return forest_fit(spark, d).select("feature", "importance")
+
+
 def forest_score(spark: SparkSession, d: str) -> DataFrame:
     """Forest unit-price prediction of every test row."""
     scores = model_store(spark, d).forest_scores()
@@ -406,8 +454,13 @@ def label_district(spark: SparkSession, d: str) -> DataFrame:
 
 
 def request_rejects(spark: SparkSession, d: str) -> DataFrame:
-    """Requests that fail validation, fields as logged, with the error code."""
-    return req.request_rejects(_requests(spark, d), _districts(spark, d))
+    """Requests that fail validation, fields as logged, with the error code.
+
+    Written once per input into a quarantine table, which is returned.
+    """
+    inputs = input_fingerprint(spark, [tables.table_path(d, "requests"), tables.table_path(d, "districts")])
+    return stored_once(spark, _job_dir(spark, "request-rejects", inputs),
+                       lambda: req.request_rejects(_requests(spark, d), _districts(spark, d)))
 
 
 def request_error_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -457,23 +510,21 @@ def predicted_price_by_district(spark: SparkSession, d: str) -> DataFrame:
     return pricing.predicted_price_by_district(price_parcels_linear(spark, d))
 
 
-
 # -- jobs that write -------------------------------------------------------------------------------
 
 
-def _job_dir(spark: SparkSession, d: str, name: str, inputs: list[str]) -> str:
-    from landlens.plans.training import input_fingerprint
-
-    store = model_store(spark, d)
-    return f"{storage.shared_dir(spark)}/landlens-jobs/{name}/{store.fingerprint}-{input_fingerprint(spark, inputs)}"
+def _job_dir(spark: SparkSession, name: str, *keys: str) -> str:
+    """A job's own folder, the same in every session for the same keys."""
+    return f"{storage.shared_dir(spark)}/landlens-jobs/{name}/{hashlib.sha256(' '.join(keys).encode()).hexdigest()[:16]}"
 
 
 def price_requests_job(spark: SparkSession, d: str) -> DataFrame:
-    """Price the logged requests into a prediction log; reruns append nothing new."""
+    """Price the logged requests into the prediction log of this table and model; only new ones are priced."""
     from landlens.plans import jobs
 
-    out = _job_dir(spark, d, "price_requests", [tables.table_path(d, "requests")])
-    return jobs.price_requests_job(spark, _requests(spark, d), _districts(spark, d), model_store(spark, d), out)
+    store = model_store(spark, d)
+    out = _job_dir(spark, "price-requests", tables.table_path(d, "requests"), store.fingerprint)
+    return jobs.price_requests_job(spark, _requests(spark, d), _districts(spark, d), store, out)
 
 
 def report_export(spark: SparkSession, d: str) -> DataFrame:
@@ -492,12 +543,13 @@ def refresh_model(spark: SparkSession, d: str) -> DataFrame:
 
 
 # -- streams ---------------------------------------------------------------------------------------
-# Each runs the stream over everything the folder holds, then returns the
-# result table its sink wrote.
+# Each runs the stream over the files it has not taken in yet, then returns the
+# result read from the tables its sink wrote. Folders are the same in every
+# session, so a later call goes on where the last one stopped.
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = storage.scratch_path(spark, f"stream-{name}")
+def _stream_dirs(spark: SparkSession, d: str, name: str, table: str = "requests", model: str = "") -> tuple[str, str]:
+    base = _job_dir(spark, f"stream-{name}", tables.table_path(d, table), model)
     return f"{base}/out", f"{base}/checkpoint"
 
 
@@ -506,57 +558,58 @@ def stream_price_requests(spark: SparkSession, d: str) -> DataFrame:
     from landlens.streaming import requests_stream as rs
 
     store = model_store(spark, d)
-    out, ckpt = _stream_dirs(spark, "price")
+    out, ckpt = _stream_dirs(spark, d, "price", model=store.fingerprint)
     rs.stream_price_requests(spark, tables.table_path(d, "requests"), _districts(spark, d), store.linear(),
                              store.forest(), out, ckpt)
-    return spark.read.parquet(f"{out}/prediction_log").drop("batch_id").select(*pricing.PRICED_COLUMNS)
+    return rs.read_sink(spark, f"{out}/prediction_log", rs.PRICED_SCHEMA)
+
+
+def _stream_outcomes(spark: SparkSession, d: str) -> str:
+    from landlens.streaming import requests_stream as rs
+
+    out, ckpt = _stream_dirs(spark, d, "outcomes")
+    rs.stream_request_outcomes(spark, tables.table_path(d, "requests"), _districts(spark, d), out, ckpt)
+    return out
 
 
 def stream_request_rejects(spark: SparkSession, d: str) -> DataFrame:
-    """Streams invalid requests into quarantine; returns it after all files."""
+    """Streams requests through validation; returns the invalid ones after all files."""
     from landlens.streaming import requests_stream as rs
 
-    store = model_store(spark, d)
-    out, ckpt = _stream_dirs(spark, "rejects")
-    rs.stream_price_requests(spark, tables.table_path(d, "requests"), _districts(spark, d), store.linear(),
-                             store.forest(), out, ckpt)
-    return spark.read.parquet(f"{out}/rejected_requests").drop("batch_id")
+    return rs.rejects_view(spark, _stream_outcomes(spark, d))
 
 
 def stream_request_error_counts(spark: SparkSession, d: str) -> DataFrame:
-    """Running outcome counts over a request stream; returns the final counts."""
+    """Streams requests through validation; returns the requests per outcome after all files."""
     from landlens.streaming import requests_stream as rs
 
-    out, ckpt = _stream_dirs(spark, "error-counts")
-    rs.stream_request_error_counts(spark, tables.table_path(d, "requests"), _districts(spark, d), out, ckpt)
-    return rs.latest_per_key(spark.read.parquet(out), ["outcome"]).select("outcome", "requests")
+    return rs.error_counts_view(spark, _stream_outcomes(spark, d))
 
 
 def stream_recent_predictions(spark: SparkSession, d: str) -> DataFrame:
-    """Per-session newest eight linear predictions kept in stream state; returns the final lists."""
+    """Streams linear predictions; returns each session's newest eight after all files."""
     from landlens.streaming import requests_stream as rs
 
-    out, ckpt = _stream_dirs(spark, "recent")
-    districts = _districts(spark, d)
-    rs.stream_recent_predictions(spark, tables.table_path(d, "requests"), districts,
-                                 model_store(spark, d).linear(), out, ckpt)
-    return rs.recent_view(spark.read.parquet(out), districts)
+    store, districts = model_store(spark, d), _districts(spark, d)
+    out, ckpt = _stream_dirs(spark, d, "recent", model=store.fingerprint)
+    rs.stream_newest_predictions(spark, tables.table_path(d, "requests"), districts, store.linear(), out, ckpt)
+    return rs.recent_view(spark, out, districts)
 
 
 def stream_last_prediction(spark: SparkSession, d: str) -> DataFrame:
-    """Per-session latest linear prediction kept by a streaming aggregate; returns the final rows."""
+    """Streams linear predictions; returns each session's latest after all files."""
     from landlens.streaming import requests_stream as rs
 
-    out, ckpt = _stream_dirs(spark, "last")
-    rs.stream_last_prediction(spark, tables.table_path(d, "requests"), _districts(spark, d),
-                              model_store(spark, d).linear(), out, ckpt)
-    return rs.latest_per_key(spark.read.parquet(out), ["session_id"]).select(*pricing.PRICED_COLUMNS)
+    store = model_store(spark, d)
+    out, ckpt = _stream_dirs(spark, d, "last", model=store.fingerprint)
+    rs.stream_newest_predictions(spark, tables.table_path(d, "requests"), _districts(spark, d), store.linear(), out, ckpt, limit=1)
+    return rs.last_view(spark, out)
 
 
 def stream_listing_counts(spark: SparkSession, d: str) -> DataFrame:
     """Running counts per district of listings passing row-level cleaning; returns the final counts."""
     from landlens.streaming import requests_stream as rs
 
-    out, ckpt = _stream_dirs(spark, "listing-counts")
+    out, ckpt = _stream_dirs(spark, d, "listing-counts", "listings")
     rs.stream_listing_counts(spark, tables.table_path(d, "listings"), out, ckpt)
     return rs.latest_per_key(spark.read.parquet(out), ["district"]).select("district", "listings")

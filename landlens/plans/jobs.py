@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from landlens.operators import charts, cleaning, evaluation, linear, pricing, profiling
-from landlens.operators.requests import checked_requests
+from landlens.operators.requests import checked_requests, distinct_requests
 from landlens.plans.training import ModelStore
+from landlens.sources import storage
 
 JOB_COLUMNS = (
     "request_id", "session_id", "ts", "area_m2", "frontage_m", "road_width_m", "district", "model", "error",
@@ -21,6 +22,7 @@ JOB_COLUMNS = (
 REJECT_COLUMNS = (
     "request_id", "session_id", "ts", "area_m2", "frontage_m", "road_width_m", "district", "algorithm", "error",
 )
+PARSED_FIELDS = ("area_m2", "frontage_m", "road_width_m", "district", "model")
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -45,46 +47,33 @@ def not_yet_written(new: DataFrame, log: DataFrame | None, key: str = "request_i
     return new.join(seen, key, "left_anti")
 
 
-def _append_by_id(df: DataFrame, path: str) -> None:
-    """Append rows so that each file holds one contiguous range of request ids.
-
-    Parquet keeps min and max per file and row group, so the key-range reads
-    of ``not_yet_written`` skip every file outside the new rows' range.
-    """
-    df.repartitionByRange("request_id").sortWithinPartitions("request_id").write.mode("append").parquet(path)
-
-
 def price_requests_job(spark: SparkSession, requests: DataFrame, districts: DataFrame, store: ModelStore,
                        out_dir: str) -> DataFrame:
-    """Validate and price requests; append priced ones to the prediction log and
-    rejected ones to the quarantine. Returns every request of both tables.
-    """
-    checked = checked_requests(requests, districts)
-    lin = store.linear()
-    forest = store.forest()
-
-    valid = checked.where(F.col("error").isNull()).select(
-        "request_id", "session_id", "ts",
-        *[F.col("p_" + c).alias(c) for c in ("area_m2", "frontage_m", "road_width_m", "district", "model")],
-        F.col("_dim_code").cast("double").alias("district_code"),
-    )
-    priced = pricing.price_parcels(valid, lin, forest).withColumn("error", F.lit(None).cast("string"))
-    rejected = checked.where(F.col("error").isNotNull())
+    """Validate and price the requests that neither the log nor the quarantine holds yet.
 
+    Valid ones are appended to the prediction log, rejected ones to the
+    quarantine. Returns every request of both tables. A run that died between
+    the two writes is completed by the next.
+    """
     log_path, quarantine_path = f"{out_dir}/prediction_log", f"{out_dir}/rejected_requests"
-    new_priced = not_yet_written(priced, _read_or_none(spark, log_path))
-    _append_by_id(new_priced.select(*JOB_COLUMNS), log_path)
-    new_rejected = not_yet_written(rejected.select(
-        *REJECT_COLUMNS,
-        *[F.col("p_" + c).alias("p_" + c) for c in ("area_m2", "frontage_m", "road_width_m", "district", "model")],
-    ), _read_or_none(spark, quarantine_path))
-    _append_by_id(new_rejected, quarantine_path)
-
-    log = spark.read.parquet(log_path).select(*JOB_COLUMNS)
-    quarantine = spark.read.parquet(quarantine_path).select(
-        "request_id", "session_id", "ts",
-        *[F.col("p_" + c).alias(c) for c in ("area_m2", "frontage_m", "road_width_m", "district", "model")],
-        "error",
+    new = distinct_requests(requests)
+    for path in (log_path, quarantine_path):
+        new = not_yet_written(new, _read_or_none(spark, path))
+    # Files of contiguous ids let later lookups skip all but recent ones. The raw rows are
+    # arranged, not the priced ones, since arranging by range reads its input twice.
+    arranged = new.repartitionByRange("request_id").sortWithinPartitions("request_id")
+    checked = storage.write_table(checked_requests(arranged, districts, dedupe=False), "checked-requests")
+
+    parsed = [F.col("p_" + c).alias(c) for c in PARSED_FIELDS]
+    priced = pricing.price_parcels(pricing.valid_rows(checked), store.linear(), store.forest())
+    priced = priced.withColumn("error", F.lit(None).cast("string")).select(*JOB_COLUMNS)
+    priced.write.mode("append").parquet(log_path)
+    rejected = checked.where(F.col("error").isNotNull()).select(*REJECT_COLUMNS, *[F.col("p_" + c) for c in PARSED_FIELDS])
+    rejected.write.mode("append").parquet(quarantine_path)
+
+    log = spark.read.schema(priced.schema).parquet(log_path)
+    quarantine = spark.read.schema(rejected.schema).parquet(quarantine_path).select(
+        "request_id", "session_id", "ts", *parsed, "error",
         F.lit(None).cast("string").alias("algorithm"),
         *[F.lit(None).cast("double").alias(c) for c in ("price_per_m2_million", "price_million_vnd", "price_billion_vnd")],
     )

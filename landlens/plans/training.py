@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,7 @@ DEFAULT_PARAMS = TrainingParams()
 
 
 #: Part of the store's name. Raise it when the definition of a stored model or table changes.
-MODEL_VERSION = "v1"
+MODEL_VERSION = "v2"
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -79,6 +80,14 @@ def _mark_done(spark: SparkSession, path: str) -> None:
     spark.range(1).coalesce(1).write.mode("overwrite").parquet(path + "/_DONE")
 
 
+def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table below ``path``; it is built and written there unless that was completed before."""
+    if not _exists(spark, path):
+        build().write.mode("overwrite").parquet(path + "/data")
+        _mark_done(spark, path)
+    return spark.read.parquet(path + "/data")
+
+
 class ModelStore:
     """Stored outputs of one training run over one input."""
 
@@ -100,9 +109,7 @@ class ModelStore:
         """Clean listings with split_rank and split, as stored."""
         path = self.path + "/clean_split"
         if not _exists(self.spark, path):
-            clean, bounds = cleaning.clean_listings_with_bounds(self.listings, self.params.rules)
-            self._write_pair(self.path + "/trim_bounds", bounds)
-            split = ranking.train_test_split(clean, self.params.test_ratio, self.params.split_seed)
+            split = ranking.train_test_split(self.clean(), self.params.test_ratio, self.params.split_seed)
             # Rows leave the rank step grouped by hash bucket, so each file
             # already covers a narrow range of ranks; no extra sort is needed.
             split.write.mode("overwrite").parquet(path + "/data")
@@ -111,28 +118,24 @@ class ModelStore:
         return self.spark.read.parquet(path + "/data")
 
     def clean(self) -> DataFrame:
-        """The clean listings, as stored with the split."""
-        return self.split().drop("split_rank", "split")
+        """The clean listings, stored by a single pass over the raw rows; needs no split."""
+        def build() -> DataFrame:
+            ranged = cleaning.ranged_listings(self.listings, self.params.rules)
+            return cleaning.require_min_rows(cleaning.trim_quantiles(ranged, self.trim_bounds()), self.params.rules.min_rows)
 
-    def _write_pair(self, path: str, pair: tuple[float, float]) -> None:
-        self.spark.createDataFrame([pair], "a double, b double").coalesce(1).write.mode("overwrite").parquet(path)
+        return stored_once(self.spark, self.path + "/clean", build)
 
-    def _read_pair(self, path: str) -> tuple[float, float]:
-        row = self.spark.read.parquet(path).first()
+    def _pair(self, name: str, build: Callable[[], tuple[float, float]]) -> tuple[float, float]:
+        row = stored_once(self.spark, f"{self.path}/{name}", lambda: self.spark.createDataFrame([build()], "a double, b double").coalesce(1)).first()
         return row["a"], row["b"]
 
     def trim_bounds(self) -> tuple[float, float]:
-        """The exact unit-price bounds the cleaning trimmed to, as stored."""
-        self.split()
-        return self._read_pair(self.path + "/trim_bounds")
+        """The exact unit-price bounds of the cleaning's trim, stored once."""
+        return self._pair("trim_bounds", lambda: cleaning.trim_bounds(cleaning.ranged_listings(self.listings, self.params.rules), self.params.rules))
 
     def chart_cutoffs(self) -> tuple[float, float]:
         """The 98th percentiles of area and unit price of the clean rows, stored once."""
-        path = self.path + "/chart_cutoffs"
-        if not _exists(self.spark, path):
-            self._write_pair(path + "/data", cleaning.chart_cutoffs(self.clean()))
-            _mark_done(self.spark, path)
-        return self._read_pair(path + "/data")
+        return self._pair("chart_cutoffs", lambda: cleaning.chart_cutoffs(self.clean()))
 
     # -- linear model ----------------------------------------------------------
     def linear(self) -> linear.LinearModel:

@@ -3,9 +3,8 @@
 Requests arrive as Parquet files in a folder. Each stream
 
 * reads new files in arrival order (``max_files`` per micro-batch),
-* drops repeated deliveries of a request_id: the pricing stream checks the
-  tables it has written; the aggregating streams use streaming deduplication
-  state, which never drops a late request,
+* counts repeated deliveries of a request_id once, by looking them up in the
+  tables it has written; no state grows with the log and no late request is lost,
 * validates and prices with the models stored before the stream starts,
 * writes every micro-batch into a Parquet table partitioned by batch id,
   overwriting only that partition, so a batch replayed after a failure
@@ -19,18 +18,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
-from landlens.functions.columns import round_even
 from landlens.operators import cleaning, pricing
 from landlens.operators.linear import LinearModel
 from landlens.operators.requests import checked_requests
 from landlens.sources.tables import scan_listings
 
 RECENT_LIMIT = pricing.RECENT_LIMIT
+OUTCOME_COLUMNS = ("request_id", "session_id", "ts", "area_m2", "frontage_m", "road_width_m", "district", "algorithm", "error")
+OUTCOME_SCHEMA = (
+    "request_id long, session_id long, ts timestamp_ntz, area_m2 string, frontage_m string, road_width_m string, "
+    "district string, algorithm string, error string"
+)
+PRICED_SCHEMA = (
+    "request_id long, session_id long, ts timestamp_ntz, area_m2 double, frontage_m double, road_width_m double, district string, "
+    "model string, price_per_m2_million double, price_million_vnd double, price_billion_vnd double, algorithm string"
+)
 
 
 # -- sources and sinks -------------------------------------------------------------------
@@ -49,11 +55,6 @@ def read_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame
     return reader.parquet(path)
 
 
-def distinct_deliveries(stream: DataFrame) -> DataFrame:
-    """One row per request_id across all micro-batches, however late it arrives."""
-    return stream.dropDuplicates(["request_id"])
-
-
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch's rows into its own partition, replacing a replay's."""
     (
@@ -83,156 +84,96 @@ def latest_per_key(table: DataFrame, keys: list[str]) -> DataFrame:
     return table.join(newest, [*keys, "batch_id"], "left_semi").drop("batch_id")
 
 
-def _priced_linear_stream(requests: DataFrame, districts: DataFrame, model: LinearModel) -> DataFrame:
-    checked = checked_requests(requests, districts, dedupe=False)
-    valid = checked.where(F.col("error").isNull()).select(
-        "request_id", "session_id", "ts",
-        *[F.col("p_" + c).alias(c) for c in ("area_m2", "frontage_m", "road_width_m", "district", "model")],
-        F.col("_dim_code").cast("double").alias("district_code"),
-    )
-    return pricing.price_linear(valid, model)
-
-
-# -- streams ---------------------------------------------------------------------------------
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows a stream has written to ``path``, none if every batch was empty."""
+    return spark.read.schema(f"{schema}, batch_id long").parquet(path).drop("batch_id")
 
 
-def _earlier_ids(spark: SparkSession, paths: list[str], batch_id: int, lo, hi) -> DataFrame | None:
-    """Request ids that earlier batches wrote to any of ``paths`` within [lo, hi]."""
-    from pyspark.sql.utils import AnalysisException
+def first_deliveries(batch: DataFrame, batch_id: int, paths: list[str]) -> DataFrame:
+    """Rows of a micro-batch whose request no earlier batch wrote to any of ``paths``.
 
-    seen = None
+    The tables themselves are the memory: they are read only inside the batch's
+    id range, so no state grows with the log and a request may come at any
+    lateness. A replayed batch ignores its own earlier output.
+    """
+    bounds = batch.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return batch
     for path in paths:
         try:
-            table = spark.read.parquet(path)
-        except AnalysisException:
+            table = batch.sparkSession.read.parquet(path)
+        except AnalysisException:  # nothing written yet
             continue
-        ids = table.where((F.col("batch_id") != batch_id) & F.col("request_id").between(lo, hi)).select("request_id")
-        seen = ids if seen is None else seen.unionByName(ids)
-    return seen
+        seen = table.where((F.col("batch_id") != batch_id) & F.col("request_id").between(bounds["lo"], bounds["hi"]))
+        batch = batch.join(seen.select("request_id"), "request_id", "left_anti")
+    return batch
+
+
+# -- streams ---------------------------------------------------------------------------------
 
 
 def stream_price_requests(spark: SparkSession, source: str, districts: DataFrame, model: LinearModel, forest,
                           out_dir: str, checkpoint: str, max_files: int = 1, until_done: bool = True):
-    """Price each new request once; valid ones go to the prediction log, the rest to quarantine.
-
-    Repeated deliveries are dropped against the written tables themselves:
-    each micro-batch is deduplicated, then requests that an earlier batch
-    already wrote (looked up only inside this batch's id range) are skipped.
-    No per-id state is kept, so the stream's memory does not grow with the log,
-    and lateness of any size is handled. A replayed batch excludes only its
-    own earlier output from the lookup and then overwrites it.
-    """
-    stream = read_stream(spark, source, max_files)
+    """Price each new request once; valid ones go to the prediction log, the rest to quarantine."""
     log_path, quarantine_path = f"{out_dir}/prediction_log", f"{out_dir}/rejected_requests"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_requests(batch, districts).persist()
-        bounds = checked.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
-        if bounds["lo"] is not None:
-            seen = _earlier_ids(spark, [log_path, quarantine_path], batch_id, bounds["lo"], bounds["hi"])
-            new = checked if seen is None else checked.join(seen, "request_id", "left_anti")
-            valid = new.where(F.col("error").isNull()).select(
-                "request_id", "session_id", "ts",
-                *[F.col("p_" + c).alias(c) for c in ("area_m2", "frontage_m", "road_width_m", "district", "model")],
-                F.col("_dim_code").cast("double").alias("district_code"),
-            )
-            write_batch(pricing.price_parcels(valid, model, forest), batch_id, log_path)
-            rejected = new.where(F.col("error").isNotNull()).select(
-                "request_id", "session_id", "ts", "area_m2", "frontage_m", "road_width_m", "district", "algorithm",
-                "error",
-            )
-            write_batch(rejected, batch_id, quarantine_path)
+        new = first_deliveries(batch, batch_id, [log_path, quarantine_path])
+        checked = checked_requests(new, districts).persist()
+        write_batch(pricing.price_parcels(pricing.valid_rows(checked), model, forest), batch_id, log_path)
+        write_batch(checked.where(F.col("error").isNotNull()).select(*OUTCOME_COLUMNS), batch_id, quarantine_path)
         checked.unpersist()
 
-    return run(stream, sink, checkpoint, "append", until_done)
+    return run(read_stream(spark, source, max_files), sink, checkpoint, "append", until_done)
 
 
-def stream_request_error_counts(spark: SparkSession, source: str, districts: DataFrame, out_dir: str,
-                                checkpoint: str, max_files: int = 1,
-                                until_done: bool = True):
-    """Running count of distinct requests per validation outcome (update mode)."""
-    stream = distinct_deliveries(read_stream(spark, source, max_files))
-    counts = checked_requests(stream, districts, dedupe=False).groupBy(
-        F.coalesce("error", F.lit("ok")).alias("outcome")
-    ).agg(F.count(F.lit(1)).alias("requests"))
-    return run(counts, lambda df, i: write_batch(df, i, out_dir), checkpoint, "update", until_done)
+def stream_request_outcomes(spark: SparkSession, source: str, districts: DataFrame, out_dir: str, checkpoint: str,
+                            max_files: int = 1, until_done: bool = True):
+    """Validate each new request once and write it with its error, null for a valid one.
 
+    Rejects and outcome counts are both read from this table; no model is needed.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        checked = checked_requests(first_deliveries(batch, batch_id, [out_dir]), districts)
+        write_batch(checked.select(*OUTCOME_COLUMNS), batch_id, out_dir)
 
-def stream_last_prediction(spark: SparkSession, source: str, districts: DataFrame, model: LinearModel,
-                           out_dir: str, checkpoint: str, max_files: int = 1,
-                           until_done: bool = True):
-    """Latest valid linear prediction per session; a late row never replaces a newer one."""
-    stream = distinct_deliveries(read_stream(spark, source, max_files))
-    priced = _priced_linear_stream(stream, districts, model)
-    others = [c for c in pricing.PRICED_COLUMNS if c != "session_id"]
-    latest = priced.groupBy("session_id").agg(
-        F.max_by(F.struct(*others), F.struct("ts", "request_id")).alias("_last")
-    ).select("session_id", "_last.*")
-    return run(latest, lambda df, i: write_batch(df, i, out_dir), checkpoint, "update", until_done)
+    return run(read_stream(spark, source, max_files), sink, checkpoint, "append", until_done)
 
 
-_RECENT_STATE = (
-    "request_id array<bigint>, ts array<timestamp_ntz>, area_m2 array<double>, frontage_m array<double>, "
-    "road_width_m array<double>, district array<string>, price_billion_vnd array<double>"
-)
-_RECENT_OUT = (
-    "session_id bigint, rank int, request_id bigint, ts timestamp_ntz, area_m2 double, frontage_m double, "
-    "road_width_m double, district string, price_billion_vnd double"
-)
-_RECENT_FIELDS = ("request_id", "ts", "area_m2", "frontage_m", "road_width_m", "district", "price_billion_vnd")
+def rejects_view(spark: SparkSession, path: str) -> DataFrame:
+    """The requests that failed validation, fields as logged."""
+    return read_sink(spark, path, OUTCOME_SCHEMA).where(F.col("error").isNotNull())
 
 
-def newest_entries(limit: int = RECENT_LIMIT):
-    """The per-session state function: merge new predictions into the kept newest ``limit``.
+def error_counts_view(spark: SparkSession, path: str) -> DataFrame:
+    """Requests per validation outcome."""
+    outcomes = read_sink(spark, path, OUTCOME_SCHEMA).groupBy(F.coalesce("error", F.lit("ok")).alias("outcome"))
+    return outcomes.agg(F.count(F.lit(1)).alias("requests"))
 
-    Built as a closure so that it travels to the Python workers by value.
-    """
-    fields = list(_RECENT_FIELDS)
-
-    def keep_newest(key, batches, state: GroupState):
-        # Merge chunk by chunk, keeping only the newest ``limit`` rows, so a
-        # very busy session never holds more than one Arrow batch in memory.
-        if state.exists:
-            stored = state.get
-            kept = pd.DataFrame({f: list(stored[i]) for i, f in enumerate(fields)})
-        else:
-            kept = None
-        for pdf in batches:
-            rows = pdf[fields] if kept is None else pd.concat([kept, pdf[fields]], ignore_index=True)
-            kept = rows.sort_values(["ts", "request_id"], ascending=False).head(limit).reset_index(drop=True)
-        state.update(tuple(kept[f].tolist() for f in fields))
-        out = kept.assign(session_id=key[0], rank=range(1, len(kept) + 1))
-        yield out[["session_id", "rank", *fields]]
-
-    return keep_newest
-
-
-def stream_recent_predictions(spark: SparkSession, source: str, districts: DataFrame, model: LinearModel,
-                              out_dir: str, checkpoint: str, max_files: int = 1,
+
+def stream_newest_predictions(spark: SparkSession, source: str, districts: DataFrame, model: LinearModel,
+                              out_dir: str, checkpoint: str, limit: int = RECENT_LIMIT, max_files: int = 1,
                               until_done: bool = True):
-    """Each session's newest eight linear predictions, kept in per-session state.
+    """Write each session's newest ``limit`` linear predictions of every micro-batch.
 
-    Sessions are independent groups, so a very busy session is one group
-    among many and holds up no other; each session stores at most eight rows.
+    The newest over all batches are among these rows, so the views below need
+    nothing else. A busy session sends ``limit`` rows per task to the shuffle.
     """
-    stream = distinct_deliveries(read_stream(spark, source, max_files))
-    priced = _priced_linear_stream(stream, districts, model).select("session_id", *_RECENT_FIELDS)
-    newest = priced.groupBy("session_id").applyInPandasWithState(
-        newest_entries(RECENT_LIMIT), _RECENT_OUT, _RECENT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return run(newest, lambda df, i: write_batch(df, i, out_dir), checkpoint, "update", until_done)
-
-
-def recent_view(table: DataFrame, districts: DataFrame) -> DataFrame:
-    """The final newest-eight lists, labelled and rounded for display."""
-    current = latest_per_key(table, ["session_id"])
-    labelled = current.join(districts.select("district", "label"), "district", "left")
-    return labelled.select(
-        "session_id", F.col("rank").cast("int"), "request_id",
-        round_even("area_m2", 1).alias("area_m2"), round_even("frontage_m", 1).alias("frontage_m"),
-        round_even("road_width_m", 1).alias("road_width_m"), F.coalesce("label", "district").alias("district"),
-        F.lit("Linear Regression").alias("algorithm"), round_even("price_billion_vnd", 2).alias("price_billion_vnd"),
-    )
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        priced = pricing.price_linear(pricing.valid_requests(batch, districts), model)
+        write_batch(pricing.newest_predictions(priced, limit).select(*pricing.PRICED_COLUMNS), batch_id, out_dir)
+
+    return run(read_stream(spark, source, max_files), sink, checkpoint, "append", until_done)
+
+
+def recent_view(spark: SparkSession, path: str, districts: DataFrame) -> DataFrame:
+    """Each session's newest eight predictions; a request delivered in two batches counts once."""
+    return pricing.recent_predictions(read_sink(spark, path, PRICED_SCHEMA).dropDuplicates(["request_id"]), districts)
+
+
+def last_view(spark: SparkSession, path: str) -> DataFrame:
+    """Each session's latest prediction, unrounded."""
+    return pricing.last_prediction(read_sink(spark, path, PRICED_SCHEMA), by=("session_id",))
 
 
 def stream_listing_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int = 1,
@@ -242,4 +183,3 @@ def stream_listing_counts(spark: SparkSession, source: str, out_dir: str, checkp
     ranged = cleaning.filter_ranges(cleaning.drop_incomplete(cleaning.coerce_numeric(cleaning.filter_land(stream))))
     counts = ranged.groupBy("district").agg(F.count(F.lit(1)).alias("listings"))
     return run(counts, lambda df, i: write_batch(df, i, out_dir), checkpoint, "update", until_done)
-

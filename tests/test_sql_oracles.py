@@ -7,7 +7,7 @@ for row (floats to nine significant digits).
 import pytest
 from pyspark.sql import functions as F
 
-from landlens.operators import charts, cleaning, evaluation, linear, pricing, profiling, ranking, requests
+from landlens.operators import charts, cleaning, evaluation, linear, monitoring, pricing, profiling, ranking, requests
 from landlens.plans import catalog
 from tests.frames import assert_same, duck
 
@@ -33,6 +33,10 @@ CASES = {
     "district_report": profiling.DISTRICT_REPORT_SQL,
     "correlation_matrix": profiling.CORRELATION_MATRIX_SQL,
     "correlation_pivot": profiling.CORRELATION_PIVOT_SQL,
+    "listing_recaptures": monitoring.LISTING_RECAPTURES_SQL,
+    "stale_listing_share": monitoring.STALE_LISTING_SHARE_SQL,
+    "price_trend_by_district": monitoring.PRICE_TREND_BY_DISTRICT_SQL,
+    "requests_outside_training": monitoring.REQUESTS_OUTSIDE_TRAINING_SQL,
     "train_test_split": ranking.TRAIN_TEST_SPLIT_SQL,
     "train_test_split_ratio": ranking.TRAIN_TEST_SPLIT_RATIO_SQL,
     "dataset_summary": ranking.DATASET_SUMMARY_SQL,

@@ -75,10 +75,10 @@ def _same(a, b, digits=9):
 
 
 def test_stream_error_counts_equal_batch(spark, setup):
-    out = _run_twice(setup, "counts", lambda s, o, c: rs.stream_request_error_counts(
+    out = _run_twice(setup, "counts", lambda s, o, c: rs.stream_request_outcomes(
         spark, s, setup["districts"], o, c))
-    got = rs.latest_per_key(spark.read.parquet(out), ["outcome"]).select("outcome", "requests")
-    _same(got, req.request_error_counts(setup["all"], setup["districts"]))
+    _same(rs.rejects_view(spark, out), req.request_rejects(setup["all"], setup["districts"]))
+    _same(rs.error_counts_view(spark, out), req.request_error_counts(setup["all"], setup["districts"]))
 
 
 def test_stream_pricing_and_quarantine_equal_batch(spark, setup):
@@ -96,17 +96,18 @@ def test_stream_pricing_and_quarantine_equal_batch(spark, setup):
 
 def test_stream_last_prediction_equals_batch(spark, setup):
     lin = setup["store"].linear()
-    out = _run_twice(setup, "last", lambda s, o, c: rs.stream_last_prediction(spark, s, setup["districts"], lin, o, c))
-    got = rs.latest_per_key(spark.read.parquet(out), ["session_id"]).select(*pricing.PRICED_COLUMNS)
+    out = _run_twice(setup, "last", lambda s, o, c: rs.stream_newest_predictions(
+        spark, s, setup["districts"], lin, o, c, limit=1))
+    got = rs.last_view(spark, out)
     valid = pricing.valid_requests(setup["all"], setup["districts"])
     _same(got, pricing.last_prediction(pricing.price_linear(valid, lin), by=("session_id",)), 7)
 
 
 def test_stream_recent_predictions_equal_batch(spark, setup):
     lin = setup["store"].linear()
-    out = _run_twice(setup, "recent", lambda s, o, c: rs.stream_recent_predictions(
+    out = _run_twice(setup, "recent", lambda s, o, c: rs.stream_newest_predictions(
         spark, s, setup["districts"], lin, o, c))
-    got = rs.recent_view(spark.read.parquet(out), setup["districts"])
+    got = rs.recent_view(spark, out, setup["districts"])
     valid = pricing.valid_requests(setup["all"], setup["districts"])
     _same(got, pricing.recent_predictions(pricing.price_linear(valid, lin), setup["districts"]), 7)
 
@@ -135,3 +136,13 @@ def test_a_replayed_batch_replaces_only_its_own_output(spark, tmp_path):
     assert got == [(1, 0), (2, 0), (3, 1)]
     latest = rs.latest_per_key(spark.read.parquet(path), ["request_id"]).collect()
     assert sorted(r.request_id for r in latest) == [1, 2, 3]
+
+
+def test_valid_requests_alone_give_no_rejects(spark, setup, tmp_path):
+    valid = pricing.valid_requests(setup["all"], setup["districts"]).select("request_id")
+    setup["all"].join(valid, "request_id", "left_semi").limit(20).coalesce(1).write.parquet(str(tmp_path / "source"))
+    store, out = setup["store"], str(tmp_path / "priced")
+    rs.stream_price_requests(spark, str(tmp_path / "source"), setup["districts"], store.linear(), store.forest(), out, str(tmp_path / "c1"))
+    assert rs.read_sink(spark, f"{out}/rejected_requests", rs.OUTCOME_SCHEMA).count() == 0
+    rs.stream_request_outcomes(spark, str(tmp_path / "source"), setup["districts"], str(tmp_path / "outcomes"), str(tmp_path / "c2"))
+    assert rs.rejects_view(spark, str(tmp_path / "outcomes")).count() == 0
