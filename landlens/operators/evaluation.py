@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landlens.functions.columns import round_even
+from landlens.operators.cleaning import DEFAULT_RULES, FEATURES, LABEL, ListingRules
 
 MODEL_NAMES = {"linear": "Linear Regression", "random_forest": "Random Forest"}
 MODEL_ORDER = ("linear", "random_forest")
@@ -61,6 +62,30 @@ def evaluate_holdout(aligned: DataFrame, models=MODEL_ORDER) -> DataFrame:
     return metrics.select("model", model_name(F.col("model")).alias("name"), "mae", "mse", "rmse", "r2").orderBy(order)
 
 
+def counted_sales(conveyances: DataFrame, split: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
+    """Each plausible sale with the parcel's latest clean capture not after it; other sales are left out.
+
+    A sale counts if its listing and date are known and its price lies in the
+    range of total prices that cleaning accepts.
+    """
+    sales = conveyances.where(
+        F.col("listing_id").isNotNull() & F.col("sold_at").isNotNull() & F.col("sold_price_million_vnd").between(*rules.price_million_vnd)
+    ).select("sale_id", "listing_id", "sold_at", F.col("sold_price_million_vnd").alias("actual"))
+    capture = F.struct("split", *FEATURES, F.col(LABEL).alias("asking_unit"))
+    matched = sales.join(split, "listing_id").where("scraped_at <= sold_at")
+    latest = matched.groupBy("sale_id", "actual").agg(F.max_by(capture, F.struct("scraped_at", "split_rank")).alias("capture"))
+    return latest.select("sale_id", "actual", "capture.*")
+
+
+def sale_price_evaluation(priced: DataFrame) -> DataFrame:
+    """Errors of asking price and both models against sale prices, per split of the clean capture."""
+    columns = [F.count(F.lit(1)).alias("sales")]
+    for source, wanted in (("asking", ["mae"]), ("linear", ["mae", "rmse", "r2"]), ("forest", ["mae", "rmse", "r2"])):
+        mae, _, rmse, r2 = regression_metrics(F.col("actual"), F.col(f"{source}_unit") * F.col("area_m2"))
+        columns += [{"mae": mae, "rmse": rmse, "r2": r2}[m].alias(f"{source}_{m}") for m in wanted]
+    return priced.groupBy("split").agg(*columns)
+
+
 def model_results(holdout: DataFrame) -> DataFrame:
     """The metrics plus their billion-scaled copies (MSE scaled by a million)."""
     return holdout.select(

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landlens.operators import charts, cleaning, evaluation, linear, monitoring, pricing, profiling, ranking
+from landlens.operators import charts, cleaning, evaluation, forest, linear, monitoring, pricing, profiling, ranking
 from landlens.operators import requests as req
 from landlens.operators.quantiles import approx_quantiles
 from landlens.plans.training import input_fingerprint, model_store, stored_once
@@ -395,6 +395,14 @@ def evaluate_holdout(spark: SparkSession, d: str) -> DataFrame:
     return model_store(spark, d).results().select("model", "name", "mae", "mse", "rmse", "r2")
 
 
+def sale_price_evaluation(spark: SparkSession, d: str) -> DataFrame:
+    """Both stored models, and the seller's asking price, judged against real sale prices."""
+    store = model_store(spark, d)
+    sales = evaluation.counted_sales(tables.read_table(spark, d, "conveyances"), store.split())
+    priced = forest.forest_unit_price(sales.withColumn("linear_unit", store.linear().unit_price()), store.forest(), "forest_unit")
+    return evaluation.sale_price_evaluation(priced)
+
+
 def model_results(spark: SparkSession, d: str) -> DataFrame:
     """Both models' result rows with billion-scaled copies."""
     return model_store(spark, d).results()

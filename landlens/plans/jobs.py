@@ -6,6 +6,8 @@ and every job can be rerun over the same input without writing a row twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -13,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from landlens.operators import charts, cleaning, evaluation, linear, pricing, profiling
 from landlens.operators.requests import checked_requests, distinct_requests
 from landlens.plans.training import ModelStore
-from landlens.sources import storage
+from landlens.sources import storage, tables
 
 JOB_COLUMNS = (
     "request_id", "session_id", "ts", "area_m2", "frontage_m", "road_width_m", "district", "model", "error",
@@ -80,6 +82,24 @@ def price_requests_job(spark: SparkSession, requests: DataFrame, districts: Data
     return log.unionByName(quarantine)
 
 
+def import_listing_exports(spark: SparkSession, exports: str, data_dir: str) -> DataFrame:
+    """Load comma-separated listing exports into the listings table of a new data folder.
+
+    Texts arrive unchanged, but empty text becomes null. If any file lacks a
+    required column, the job names every missing one and writes nothing.
+    """
+    parts = tables.csv_by_header(spark, exports, multi_line=True)
+    missing = {column for part in parts for _, column in tables.missing_required_columns(part)}
+    if missing:
+        raise tables.MissingColumnsError([c for c in tables.REQUIRED_LISTING_COLUMNS if c in missing])
+    loaded = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    types = {"listing_id": "bigint", "scraped_at": "timestamp_ntz", "posted_at": "timestamp_ntz"}
+    texts = {c: F.nullif(F.col(c), F.lit("")) if c in loaded.columns else F.lit(None) for c in tables.LISTING_COLUMNS}
+    typed = loaded.select(*[text.cast(types.get(c, "string")).alias(c) for c, text in texts.items()])
+    typed.write.parquet(tables.table_path(data_dir, "listings"))
+    return tables.load_listings(spark, data_dir)
+
+
 def report_parts(store: ModelStore, districts: DataFrame) -> dict[str, DataFrame]:
     """Every dataset of the analytics report, each bounded in size."""
     split = store.split()

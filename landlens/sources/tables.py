@@ -7,6 +7,8 @@ text so that no value is silently coerced on the way in.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,18 +70,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_listings_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a comma-separated listings export with a header, every value as text.
+    """Read a folder of comma-separated listing exports, every value as text.
 
-    Columns bind by header name. ``multi_line`` allows quoted line breaks but
-    makes each file a single split, so it is off unless the export needs it.
+    Columns bind by each file's own header, so their order may differ between
+    files; a column that a file lacks is null there. ``multi_line`` allows quoted
+    line breaks but makes each file a single split, so it is off unless the
+    export needs it.
     """
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .csv(path)
-    )
+    parts = csv_by_header(spark, path, multi_line)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def csv_by_header(spark: SparkSession, path: str, multi_line: bool = False) -> list[DataFrame]:
+    """One table for each distinct header line among the files of ``path``.
+
+    The first lines are found in one pass over the text; only they and the
+    names of the files reach the driver.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    first = lines.where("start = 0").withColumn("at", F.monotonically_increasing_id()).groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    reader = spark.read.options(header=True, inferSchema=False, multiLine=multi_line, escape='"')
+    return [reader.csv(group["files"]) for group in groups]
 
 
 def missing_required_columns(df: DataFrame, required=REQUIRED_LISTING_COLUMNS) -> list[tuple[int, str]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -26,6 +27,8 @@ def _norm(v, digits: int):
         if v == 0:
             return 0.0
         return float(f"{v:.{digits}g}")
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     return v

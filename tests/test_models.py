@@ -1,5 +1,7 @@
 """The linear solver against row-wise descent, evaluation rules and forest laws."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -143,3 +145,20 @@ def test_forest_equal_features_equal_predictions_and_reload(spark, fitted_forest
     forest.save_forest(model, str(tmp_path / "m"))
     again = forest.forest_unit_price(rows, forest.load_forest(str(tmp_path / "m"))).collect()
     assert [r.pred_unit for r in again] == preds
+
+
+def test_sales_meet_the_latest_earlier_capture(spark):
+    # Sales and captures made up for the test.
+    day = [datetime(2026, 1, d) for d in range(1, 10)]
+    captures = [(1, day[1], 0, "train", 100.0, 50.0), (1, day[3], 1, "test", 100.0, 40.0), (1, day[3], 2, "train", 100.0, 30.0), (2, day[5], 3, "test", 10.0, 20.0)]
+    split = spark.createDataFrame(captures, "listing_id long, scraped_at timestamp_ntz, split_rank long, split string, area_m2 double, price_per_m2_million double")
+    split = split.withColumns({c: F.lit(1.0) for c in ("frontage_m", "road_width_m", "district_code")})
+    sold = [(1, 1, day[2], 4900.0), (2, 1, day[3], 3100.0), (3, 2, day[4], 200.0), (4, 1, day[8], 0.0), (5, None, day[8], 500.0), (6, 1, None, 500.0), (7, 2, day[8], 150.0)]
+    sales = evaluation.counted_sales(spark.createDataFrame(sold, "sale_id long, listing_id long, sold_at timestamp_ntz, sold_price_million_vnd double"), split)
+    assert {(r.sale_id, r.split, r.asking_unit) for r in sales.collect()} == {(1, "train", 50.0), (2, "train", 30.0), (7, "test", 20.0)}
+    priced = sales.withColumns({"linear_unit": F.lit(40.0), "forest_unit": F.col("asking_unit")})
+    rows = {r.split: r for r in evaluation.sale_price_evaluation(priced).collect()}
+    train, test = rows["train"], rows["test"]
+    # Asking errors are 100 and 100; linear ones 900 and 900, on actual values 900 either side of their mean.
+    assert (train.sales, train.asking_mae, train.linear_mae, train.linear_rmse, train.linear_r2) == (2, 100.0, 900.0, 900.0, 0.0)
+    assert (test.sales, test.asking_mae, test.linear_mae, test.forest_r2) == (1, 50.0, 250.0, 0.0)
