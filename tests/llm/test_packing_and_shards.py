@@ -70,7 +70,7 @@ def test_plan_fills_sequences_almost_fully():
     least = -(-sum(k * v for k, v in lengths.items()) // 1024)
     assert _place(lengths, 1024) <= 1.01 * least
     assert _place({}, 1024) == 0 and _place({1024: 3}, 1024) == 3 and _place({600: 5}, 1024) == 5
-    assert _place({512: 4, 1: 1, 341: 3}, 1024) == 4
+    assert _place({512: 4, 1: 1, 341: 3}, 1024) == 3  # 3072 tokens fill three sequences exactly
     assert _place({1: 10}, 1024) == 1
 
 
