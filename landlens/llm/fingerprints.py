@@ -4,11 +4,14 @@ Each pair of neighbouring words hashes to 128 signed votes; the sign of each
 vote's sum is one bit of the fingerprint. Texts that share words in order get
 close fingerprints. Two votes travel in one 64-bit sum, so a document's votes
 are 64 partial aggregates. Fingerprints within a Hamming radius are found by
-block tables: cut into radius + 1 blocks, two such fingerprints agree in one.
+their blocks: two such fingerprints nearly agree in one, so a query looks up
+every value that its own blocks can have there.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +19,11 @@ from pyspark.sql import functions as F
 from landlens.sources import storage, tables
 
 BITS = 128
-RADIUS = 3
+#: One replaced word moves 5 bits on average and at most 15 in 99 of 100 texts (median length 252 words);
+#: replacing 2 % of the words moves 11 and at most 17 in 95 of 100. Unrelated texts are some 60 bits apart.
+RADIUS = 17
+#: Blocks of a fingerprint, of 20 or 24 bits. Within the radius, one block differs in RADIUS // BLOCKS bits at most.
+BLOCKS = 6
 #: Ranges of ids that the next document is looked up in.
 RANGES = 200
 #: Words are runs of letters, digits and non-ASCII characters.
@@ -67,19 +74,37 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RAD
     """Pairs ``query, fingerprint, distance`` of distinct fingerprints at most ``radius`` bits apart.
 
     Both tables have a column ``fingerprint``. Equal fingerprints are one, so
-    groups of copies don't multiply. Each pair of tables agrees in one of
-    radius + 1 blocks of hexadecimal digits; that block is the join key.
+    groups of copies don't multiply. The search is exact: ``fingerprints`` are
+    keyed by each block, ``queries`` by each block with every choice of up to
+    ``radius // BLOCKS`` bits flipped. A pair counts in the first block that
+    brings it together. Queries have over a thousand keys each, so they should
+    be the smaller table.
     """
-    digits, blocks = BITS // 4, radius + 1
-    edges = [digits * b // blocks for b in range(blocks + 1)]
-
-    def keyed(df: DataFrame, name: str) -> DataFrame:
-        keys = F.array(*[F.concat(F.lit(f"{b}:"), F.substring(name, edges[b] + 1, edges[b + 1] - edges[b])) for b in range(blocks)])
-        return df.select(F.col("fingerprint").alias(name)).where(F.col(name).isNotNull()).distinct().select(name, F.explode(keys).alias("key"))
-
-    near = keyed(queries, "query").join(keyed(fingerprints, "fingerprint"), "key")
+    digits, flips = BITS // 4, radius // BLOCKS
+    edges = [digits * b // BLOCKS for b in range(BLOCKS + 1)]
+    widths = [4 * (end - start) for start, end in zip(edges, edges[1:])]
+    masks = {w: F.lit([sum(1 << i for i in chosen) for n in range(flips + 1) for chosen in combinations(range(w), n)]).cast("array<long>") for w in set(widths)}
+
+    def block(name: str, b: int) -> Column:
+        return F.conv(F.substring(name, edges[b] + 1, edges[b + 1] - edges[b]), 16, 10).cast("long")
+
+    def keys(name: str, b: int, flipped: bool) -> Column:
+        value = block(name, b)
+        values = F.transform(masks[widths[b]], lambda mask: value.bitwiseXOR(mask)) if flipped else F.array(value)
+        return F.transform(values, lambda v: F.struct(F.lit(b).alias("block"), v.alias("value")))
+
+    def keyed(df: DataFrame, name: str, flipped: bool) -> DataFrame:
+        distinct = df.select(F.col("fingerprint").alias(name)).where(F.col(name).isNotNull()).distinct()
+        return distinct.select(name, F.explode(F.flatten(F.array(*[keys(name, b, flipped) for b in range(BLOCKS)]))).alias(f"{name}_key"))
+
+    asked, held = keyed(queries, "query", True), keyed(fingerprints, "fingerprint", False)
+    differing = [F.bit_count(block("query", b).bitwiseXOR(block("fingerprint", b))) for b in range(BLOCKS)]
+    first = F.coalesce(*[F.when(n <= flips, F.lit(b)) for b, n in enumerate(differing)])
     distance = differing_bits(F.col("query"), F.col("fingerprint"))
-    return near.where(distance <= radius).select("query", "fingerprint", distance.cast("int").alias("distance")).distinct()
+    same = (F.col("query_key.block") == F.col("fingerprint_key.block")) & (F.col("query_key.value") == F.col("fingerprint_key.value"))
+    # Merged, as the queries' keys are far larger than the table they are made from, which Spark would broadcast.
+    near = asked.join(held.hint("merge"), same & (distance <= radius) & (first == F.col("query_key.block")))
+    return near.select("query", "fingerprint", distance.cast("int").alias("distance"))
 
 
 def with_next(docs: DataFrame, ranges: int = RANGES) -> DataFrame:

@@ -64,3 +64,26 @@ def test_equal_texts_have_equal_fingerprints(docs):
     rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
     assert len(rows) == 9 and rows[0]["fingerprint"] == rows[3]["fingerprint"]
     assert rows[5]["near_next"] == 1.0 and rows[0]["near_edited"] > 0.8
+
+
+def test_search_finds_exactly_the_fingerprints_within_the_radius(spark):
+    random.seed(5)
+    prints = [random.getrandbits(128) for _ in range(20)]
+    prints += [p ^ sum(1 << i for i in random.sample(range(128), n)) for p in prints for n in (1, 4, 12, 16, 17, 18, 25)]
+    table = spark.createDataFrame([(f"{p:032x}",) for p in prints], "fingerprint string")
+    found = [tuple(r) for r in fingerprints.within_radius(table.limit(20), table).collect()]
+    near = {(f"{p:032x}", f"{q:032x}", (p ^ q).bit_count()) for p in prints[:20] for q in prints if (p ^ q).bit_count() <= 17}
+    assert len(found) == len(near) and set(found) == near
+
+
+def test_search_finds_texts_with_one_replaced_word(spark):
+    random.seed(6)
+    texts = []
+    for _ in range(40):
+        words = [random.choice(WORDS) for _ in range(250)]
+        texts += [" ".join(words), " ".join([*words[:100], "replaced", *words[101:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    printed = fingerprints.compare_with_edits(docs).select("doc_id", "fingerprint").cache()
+    found = {(r["query"], r["fingerprint"]) for r in fingerprints.within_radius(printed, printed).collect()}
+    of = {r["doc_id"]: r["fingerprint"] for r in printed.collect()}
+    assert sum((of[i], of[i + 1]) in found for i in range(0, 80, 2)) >= 39
