@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from landlens.llm import fingerprints, licences, neardup, private, suffixes
@@ -87,3 +88,20 @@ def test_search_finds_texts_with_one_replaced_word(spark):
     found = {(r["query"], r["fingerprint"]) for r in fingerprints.within_radius(printed, printed).collect()}
     of = {r["doc_id"]: r["fingerprint"] for r in printed.collect()}
     assert sum((of[i], of[i + 1]) in found for i in range(0, 80, 2)) >= 39
+
+
+def test_repeated_passages_do_not_part_similar_texts():
+    random.seed(7)
+    texts = []
+    for _ in range(60):
+        words = [random.choice(WORDS) for _ in range(400)]
+        texts += [" ".join(words), " ".join(words[:180] * 100 + words[:360] + [random.choice(WORDS) for _ in range(40)])]
+    batch = pa.RecordBatch.from_pydict({"copies": [bytes([i]) for i in range(120)], "text": texts})
+    bands = {}
+    for row in pa.Table.from_batches(neardup._banded([batch])).to_pylist():
+        bands.setdefault(row["copies"][0], set()).add(row["band"])
+    assert all(bands[i] & bands[i + 1] for i in range(0, 120, 2))
+
+
+def test_texts_at_the_exact_bound_count_as_nearly_similar():
+    assert 3 / 5 >= neardup.NEARLY_SIMILAR
