@@ -62,19 +62,20 @@ def evaluate_holdout(aligned: DataFrame, models=MODEL_ORDER) -> DataFrame:
     return metrics.select("model", model_name(F.col("model")).alias("name"), "mae", "mse", "rmse", "r2").orderBy(order)
 
 
-def counted_sales(conveyances: DataFrame, split: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
+def counted_sales(conveyances: DataFrame, split: DataFrame, rules: ListingRules = DEFAULT_RULES, extra: tuple[str, ...] = ()) -> DataFrame:
     """Each plausible sale with the parcel's latest clean capture not after it; other sales are left out.
 
     A sale counts if its listing and date are known and its price lies in the
-    range of total prices that cleaning accepts.
+    range of total prices that cleaning accepts. ``extra`` names further columns of
+    the capture to return.
     """
     sales = conveyances.where(
         F.col("listing_id").isNotNull() & F.col("sold_at").isNotNull() & F.col("sold_price_million_vnd").between(*rules.price_million_vnd)
     ).select("sale_id", "listing_id", "sold_at", F.col("sold_price_million_vnd").alias("actual"))
-    capture = F.struct("split", *FEATURES, F.col(LABEL).alias("asking_unit"))
+    capture = F.struct("split", *FEATURES, *extra, F.col(LABEL).alias("asking_unit"))
     matched = sales.join(split, "listing_id").where("scraped_at <= sold_at")
-    latest = matched.groupBy("sale_id", "actual").agg(F.max_by(capture, F.struct("scraped_at", "split_rank")).alias("capture"))
-    return latest.select("sale_id", "actual", "capture.*")
+    latest = matched.groupBy("sale_id", "sold_at", "actual").agg(F.max_by(capture, F.struct("scraped_at", "split_rank")).alias("capture"))
+    return latest.select("sale_id", "sold_at", "actual", "capture.*")
 
 
 def sale_price_evaluation(priced: DataFrame) -> DataFrame:

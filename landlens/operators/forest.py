@@ -4,12 +4,18 @@ Trees see the unscaled features. Every feature is considered at every split
 (the bagged-trees default of the original model), rows are bootstrapped per
 tree, and the training input is hash-partitioned and sorted by its rank so
 that a fixed seed gives the same forest on every run.
+
+While it trains, MLlib keeps a count per row and tree: how often the tree drew
+the row. The trees are therefore fitted in groups, which bounds what a row
+takes in memory whatever the size of the forest.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -22,6 +28,7 @@ from landlens.operators.cleaning import FEATURES, LABEL
 @dataclass(frozen=True)
 class ForestParams:
     num_trees: int = 400
+    trees_per_group: int = 100
     max_depth: int = 6
     min_leaf_rows: int = 10
     seed: int = 42
@@ -33,49 +40,72 @@ class ForestParams:
 DEFAULT_FOREST = ForestParams()
 
 
+@dataclass(frozen=True)
+class Forest:
+    """Trees fitted in groups; every tree counts alike."""
+
+    groups: tuple[RandomForestRegressionModel, ...]
+
+    @property
+    def trees(self) -> list:
+        return [tree for group in self.groups for tree in group.trees]
+
+    def importances(self) -> list[float]:
+        """Each feature's mean share in what the splits of a tree gain, over the trees that have a split."""
+        split = [sum(tree.numNodes > 1 for tree in group.trees) for group in self.groups]
+        shares = [group.featureImportances.toArray() for group in self.groups]
+        return (sum(n * share for n, share in zip(split, shares)) / max(1, sum(split))).tolist()
+
+
 def assemble(df: DataFrame, columns=FEATURES, output: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol=output, handleInvalid="keep").transform(df)
 
 
-def fit_forest(split: DataFrame, params: ForestParams = DEFAULT_FOREST) -> RandomForestRegressionModel:
+def fit_forest(split: DataFrame, params: ForestParams = DEFAULT_FOREST) -> Forest:
     """Fit on the 'train' rows of a split table."""
     train = split.where(F.col("split") == "train").select("split_rank", *FEATURES, F.col(LABEL).alias("label"))
     n = train.count()
     parts = max(params.min_partitions, math.ceil(n / params.rows_per_partition))
     train = assemble(train.repartition(parts, "split_rank").sortWithinPartitions("split_rank"))
-    rf = RandomForestRegressor(
+    forest = RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
-        numTrees=params.num_trees,
         maxDepth=params.max_depth,
         minInstancesPerNode=params.min_leaf_rows,
         featureSubsetStrategy="all",
         subsamplingRate=1.0,
         bootstrap=True,
         maxBins=params.max_bins,
-        seed=params.seed,
         maxMemoryInMB=1024,
         cacheNodeIds=False,  # trees of this depth are cheap to ship; ids would add an integer per tree and row
     )
-    return rf.fit(train)
+    groups = []
+    for first in range(0, params.num_trees, params.trees_per_group):
+        trees = min(params.trees_per_group, params.num_trees - first)
+        groups.append(forest.copy().setNumTrees(trees).setSeed(params.seed + first).fit(train))
+    return Forest(tuple(groups))
 
 
-def forest_unit_price(df: DataFrame, model: RandomForestRegressionModel, output: str = "pred_unit",
-                      columns=FEATURES) -> DataFrame:
+def forest_unit_price(df: DataFrame, model: Forest, output: str = "pred_unit", columns=FEATURES) -> DataFrame:
     """Append the forest's unit price (mean of the trees) to every row."""
-    assembled = assemble(df, columns, "_features")
-    scored = model.copy().setFeaturesCol("_features").setPredictionCol(output).transform(assembled)
-    return scored.drop("_features")
+    scored, parts = assemble(df, columns, "_features"), []
+    for number, group in enumerate(model.groups):
+        scored = group.copy().setFeaturesCol("_features").setPredictionCol(f"_group{number}").transform(scored)
+        parts.append(F.col(f"_group{number}") * group.getNumTrees)
+    price = reduce(add, parts) / sum(group.getNumTrees for group in model.groups)
+    return scored.withColumn(output, price).drop("_features", *[f"_group{number}" for number in range(len(parts))])
 
 
-def forest_score(split: DataFrame, model: RandomForestRegressionModel) -> DataFrame:
+def forest_score(split: DataFrame, model: Forest) -> DataFrame:
     test = split.where(F.col("split") == "test").select("split_rank", *FEATURES)
     return forest_unit_price(test, model).select("split_rank", "pred_unit")
 
 
-def save_forest(model: RandomForestRegressionModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_forest(model: Forest, path: str) -> None:
+    for number, group in enumerate(model.groups):
+        group.write().overwrite().save(f"{path}/group={number}")
 
 
-def load_forest(path: str) -> RandomForestRegressionModel:
-    return RandomForestRegressionModel.load(path)
+def load_forest(path: str, params: ForestParams = DEFAULT_FOREST) -> Forest:
+    groups = math.ceil(params.num_trees / params.trees_per_group)
+    return Forest(tuple(RandomForestRegressionModel.load(f"{path}/group={number}") for number in range(groups)))

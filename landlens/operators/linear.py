@@ -67,21 +67,20 @@ class LinearModel:
         return self.response(features) * F.lit(self.label_std) + F.lit(self.label_mean)
 
 
-def split_moments(split: DataFrame) -> dict[str, dict]:
-    """Per-split count, means, population std and covariances, in one aggregate."""
+def split_moments(rows: DataFrame, by: str = "split") -> dict:
+    """Count, means, population std and covariances per value of ``by`` (few), in one aggregate."""
     idx = range(len(COLUMNS))
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(COLUMNS)]
     aggs += [F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(COLUMNS)]
     aggs += [F.covar_pop(COLUMNS[i], COLUMNS[j]).alias(f"c{i}_{j}") for i, j in combinations_with_replacement(idx, 2)]
-    rows = split.groupBy("split").agg(*aggs).collect()
     out = {}
-    for r in rows:
+    for r in rows.groupBy(by).agg(*aggs).collect():
         k = len(COLUMNS)
         cov = np.zeros((k, k))
         for i, j in combinations_with_replacement(idx, 2):
             cov[i, j] = cov[j, i] = r[f"c{i}_{j}"]
-        out[r["split"]] = {
+        out[r[by]] = {
             "n": int(r["n"]),
             "mean": np.array([r[f"m{i}"] for i in idx], dtype=float),
             "std": np.array([r[f"s{i}"] for i in idx], dtype=float),
@@ -90,6 +89,13 @@ def split_moments(split: DataFrame) -> dict[str, dict]:
     return out
 
 
+def joined_moments(a: dict, b: dict) -> dict:
+    """The moments of two sets of rows together."""
+    n, apart = a["n"] + b["n"], b["mean"] - a["mean"]
+    cov = (a["n"] * a["cov"] + b["n"] * b["cov"]) / n + np.outer(apart, apart) * (a["n"] / n) * (b["n"] / n)
+    return {"n": n, "mean": a["mean"] + apart * (b["n"] / n), "std": np.sqrt(np.diag(cov)), "cov": cov}
+
+
 def _standardised_moments(m: dict, mu: np.ndarray, sigma: np.ndarray):
     """G, b, c of one split in the train scaling."""
     shift = (m["mean"] - mu) / sigma
@@ -129,11 +135,14 @@ def fit_linear(split: DataFrame, epochs: int = EPOCHS, rate: float = LEARNING_RA
     moments = split_moments(split)
     if "train" not in moments:
         raise ValueError("no train rows to fit the linear model")
-    tr = moments["train"]
+    return fit_moments(moments["train"], moments.get("test"), epochs, rate)
+
+
+def fit_moments(tr: dict, te: dict | None, epochs: int = EPOCHS, rate: float = LEARNING_RATE) -> LinearModel:
+    """Fit on the moments of the train rows; test losses only if test moments are given."""
     mu = tr["mean"]
     sigma = np.where(tr["std"] == 0, 1.0, tr["std"])
     G_tr, b_tr, c_tr = _standardised_moments(tr, mu, sigma)
-    te = moments.get("test")
     G_te = b_te = c_te = None
     if te is not None and te["n"] > 0:
         G_te, b_te, c_te = _standardised_moments(te, mu, sigma)

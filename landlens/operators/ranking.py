@@ -1,43 +1,24 @@
 """Repeatable exact ranks without a single-partition sort.
 
 The holdout split and the chart sample order rows by the MD5 of a seeded key.
-A global ``row_number`` would pull every row into one task, so ranks are built
-from buckets instead:
-
-1. Fully identical rows are collapsed to one row and a copy count (combined
-   map-side, so a file loaded many times costs nothing extra downstream).
-2. Each row gets a bucket that is monotone in the sort order: the leading hex
-   digits of the hash, with more digits for larger tables. A bucket that
-   still holds too many rows (one listing captured very often) is split again
-   by approximate quantiles of its capture time.
-3. Bucket sizes are summed into offsets over the small bucket table (in
-   parallel per leading hex digit), and a running sum of copies inside each
-   bucket gives every row its first rank.
-4. Copies are expanded back to one row per rank; a very large group of
-   copies is expanded in parallel chunks.
+A global ``row_number`` would pull every row into one task. Instead the rows are
+sorted once across all partitions and written with their partition and their
+place in it. What lies before each partition is a short table, so every reader
+works out the ranks row by row.
 
 The ranks equal those of one global sort, whatever the partitioning.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landlens.functions.columns import seeded_md5
+from landlens.sources import storage
 
-BUCKET_TARGET_ROWS = 1_000_000
-COPY_CHUNK = 100_000
-BROADCAST_BUCKETS = 200_000
-
-
-def _bucket_digits(n: int) -> int:
-    """Hex digits of the hash that give buckets of about BUCKET_TARGET_ROWS rows."""
-    if n <= BUCKET_TARGET_ROWS:
-        return 1
-    return min(8, max(1, math.ceil(math.log(n / BUCKET_TARGET_ROWS, 16))))
+#: ``monotonically_increasing_id`` counts a partition's rows in so many low bits.
+ROW_BITS = 33
 
 
 def sort_key_columns(df: DataFrame, key: str, tiebreak: list[str]) -> list[str]:
@@ -46,130 +27,77 @@ def sort_key_columns(df: DataFrame, key: str, tiebreak: list[str]) -> list[str]:
     return [key, *tiebreak, *rest]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, "inner").drop(*[right[k] for k in keys])
+def in_hash_order(df: DataFrame, seed_text: str, key: str = "listing_id", tiebreak: tuple[str, ...] = ("scraped_at",)) -> DataFrame:
+    """The rows sorted by (md5(seed_text || key), key, tiebreak..., other columns), nulls first.
 
+    Equal rows are interchangeable. Their number in the input comes last in the
+    order, so a file loaded many times is spread over partitions too.
+    """
+    order = sort_key_columns(df, key, [c for c in tiebreak if c in df.columns])
+    numbered = df.withColumn("_copy", F.monotonically_increasing_id())
+    return numbered.orderBy(F.coalesce(seeded_md5(seed_text, key), F.lit("")), *[F.col(c).asc_nulls_first() for c in order], "_copy").drop("_copy")
 
-def exact_rank(
-    df: DataFrame,
-    seed_text: str,
-    key: str = "listing_id",
-    tiebreak: tuple[str, ...] = ("scraped_at",),
-    time_col: str | None = "scraped_at",
-    rank_col: str = "rank",
-) -> tuple[DataFrame, int]:
-    """Rank every row by (md5(seed_text || key), key, tiebreak..., other columns).
 
-    Returns the rows with a 1-based long ``rank_col`` and the row count. Ties
-    that remain are between identical rows, which are interchangeable.
-    """
-    from landlens.sources.storage import small_table, write_table
-
-    cols = df.columns
-    tiebreak = tuple(c for c in tiebreak if c in cols)
-    if time_col not in cols:
-        time_col = None
-    order_cols = sort_key_columns(df, key, list(tiebreak))
-
-    # 1. Collapse copies; partial aggregation combines them before the shuffle.
-    #    The collapsed table is written once: the passes below all read it,
-    #    most of them only its hash and copy-count columns.
-    keyed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = keyed.withColumn("_h", F.coalesce(seeded_md5(seed_text, key), F.lit("")))
-    keyed = write_table(keyed, "ranked-rows")
-    totals = keyed.agg(F.sum("_copies").alias("n"), F.max("_copies").alias("most")).first()
-    n, most = totals["n"] or 0, totals["most"] or 0
-
-    # 2. Monotone buckets: hash prefix, split further where one prefix is hot.
-    digits = _bucket_digits(n)
-    keyed = keyed.withColumn("_b", F.coalesce(F.conv(F.substring("_h", 1, digits), 16, 10).cast("long"), F.lit(-1)))
-    hot_limit = BUCKET_TARGET_ROWS * 4
-    hot = keyed.groupBy("_b").agg(F.sum("_copies").alias("_size")).where(F.col("_size") > hot_limit)
-    if time_col is not None and hot.limit(1).count() > 0:
-        # Cut points of the capture time inside each hot bucket, so a listing
-        # captured very often is spread over several sub-buckets. The bucket
-        # (hash, key, time interval) is still monotone in the sort order.
-        micros = F.unix_micros(F.col(time_col).cast("timestamp"))
-        # At most n / hot_limit buckets are hot; both lookups are broadcast
-        # only after a bounded count says they are small.
-        hot_ids = small_table(hot.select("_b"), BROADCAST_BUCKETS)
-        cuts = (
-            keyed.join(hot_ids, "_b")
-            .groupBy("_b")
-            .agg(F.percentile_approx(micros, [i / 256 for i in range(1, 256)], 10000).alias("_cuts"))
-        )
-        keyed = keyed.join(small_table(cuts, BROADCAST_BUCKETS // 10), "_b", "left")
-        is_hot = F.col("_cuts").isNotNull()
-        keyed = keyed.select(
-            "*",
-            F.when(is_hot, F.col("_h")).alias("_sub_h"),
-            F.when(is_hot, F.col(key)).alias("_sub_k"),
-            F.when(is_hot, F.size(F.filter(F.col("_cuts"), lambda c: c <= micros))).alias("_sub_t"),
-        ).drop("_cuts")
-    else:
-        keyed = keyed.select(
-            "*",
-            F.lit(None).cast("string").alias("_sub_h"),
-            F.lit(None).cast(df.schema[key].dataType).alias("_sub_k"),
-            F.lit(None).cast("int").alias("_sub_t"),
-        )
-    bucket = ["_b", "_sub_h", "_sub_k", "_sub_t"]
-
-    # 3. Offsets from running sums over the bucket table (one row per bucket):
-    #    within each leading hex digit in parallel, then over those 17 groups.
-    counts = keyed.groupBy(*bucket).agg(F.sum("_copies").alias("_size"))
-    counts = counts.withColumn("_lead", F.when(F.col("_b") < 0, F.lit(-1)).otherwise(
-        F.shiftright(F.col("_b"), 4 * (digits - 1))))
-    order = [F.col(c).asc_nulls_first() for c in bucket]
-    w_lead = Window.partitionBy("_lead").orderBy(*order)
-    local = counts.select(*bucket, "_lead", (F.sum("_size").over(w_lead) - F.col("_size")).alias("_local"))
-    leads = counts.groupBy("_lead").agg(F.sum("_size").alias("_lead_size"))
-    leads = leads.select("_lead", (F.sum("_lead_size").over(Window.orderBy("_lead")) - F.col("_lead_size"))
-                         .alias("_lead_offset"))
-    offsets = local.join(F.broadcast(leads), "_lead").select(
-        *bucket, (F.col("_lead_offset") + F.col("_local")).alias("_offset")
-    )
-    if counts.limit(BROADCAST_BUCKETS + 1).count() <= BROADCAST_BUCKETS:
-        offsets = F.broadcast(offsets)
-    ranked = _null_safe_join(keyed, offsets, bucket)
-    w_in = Window.partitionBy(*bucket).orderBy(
-        F.col("_h").asc(), *[F.col(c).asc_nulls_first() for c in order_cols]
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranked.withColumn("_first", F.col("_offset") + F.sum("_copies").over(w_in) - F.col("_copies") + 1)
-
-    # 4. Expand copies back to one row per rank. A huge group of copies is
-    #    first cut into chunks, which are spread over tasks before expanding.
-    small = ranked.where(F.col("_copies") <= COPY_CHUNK)
-    small = small.withColumn(rank_col, F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)))
-    if most <= COPY_CHUNK:
-        return small.select(*cols, rank_col), int(n)
-    big = ranked.where(F.col("_copies") > COPY_CHUNK)
-    big = big.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("long")))
-    ).repartition("_first", "_chunk")
-    start = F.col("_first") + F.col("_chunk") * COPY_CHUNK
-    stop = F.least(F.col("_first") + F.col("_copies") - 1, start + COPY_CHUNK - 1)
-    big = big.withColumn(rank_col, F.explode(F.sequence(start, stop)))
-    out = small.select(*cols, rank_col).unionByName(big.select(*cols, rank_col))
-    return out, int(n)
+def write_ranked(df: DataFrame, path: str, seed_text: str, key: str = "listing_id", tiebreak: tuple[str, ...] = ("scraped_at",)) -> None:
+    """Write the rows in hash order below ``path``, for ``read_ranked``; they are shuffled once."""
+    in_hash_order(df, seed_text, key, tiebreak).withColumn("_at", F.monotonically_increasing_id()).write.mode("overwrite").parquet(f"{path}/rows")
+    parts = df.sparkSession.read.parquet(f"{path}/rows").groupBy(F.shiftright("_at", ROW_BITS).alias("_part")).agg(F.count(F.lit(1)).alias("held"))
+    before = F.sum("held").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = parts.select("_part", F.coalesce(before, F.lit(0)).alias("_before"), F.sum("held").over(Window.partitionBy()).alias("_n"))
+    starts.coalesce(1).write.mode("overwrite").parquet(f"{path}/starts")
 
 
-def train_test_split(clean: DataFrame, test_ratio: float = 0.2, seed_text: str = "42:") -> DataFrame:
-    """Exact, repeatable holdout: the first floor(ratio * n) ranks are 'test'.
+def read_ranked(spark: SparkSession, path: str, rank_col: str = "rank", first: int | None = None) -> DataFrame:
+    """The rows with their 1-based rank and the row count ``_n``; with ``first``, only so many.
 
-    Returns every clean row with ``split_rank`` (1-based) and ``split``.
+    The starts have one row per partition of the sort, so they are always small
+    enough to broadcast. For the first rows, only the files that hold them are read.
     """
+    rows, starts = spark.read.parquet(f"{path}/rows"), spark.read.parquet(f"{path}/starts")
+    if first is not None:
+        last = starts.where(F.col("_before") < first).agg(F.max("_part")).first()[0] or 0
+        rows = rows.where(F.col("_at") < F.lit((last + 1) << ROW_BITS))
+    rank = F.col("_before") + F.col("_at").bitwiseAND((1 << ROW_BITS) - 1) + 1
+    ranked = rows.join(F.broadcast(starts), F.shiftright("_at", ROW_BITS) == F.col("_part")).withColumn(rank_col, rank).drop("_at", "_part", "_before")
+    return ranked if first is None else ranked.where(F.col(rank_col) <= first)
+
+
+def exact_rank(df: DataFrame, seed_text: str, key: str = "listing_id", tiebreak: tuple[str, ...] = ("scraped_at",), rank_col: str = "rank") -> DataFrame:
+    """Every row with its rank and ``_n``, through a table in the shared folder."""
+    path = storage.scratch_path(df.sparkSession, "ranked-rows")
+    write_ranked(df, path, seed_text, key, tiebreak)
+    return read_ranked(df.sparkSession, path, rank_col)
+
+
+def with_split(ranked: DataFrame, test_ratio: float) -> DataFrame:
+    """``split`` from ``split_rank``: the first floor(ratio * n) ranks are 'test', all others 'train'."""
     if not 0 <= test_ratio <= 1:
         raise ValueError("test_ratio must lie in [0, 1]")
-    ranked, n = exact_rank(clean, seed_text, rank_col="split_rank")
-    test_size = int(math.floor(test_ratio * n))
-    return ranked.withColumn(
-        "split", F.when(F.col("split_rank") <= F.lit(test_size), F.lit("test")).otherwise(F.lit("train"))
-    )
+    return ranked.withColumn("split", split_of(F.col("split_rank"), F.col("_n"), test_ratio)).drop("_n")
+
+
+def split_of(rank: Column, n: Column, test_ratio: float) -> Column:
+    return F.when(rank <= F.floor(F.lit(float(test_ratio)) * n), F.lit("test")).otherwise(F.lit("train"))
+
+
+def train_test_split(clean: DataFrame, test_ratio: float = 0.2, seed_text: str = "42:") -> DataFrame:
+    """Exact, repeatable holdout: every clean row with ``split_rank`` (1-based) and ``split``."""
+    return with_split(exact_rank(clean, seed_text, rank_col="split_rank"), test_ratio)
+
+
+def placed_in_groups(df: DataFrame, groups: list[str], order: str) -> DataFrame:
+    """Every row's 1-based ``_place`` in its group by ``order``, and the group's ``_size``.
+
+    One sort over all partitions, so a group that holds most rows is spread as well.
+    """
+    ordered = df.withColumn("_copy", F.monotonically_increasing_id()).orderBy(*groups, order, "_copy").drop("_copy")
+    ordered = storage.write_table(ordered.withColumn("_at", F.monotonically_increasing_id()), "placed-rows").withColumn("_part", F.shiftright("_at", ROW_BITS))
+    held = ordered.groupBy(*groups, "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_held"))
+    group = Window.partitionBy(*groups)
+    before = F.coalesce(F.sum("_held").over(group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = held.select(*groups, "_part", (F.col("_first") - before).alias("_start"), F.sum("_held").over(group).alias("_size"))
+    placed = ordered.join(storage.small_table(starts), [*groups, "_part"])
+    return placed.withColumn("_place", F.col("_at") - F.col("_start") + 1).drop("_at", "_part", "_start")
 
 
 def first_ranked(df: DataFrame, seed_text: str, k: int, key: str = "listing_id",

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landlens.operators import charts, cleaning, evaluation, forest, linear, monitoring, pricing, profiling, ranking
+from landlens.operators import captures, charts, cleaning, evaluation, forest, linear, market, monitoring, pricing, profiling
 from landlens.operators import requests as req
 from landlens.operators.quantiles import approx_quantiles
 from landlens.plans.training import input_fingerprint, model_store, stored_once
@@ -220,6 +220,27 @@ def requests_outside_training(spark: SparkSession, d: str) -> DataFrame:
     return monitoring.requests_outside_training(_valid(spark, d), train)
 
 
+def current_listings(spark: SparkSession, d: str) -> DataFrame:
+    """One row per listing as captured last; only batches that are new since the last call are read."""
+    return captures.load_new_batches(_listings(spark, d), _job_dir(spark, "current-listings", tables.table_path(d, "listings")))
+
+
+def time_to_sale(spark: SparkSession, d: str) -> DataFrame:
+    """Share of parcels still unsold after so many days, per district."""
+    return market.time_to_sale(current_listings(spark, d), tables.read_table(spark, d, "conveyances"), _districts(spark, d))
+
+
+def sale_price_index(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly index of real sale prices for land of constant quality."""
+    sales = evaluation.counted_sales(tables.read_table(spark, d, "conveyances"), model_store(spark, d).split(), extra=("district",))
+    return market.sale_price_index(sales)
+
+
+def request_sessions(spark: SparkSession, d: str) -> DataFrame:
+    """Visits of each session, with their length and how they ended."""
+    return market.request_sessions(validate_requests(spark, d))
+
+
 # -- split and charts ------------------------------------------------------------------
 
 
@@ -231,7 +252,7 @@ def train_test_split(spark: SparkSession, d: str) -> DataFrame:
 
 def train_test_split_ratio(spark: SparkSession, d: str, ratio: float = 0.3) -> DataFrame:
     """The holdout split with the test share as a parameter (0.3 unless given)."""
-    split = ranking.train_test_split(_clean(spark, d), ratio)
+    split = model_store(spark, d).split(test_ratio=ratio)
     return split.select(F.col("split_rank").cast("int").alias("split_rank"), "split", "listing_id", "scraped_at")
 
 
@@ -354,7 +375,8 @@ def model_results_linear(spark: SparkSession, d: str) -> DataFrame:
 
 def actual_vs_predicted_linear(spark: SparkSession, d: str) -> DataFrame:
     """Up to 250 test rows as rounded (actual, linear prediction) points."""
-    return evaluation.actual_vs_predicted(_aligned_linear(spark, d), "linear")
+    first_rows = model_store(spark, d).aligned(with_forest=False, first=evaluation.CHART_POINTS)
+    return evaluation.actual_vs_predicted(first_rows, "linear")
 
 
 def identity_line(spark: SparkSession, d: str) -> DataFrame:
@@ -370,11 +392,9 @@ def residuals_by_district(spark: SparkSession, d: str) -> DataFrame:
 def forest_fit(spark: SparkSession, d: str) -> DataFrame:
     """A summary of the fitted forest: one row per feature with its importance."""
     model = model_store(spark, d).forest()
-    importances = model.featureImportances.toArray().tolist()
-    rows = [
-        (f, float(imp), model.getNumTrees, model.totalNumNodes, model.getMaxDepth())
-        for f, imp in zip(cleaning.FEATURES, importances)
-    ]
+    trees, nodes = len(model.trees), sum(group.totalNumNodes for group in model.groups)
+    depth = max(group.getMaxDepth() for group in model.groups)
+    rows = [(f, importance, trees, nodes, depth) for f, importance in zip(cleaning.FEATURES, model.importances())]
     schema = "feature string, importance double, num_trees int, total_nodes int, max_depth int"
     return spark.createDataFrame(rows, schema)
 
@@ -403,6 +423,11 @@ def sale_price_evaluation(spark: SparkSession, d: str) -> DataFrame:
     return evaluation.sale_price_evaluation(priced)
 
 
+def monthly_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """How the linear model would have priced each month's captures, trained on the months before."""
+    return market.monthly_backtest(_clean(spark, d))
+
+
 def model_results(spark: SparkSession, d: str) -> DataFrame:
     """Both models' result rows with billion-scaled copies."""
     return model_store(spark, d).results()
@@ -491,6 +516,11 @@ def price_parcels(spark: SparkSession, d: str) -> DataFrame:
     return pricing.price_parcels(_valid(spark, d), store.linear(), store.forest())
 
 
+def price_ranges(spark: SparkSession, d: str) -> DataFrame:
+    """Each priced request with the range that nine in ten holdout parcels of its district keep to."""
+    return market.price_ranges(price_parcels(spark, d), model_store(spark, d).margins())
+
+
 def recent_predictions(spark: SparkSession, d: str) -> DataFrame:
     """Each session's newest eight linear predictions, rounded for display."""
     return pricing.recent_predictions(price_parcels_linear(spark, d), _districts(spark, d))

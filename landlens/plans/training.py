@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from landlens.operators import cleaning, evaluation, forest, linear, ranking
+from landlens.operators import cleaning, evaluation, forest, linear, market, ranking
 from landlens.sources import storage, tables
 
 STORE_FOLDER = "landlens-models"
@@ -44,7 +44,7 @@ DEFAULT_PARAMS = TrainingParams()
 
 
 #: Part of the store's name. Raise it when the definition of a stored model or table changes.
-MODEL_VERSION = "v2"
+MODEL_VERSION = "v3"
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -105,17 +105,18 @@ class ModelStore:
         self.refitted: list[str] = []
 
     # -- clean rows with their split ------------------------------------------
-    def split(self) -> DataFrame:
-        """Clean listings with split_rank and split, as stored."""
+    def split(self, test_ratio: float | None = None, first: int | None = None) -> DataFrame:
+        """Clean listings with split_rank and split; with ``first``, only the rows of the first ranks.
+
+        Ranks don't depend on the test ratio, so any other ratio reads the same stored rows.
+        """
         path = self.path + "/clean_split"
         if not _exists(self.spark, path):
-            split = ranking.train_test_split(self.clean(), self.params.test_ratio, self.params.split_seed)
-            # Rows leave the rank step grouped by hash bucket, so each file
-            # already covers a narrow range of ranks; no extra sort is needed.
-            split.write.mode("overwrite").parquet(path + "/data")
+            ranking.write_ranked(self.clean(), path, self.params.split_seed)
             _mark_done(self.spark, path)
             self.refitted.append("clean_split")
-        return self.spark.read.parquet(path + "/data")
+        ranked = ranking.read_ranked(self.spark, path, "split_rank", first)
+        return ranking.with_split(ranked, self.params.test_ratio if test_ratio is None else test_ratio)
 
     def clean(self) -> DataFrame:
         """The clean listings, stored by a single pass over the raw rows; needs no split."""
@@ -162,14 +163,14 @@ class ModelStore:
                 self.refitted.append("forest")
                 self._forest = model  # a reloaded model predicts the same values
             else:
-                self._forest = forest.load_forest(path + "/model")
+                self._forest = forest.load_forest(path + "/model", self.params.forest)
         return self._forest
 
     # -- scores and results --------------------------------------------------------
-    def _test_rows(self) -> DataFrame:
+    def _test_rows(self, first: int | None = None) -> DataFrame:
         """Test rows with their actual and linear unit prices (a map, no join)."""
         lin = self.linear()
-        test = self.split().where(F.col("split") == "test")
+        test = self.split(first=first).where(F.col("split") == "test")
         return test.select(
             "split_rank", "listing_id", "district", "area_m2", *[c for c in cleaning.FEATURES if c != "area_m2"],
             F.col(cleaning.LABEL).alias("actual_unit"), lin.unit_price().alias("linear_unit"),
@@ -193,11 +194,18 @@ class ModelStore:
         """Forest unit price of every test row, as stored with the holdout."""
         return self.holdout().select("split_rank", F.col("random_forest_unit").alias("pred_unit"))
 
-    def aligned(self, with_forest: bool = True) -> DataFrame:
-        """Test rows with actual and predicted unit prices (linear, and the forest if asked)."""
+    def aligned(self, with_forest: bool = True, first: int | None = None) -> DataFrame:
+        """Test rows with actual and predicted unit prices (linear, and the forest if asked).
+
+        ``first`` leaves out linear rows beyond so many ranks before they are read.
+        """
         if with_forest:
             return self.holdout()
-        return self._test_rows().drop(*[c for c in cleaning.FEATURES if c != "area_m2"])
+        return self._test_rows(first).drop(*[c for c in cleaning.FEATURES if c != "area_m2"])
+
+    def margins(self) -> DataFrame:
+        """Both models' price margins per district, stored once."""
+        return stored_once(self.spark, self.path + "/margins", lambda: market.price_margins(self.holdout()))
 
     def results(self) -> DataFrame:
         """Both models' result rows, stored with the best-model choice."""

@@ -11,7 +11,7 @@ import pandas as pd
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in ("listings", "requests", "districts"):
+    for t in ("listings", "requests", "districts", "conveyances"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     return con
 

@@ -140,39 +140,45 @@ def test_split_is_exact_disjoint_and_independent_of_partitioning(spark):
     assert sum(r.split == "test" for r in ra) == 80
 
 
-def test_split_handles_a_hot_listing(spark, monkeypatch):
+def test_split_handles_a_hot_listing(spark):
     # One listing captured many times holds a third of the rows.
-    monkeypatch.setattr(ranking, "BUCKET_TARGET_ROWS", 10)
     base = spark.range(300).select(
         F.when(F.col("id") < 100, F.lit(5)).otherwise(F.col("id")).alias("listing_id"),
         F.timestamp_seconds(F.col("id") * 3600).cast("timestamp_ntz").alias("scraped_at"),
         (F.col("id") % 9).cast("double").alias("v"),
     )
-    ranked, n = ranking.exact_rank(base, "42:", rank_col="r")
-    got = ranked.orderBy("r").collect()
+    got = ranking.exact_rank(base, "42:", rank_col="r").orderBy("r").collect()
     expected = sorted(base.collect(), key=lambda row: (
         hashlib.md5(f"42:{row.listing_id}".encode()).hexdigest(), row.listing_id, row.scraped_at, row.v))
-    assert n == 300
+    assert [r.r for r in got] == list(range(1, 301)) and got[0]._n == 300
     assert [(r.listing_id, r.scraped_at) for r in got] == [(e.listing_id, e.scraped_at) for e in expected]
 
 
-def test_split_expands_large_groups_of_copies(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "COPY_CHUNK", 7)
-    base = spark.range(100).select(F.lit(1).cast("long").alias("listing_id"), F.lit(2.0).alias("v"))
+def test_split_spreads_large_groups_of_copies(spark, tmp_path):
+    base = spark.range(6000).select(F.lit(1).cast("long").alias("listing_id"), F.lit(2.0).alias("v"))
     base = base.unionByName(spark.range(5).select((F.col("id") + 10).alias("listing_id"), F.lit(1.0).alias("v")))
-    ranked, n = ranking.exact_rank(base, "42:", time_col=None, tiebreak=(), rank_col="r")
-    assert n == 105
-    assert sorted(r.r for r in ranked.collect()) == list(range(1, 106))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small partitions stay apart, as large ones would
+    try:
+        ranking.write_ranked(base, str(tmp_path), "42:")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ranked = ranking.read_ranked(spark, str(tmp_path), "r")
+    assert sorted(r.r for r in ranked.collect()) == list(range(1, 6006))
+    before = sorted(r["_before"] for r in spark.read.parquet(f"{tmp_path}/starts").collect())
+    assert len(before) > 4 and max(b - a for a, b in zip(before, [*before[1:], 6005])) < 2000
+    for first in (0, 1, 7, 4000, 9999):
+        assert ranking.read_ranked(spark, str(tmp_path), "r", first).count() == min(first, 6005)
 
 
-def test_split_ranks_rows_in_bucket_partitions_not_one_task(spark):
+def test_split_of_no_rows_is_empty(spark):
+    assert ranking.train_test_split(spark.range(0).withColumnRenamed("id", "listing_id")).count() == 0
+
+
+def test_split_shuffles_full_rows_once(spark):
     from tests.frames import plan_text
 
     rows = [_listing(i, 10 + (i * 7) % 80) for i in range(200)]
     clean = cleaning.ranged_listings(_frame(spark, rows))
-    ranked, _ = ranking.exact_rank(clean, "42:", rank_col="r")
-    plan = plan_text(ranked)
-    # Rows are shuffled by hash bucket; only the small bucket table is ordered in one partition.
-    assert "hashpartitioning(_b" in plan
-    single = plan.count("SinglePartition")
-    assert single <= 1
+    plan = plan_text(ranking.in_hash_order(clean, "42:"))
+    tree = plan.split("\n\n\n")[0]
+    assert tree.count("Exchange") == 1 and "rangepartitioning" in plan and "SinglePartition" not in plan

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from landlens.operators import evaluation, forest, linear
@@ -108,6 +109,42 @@ def test_best_model_ties_go_to_linear_and_verdicts(spark):
     assert v == {"linear": "primary", "random_forest": "benchmark"}
 
 
+def _priced_test_rows(spark):
+    """Four made-up test rows: actual, linear and forest unit prices, and areas."""
+    rows = [(1, 50.125, 49.996, 50.375, 100.0), (2, 20.0, 25.0, 21.0, 200.0), (60, 30.005, 30.0, 0.0, 50.0), (61, 10.0, 10.0, 10.0, 10.0), (251, 1.0, 1.0, 1.0, 1.0)]
+    return spark.createDataFrame(rows, "split_rank long, actual_unit double, linear_unit double, random_forest_unit double, area_m2 double")
+
+
+def test_prediction_comparison_shows_the_first_sixty_rows(spark):
+    got = [tuple(r) for r in evaluation.prediction_comparison(_priced_test_rows(spark)).collect()]
+    assert got == [(1, "1", 50.12, 50.0, 50.38), (2, "2", 20.0, 25.0, 21.0), (60, "60", 30.0, 30.0, 0.0)]
+
+
+def test_residuals_are_grouped_by_exact_district(spark):
+    rows = [("Cam Le", 10.0, 12.0, 100.0), ("Cam Le", 10.0, 6.0, 100.0), ("Cam Le ", 5.0, 5.0, 40.0)]
+    aligned = spark.createDataFrame(rows, "district string, actual_unit double, linear_unit double, area_m2 double")
+    got = {r.district: r for r in evaluation.residuals_by_district(aligned).collect()}
+    # Total prices are 200 too high and 400 too low.
+    assert (got["Cam Le"].n, got["Cam Le"].mae, got["Cam Le"].bias) == (2, 300.0, -100.0)
+    assert got["Cam Le"].rmse == pytest.approx(316.227766)
+    assert (got["Cam Le "].n, got["Cam Le "].rmse) == (1, 0.0)
+
+
+def test_forest_points_are_rounded_and_limited(spark):
+    got = sorted(tuple(r) for r in evaluation.actual_vs_predicted(_priced_test_rows(spark), "random_forest").collect())
+    # 50.125 and 50.375 lie halfway and go to the even neighbour; rank 251 is beyond the chart.
+    assert got == [(1, 50.12, 50.38), (2, 20.0, 21.0), (60, 30.0, 0.0), (61, 10.0, 10.0)]
+
+
+def test_metric_comparison_shows_billions(spark):
+    rows = [("random_forest", "Random Forest", 0.0, 0.0, 0.0, 0.8125, 1.125, 9.0, 2.0),
+            ("linear", "Linear Regression", 0.0, 0.0, 0.0, 0.73449, 1.375, 9.0, 2.346)]
+    results = spark.createDataFrame(rows, "model string, name string, mae double, mse double, rmse double, r2 double, mae_billion double, mse_billion2 double, rmse_billion double")
+    # 1.375 and 1.125 go to the even hundredth, 0.8125 to the even thousandth.
+    assert [tuple(r) for r in evaluation.metric_comparison(results).collect()] == [
+        ("linear", "Linear Regression", 1.38, 2.35, 0.734), ("random_forest", "Random Forest", 1.12, 2.0, 0.812)]
+
+
 def test_loss_curve_thinning(spark):
     hist = spark.createDataFrame([(e, 1.0 / (e + 1), 2.0) for e in range(3000)], "epoch int, train_loss double, test_loss double")
     epochs = [r.epoch for r in evaluation.loss_curve(hist).orderBy("epoch").collect()]
@@ -124,7 +161,7 @@ def fitted_forest(spark):
     X = np.column_stack([rng.uniform(20, 500, n), rng.uniform(2, 20, n), rng.uniform(3, 30, n), rng.integers(1, 8, n)])
     y = 30 + 10 * (X[:, 3] < 4) + 0.5 * X[:, 2] + rng.normal(0, 1, n)
     split = _split_frame(spark, X, y)
-    params = forest.ForestParams(num_trees=20, min_partitions=2)
+    params = forest.ForestParams(num_trees=20, trees_per_group=8, min_partitions=2)
     return split, forest.fit_forest(split, params), y
 
 
@@ -133,8 +170,14 @@ def test_forest_predictions_stay_in_the_label_range(fitted_forest):
     scored = forest.forest_score(split, model).collect()
     train_labels = [r[LABEL] for r in split.where("split = 'train'").collect()]
     assert all(min(train_labels) <= r.pred_unit <= max(train_labels) for r in scored)
-    assert model.getNumTrees == 20
+    assert [g.getNumTrees for g in model.groups] == [8, 8, 4] and len(model.trees) == 20
     assert all(t.depth <= 6 for t in model.trees)
+    # The price is the mean of all trees, and importance the mean of their shares.
+    one = scored[0]
+    features = split.where(F.col("split_rank") == one.split_rank).first()
+    vector = Vectors.dense([features[c] for c in FEATURES])
+    assert one.pred_unit == pytest.approx(np.mean([t.predict(vector) for t in model.trees]))
+    assert model.importances() == pytest.approx(np.mean([t.featureImportances.toArray() for t in model.trees], axis=0))
 
 
 def test_forest_equal_features_equal_predictions_and_reload(spark, fitted_forest, tmp_path):
@@ -143,7 +186,8 @@ def test_forest_equal_features_equal_predictions_and_reload(spark, fitted_forest
     preds = [r.pred_unit for r in forest.forest_unit_price(rows, model).collect()]
     assert preds[0] == preds[1]
     forest.save_forest(model, str(tmp_path / "m"))
-    again = forest.forest_unit_price(rows, forest.load_forest(str(tmp_path / "m"))).collect()
+    loaded = forest.load_forest(str(tmp_path / "m"), forest.ForestParams(num_trees=20, trees_per_group=8))
+    again = forest.forest_unit_price(rows, loaded).collect()
     assert [r.pred_unit for r in again] == preds
 
 

@@ -7,7 +7,7 @@ for row (floats to nine significant digits).
 import pytest
 from pyspark.sql import functions as F
 
-from landlens.operators import charts, cleaning, evaluation, linear, monitoring, pricing, profiling, ranking, requests
+from landlens.operators import captures, charts, cleaning, evaluation, linear, market, monitoring, pricing, profiling, ranking, requests
 from landlens.plans import catalog
 from tests.frames import assert_same, duck
 
@@ -75,6 +75,9 @@ CASES = {
     "stream_recent_predictions": pricing.RECENT_PREDICTIONS_SQL,
     "stream_last_prediction": pricing.LAST_PREDICTION_LINEAR_SQL,
     "stream_listing_counts": cleaning.STREAM_LISTING_COUNTS_SQL,
+    "current_listings": captures.CURRENT_LISTINGS_SQL,
+    "time_to_sale": market.TIME_TO_SALE_SQL,
+    "request_sessions": market.REQUEST_SESSIONS_SQL,
 }
 
 # Values that are a gradient-descent iterate or an average of one carry
@@ -115,7 +118,8 @@ def test_matches_sql(spark, sf01, con_sf01, name):
 @pytest.mark.parametrize("name", ["clean_listings", "listing_rejects", "cleaning_funnel", "train_test_split",
                                   "exact_quantiles", "sample_fixed", "trend_line", "request_rejects",
                                   "validate_requests", "request_error_counts", "district_report",
-                                  "correlation_matrix", "linear_fit", "price_parcels_linear", "recent_predictions"])
+                                  "correlation_matrix", "linear_fit", "price_parcels_linear", "recent_predictions",
+                                  "current_listings", "time_to_sale", "request_sessions"])
 def test_matches_sql_on_odd_rows(spark, con_odd, name):
     from tests.conftest import scale_dir
 
