@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landlens.llm.hashing import BLOCK, batches_of_texts, byte_table, mix, range_hashes, utf8
+from landlens.llm.screens import bit_table, bound_batches, has_bit
 from landlens.sources import storage, tables
 
 LONGEST = 5
@@ -30,14 +31,12 @@ REPORTED = 2000
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 LOWERED = byte_table(lambda b: b not in b" \t" + PIECE_ENDS)
 PIECES = bytes(10 if b in PIECE_ENDS else LOWERED[b] for b in range(256))
-#: Size of the bit table that screens out phrases with rare parts. A full table costs time, never results.
-SCREEN_BITS = 1 << 26
 #: Each quotient range is merged in one group, which holds about so many phrases at most.
 RANGE_PHRASES = 1 << 21
 LEAST_RANGES = 64
 RUNS = 256
 #: Counters that a task holds before it hands its filters on.
-HELD = 1 << 20
+HELD = 1 << 19
 
 
 def coded_words(texts: list[str | None], seeds: np.ndarray, salt: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
@@ -174,24 +173,9 @@ def count_words(texts: DataFrame, min_count: int) -> tuple[DataFrame, int]:
         salt += 1
 
 
-def _screen(numbers: DataFrame):
-    """A broadcast bit table of fixed size in which every ``number`` has its bit set."""
-    place = F.col("number").bitwiseAND(SCREEN_BITS - 1) + 1
-    parts = numbers.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    bits = np.zeros(SCREEN_BITS // 8, np.uint8)
-    for part, held in parts:
-        bits[(part - 1) * len(held):part * len(held)] = np.frombuffer(held, np.uint8)
-    return numbers.sparkSession.sparkContext.broadcast(bits)
-
-
-def _passes(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    place = (numbers & np.uint64(SCREEN_BITS - 1)).astype(np.int64)
-    return (bits[place >> 3] >> (place & 7)) & 1 == 1
-
-
 def _pairs(codes: np.ndarray, piece: np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
     """Neighbours in one piece that are both frequent words."""
-    frequent = _passes(bits, codes)
+    frequent = has_bit(bits, codes)
     at = np.flatnonzero(frequent[:-1] & frequent[1:] & (piece[:-1] == piece[1:]))
     yield np.stack([codes[at], codes[at + 1]], axis=1)
 
@@ -200,7 +184,7 @@ def _longer(codes: np.ndarray, piece: np.ndarray, bits: np.ndarray) -> Iterator[
     """Phrases of three words and more, all of whose pairs are frequent."""
     at = np.flatnonzero(piece[:-1] == piece[1:])
     good = np.zeros(len(codes), bool)
-    good[at] = _passes(bits, permute(np.stack([codes[at], codes[at + 1]], axis=1))[:, 0])
+    good[at] = has_bit(bits, permute(np.stack([codes[at], codes[at + 1]], axis=1))[:, 0])
     run = good.copy()
     for words in range(3, LONGEST + 1):
         run = run[:-1] & good[words - 2:][: len(run) - 1]
@@ -253,15 +237,16 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     ``words`` lists codes; single words are included. Counts are exact. A null
     text is empty, and a null language is ``und``.
     """
+    bound_batches(docs.sparkSession)
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("seed"))
     counted, salt = count_words(texts, min_count)
     frequent = counted.where(F.col("n") >= min_count)
     total = counted.agg(F.sum("n")).first()[0] or 0
     range_bits = (max(LEAST_RANGES, total // RANGE_PHRASES) - 1).bit_length()
-    common = _screen(frequent.select(F.col("code").alias("number")))
+    common = bit_table(frequent.select(F.col("code").alias("number")))
     pairs = storage.write_table(_count_phrases(texts, salt, _pairs, common, 2, range_bits, min_count), "collocation-pairs")
-    common_pairs = _screen(pairs)
+    common_pairs = bit_table(pairs)
     longer = storage.write_table(_count_phrases(texts, salt, _longer, common_pairs, LONGEST, range_bits, min_count), "collocation-phrases")
     single = frequent.select(F.array("code").alias("words"), "n")
     return counted, single.union(pairs.select("words", "n")).union(longer.select("words", "n"))

@@ -83,7 +83,7 @@ class FMIndex:
         live = np.arange(len(phrases))
         for column in reversed(range(phrases.shape[1])):
             symbol = phrases[live, column]
-            known = symbol < len(self.smaller) - 1
+            known = symbol < len(self.smaller) - 2
             high[live[~known]] = low[live[~known]]
             live, symbol = live[known], symbol[known]
             low[live] = self.smaller[symbol] + self.ranks.rank(symbol, low[live])

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from landlens.llm import fingerprints, licences, neardup, private, suffixes
+from landlens.llm import decontamination, fingerprints, licences, neardup, private, suffixes
 
 WORDS = [f"word{i}" for i in range(300)]
 
@@ -97,11 +97,52 @@ def test_repeated_passages_do_not_part_similar_texts():
         words = [random.choice(WORDS) for _ in range(400)]
         texts += [" ".join(words), " ".join(words[:180] * 100 + words[:360] + [random.choice(WORDS) for _ in range(40)])]
     batch = pa.RecordBatch.from_pydict({"copies": [bytes([i]) for i in range(120)], "text": texts})
-    bands = {}
-    for row in pa.Table.from_batches(neardup._banded([batch])).to_pylist():
-        bands.setdefault(row["copies"][0], set()).add(row["band"])
+    bands = {row["copies"][0]: set(row["bands"]) for row in pa.Table.from_batches(neardup._signed([batch])).to_pylist()}
     assert all(bands[i] & bands[i + 1] for i in range(0, 120, 2))
 
 
-def test_texts_at_the_exact_bound_count_as_nearly_similar():
-    assert 3 / 5 >= neardup.NEARLY_SIMILAR
+def plain_classes(texts):
+    """The smallest index of each text's class, by comparing all texts."""
+    sets = []
+    for text in texts:
+        words = (text or "").split()
+        sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
+    names = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            common = len(one & sets[j])
+            if one and common >= 0.8 * (len(one) + len(sets[j]) - common) and names[i] != names[j]:
+                low, high = sorted((names[i], names[j]))
+                names = [low if n == high else n for n in names]
+    return names
+
+
+def test_classes_equal_a_comparison_of_all_texts(spark):
+    random.seed(8)
+    texts = []
+    for length, copies in ((150, 350), (80, 60), (20, 20), (4, 5)):
+        base = [random.choice(WORDS) for _ in range(length)]
+        for _ in range(copies):
+            edited = list(base)
+            for _ in range(random.choice([0, 1, 1, 2, 3, 5])):
+                edited[random.randrange(length)] = random.choice(WORDS)
+            texts.append(" ".join(edited))
+    texts += [" ".join(random.choice(WORDS) for _ in range(n)) for n in range(60)] + [" ".join(WORDS * 70)]
+    random.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicates(docs.repartition(6)).collect()}
+    plain = plain_classes(texts)
+    assert np.mean([found[i] == name for i, name in enumerate(plain)]) > 0.95
+    for class_id in set(found.values()):  # texts of different classes never meet
+        assert len({plain[i] for i in found if found[i] == class_id}) == 1
+
+
+def test_near_duplicates_of_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert neardup.near_duplicates(docs).count() == 0
+
+
+def test_a_symbol_beyond_the_indexed_ones_is_unknown():
+    text = np.array([3, 15, 4, 0, 15, 2])
+    low, high = decontamination.FMIndex(text).search(np.array([[15, 16], [3, 15], [2, 17]]))
+    assert (high - low).tolist() == [0, 1, 0]
