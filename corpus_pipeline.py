@@ -39,8 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the words of benchmark passages out of the texts that hold them."""
     bound_batches(spark)
-    found = decontamination.find_benchmark_text(docs, tables.read_table(spark, sf_dir, "benchmark"))
-    return _counted_anew(decontamination.remove_benchmark_text(found), docs)
+    return _counted_anew(decontamination.remove_benchmark_text(docs, tables.read_table(spark, sf_dir, "benchmark")), docs)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

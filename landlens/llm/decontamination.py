@@ -9,7 +9,7 @@ wavelet ranks and locates the hits by sampled suffix positions.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -172,14 +172,8 @@ def benchmark_blocks(benchmark: DataFrame, window: int = WINDOW) -> list:
     return [*blocks, sc.broadcast(Phrases(held, window))]
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add to each document what benchmark text it holds.
-
-    New columns: ``n_words``; ``hit_spans``, merged (start, end) word ranges
-    inside any occurrence of a benchmark window; ``hit_items``, the sorted ids of
-    items with such a window. An item with fewer words than the window is one
-    window. Null and empty texts have no words.
-    """
+def _searcher(benchmark: DataFrame, window: int) -> Callable[[list[str | None]], pd.DataFrame]:
+    """A function that finds the benchmark's windows in a batch of texts."""
     blocks = benchmark_blocks(benchmark, window)
 
     def shard(texts: list[str | None]) -> pd.DataFrame:
@@ -208,6 +202,19 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
             "hit_items": [sorted(items.get(doc, ())) for doc in range(len(texts))],
         })
 
+    return shard
+
+
+def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Add to each document what benchmark text it holds.
+
+    New columns: ``n_words``; ``hit_spans``, merged (start, end) word ranges
+    inside any occurrence of a benchmark window; ``hit_items``, the sorted ids of
+    items with such a window. An item with fewer words than the window is one
+    window. Null and empty texts have no words.
+    """
+    shard = _searcher(benchmark, window)
+
     @F.pandas_udf("n_words long, hit_spans array<struct<start:long,end:long>>, hit_items array<string>")
     def search(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
@@ -218,18 +225,17 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     return found.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new], *[F.col("_found")[c].alias(c) for c in new])
 
 
-def remove_benchmark_text(found: DataFrame) -> DataFrame:
-    """The documents of ``find_benchmark_text`` with the words in ``hit_spans`` cut from ``text``.
-
-    Texts without a hit stay as they are; the three added columns are dropped.
-    """
+def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents with the words inside any benchmark window cut from ``text``; other texts stay as they are."""
+    shard = _searcher(benchmark, window)
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([_without(t, [(s["start"], s["end"]) for s in found]) for t, found in zip(texts, spans)], dtype=object)
+    def cut(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            held = batch.tolist()
+            yield pd.Series([_without(t, [(s["start"], s["end"]) for s in spans]) for t, spans in zip(held, shard(held)["hit_spans"])], dtype=object)
 
-    text = F.when(F.size("hit_spans") > 0, cut("text", "hit_spans")).otherwise(F.col("text"))
-    return found.withColumn("text", text).drop("n_words", "hit_spans", "hit_items")
+    return docs.withColumn("text", cut("text"))
 
 
 def _without(text: str | None, spans: list[tuple[int, int]]) -> str | None:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landlens.llm.hashing import NOT_SPACE, batches_of_texts, hashed_words_and_tails, mix
+from landlens.llm.screens import bound_batches
 from landlens.sources import storage, tables
 
 OWN_CLASSES = 40
@@ -28,9 +29,9 @@ PAIRS = 4096
 STEPS = 8
 #: A word is frequent if it has at least this share of all tokens, so there are at most so many.
 FREQUENT_WORDS = 1 << 20
-SLOTS = 1 << 22
 END = 0  # the hash of the token that ends each text
 GRADIENT_TASKS = 16
+SUMMING_TASKS = 8
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,7 +44,7 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass
 class Vocabulary:
-    """Counts of frequent words, found by hash in one step; ``n`` tokens and ``v`` distinct words in all."""
+    """Counts of frequent words, sorted by hash; ``n`` tokens and ``v`` distinct words in all."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -54,10 +55,10 @@ class Vocabulary:
 
     def look_up(self, words: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The count of each word (0 if it isn't frequent) and its class."""
-        slot = (words % np.uint64(SLOTS)).astype(np.int64)
-        here = self.keys[slot] == words
-        own = self.classes[slot]
-        return np.where(here, self.counts[slot], 0), np.where(here & (own >= 0), own, shared)
+        at = np.minimum(np.searchsorted(self.keys, words), len(self.keys) - 1)
+        here = self.keys[at] == words
+        own = self.classes[at]
+        return np.where(here, self.counts[at], 0), np.where(here & (own >= 0), own, shared)
 
 
 def _contexts(classes: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -88,20 +89,20 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """The frequent words of ``word, shared, n``, with the totals that cover all words."""
     by_class = {r["shared"]: r for r in counts.groupBy("shared").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
     n, v = sum(r["n"] for r in by_class.values()), sum(r["v"] for r in by_class.values())
-    often = counts.where(F.col("n") >= max(1, n / FREQUENT_WORDS)).toPandas().sort_values(["n", "word"])  # the most frequent last: it gets the slot
-    words, slot = often["word"].to_numpy(np.int64).view(np.uint64), None
-    slot = (words % np.uint64(SLOTS)).astype(np.int64)
-    keys, found, classes = np.full(SLOTS, 1, np.uint64), np.zeros(SLOTS, np.int64), np.full(SLOTS, -1, np.int16)
-    keys[slot], found[slot] = words, often["n"].to_numpy(np.int64)
+    often = counts.where(F.col("n") >= max(1, n / FREQUENT_WORDS)).toArrow()
+    keys = often["word"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    keys, found, shared = keys[order], often["n"].to_numpy()[order], often["shared"].to_numpy()[order]
     sizes = np.ones(CLASSES)  # each class keeps room for one unseen word
     for c, r in by_class.items():
         sizes[c] += r["n"] + r["v"]
-    placed = keys[slot] == words
-    top = often[placed].iloc[::-1].head(OWN_CLASSES)
-    for own, (word, shared, many) in enumerate(top[["word", "shared", "n"]].itertuples(index=False)):
-        classes[int(np.uint64(np.int64(word).view(np.uint64)) % np.uint64(SLOTS))] = own
-        sizes[own] += many
-        sizes[shared] -= many + 1
+    classes = np.full(len(keys), -1, np.int16)
+    for own, at in enumerate(np.lexsort((keys, -found))[:OWN_CLASSES]):
+        classes[at] = own
+        sizes[own] += found[at]
+        sizes[shared[at]] -= found[at] + 1
+    if not len(keys):  # without words to learn from, a hash that no word has
+        keys, found, classes = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int64), np.full(1, -1, np.int16)
     return Vocabulary(keys, found, classes, sizes, n, v)
 
 
@@ -121,13 +122,13 @@ def class_log_probabilities(weights: np.ndarray, contexts: np.ndarray) -> np.nda
 def train_weights(observed: DataFrame) -> np.ndarray:
     """Fit the class softmax to ``context, class, n`` by gradient steps over all rows.
 
-    Tasks return the gradient and curvature of their contexts; there are at most
-    ``(CLASSES + 1) ** 2`` contexts, whatever the corpus holds.
+    Tasks work out the gradient and curvature of their contexts, and Spark sums them
+    by weight row, so the driver receives two numbers per weight and step.
     """
     sc = observed.sparkSession.sparkContext
     rows = storage.write_table(observed.repartition(GRADIENT_TASKS, "context"), "contexts")
     shape = (2 * CLASSES + 3 + PAIRS, CLASSES)
-    weights = np.zeros(shape)
+    weights = np.zeros(shape, np.float32)
     for _ in range(STEPS):
         shared = sc.broadcast(weights.astype(np.float32))
 
@@ -142,14 +143,20 @@ def train_weights(observed: DataFrame) -> np.ndarray:
                     np.add.at(slope, column, seen - expected)
                     np.add.at(curve, column, expected)
             used = np.flatnonzero(curve.any(axis=1))
-            yield pd.DataFrame({"row": used, "slope": list(slope[used]), "curve": list(curve[used])})
+            yield pd.DataFrame({"row": used.astype(np.int32), "both": [v.tobytes() for v in np.concatenate([slope[used], curve[used]], axis=1)]})
 
-        parts = rows.mapInPandas(gradient, "row int, slope array<double>, curve array<double>").toPandas()
+        def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for row, both in batch.itertuples(index=False):
+                    sums[row] = sums.get(row, 0) + np.frombuffer(both)
+            yield pd.DataFrame({"row": np.array(list(sums), np.int32), "both": [v.astype(np.float32).tobytes() for v in sums.values()]})
+
+        parts = rows.mapInPandas(gradient, "row int, both binary").repartition(SUMMING_TASKS, "row").mapInPandas(total, "row int, both binary").toArrow()
         shared.unpersist()
-        slope, curve = np.zeros(shape), np.zeros(shape)
-        for row, s, c in parts.itertuples(index=False):
-            slope[row] += s
-            curve[row] += c
+        slope, curve = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
+        for row, both in zip(parts["row"].to_pylist(), parts["both"]):
+            slope[row], curve[row] = np.split(np.frombuffer(both.as_buffer(), np.float32), 2)
         weights += np.clip((slope - 0.1 * weights) / (curve + 1), -2, 2) / 4  # four features share each step
     return weights
 
@@ -168,6 +175,7 @@ def score_documents(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     return one row each.
     """
     sc = docs.sparkSession.sparkContext
+    bound_batches(docs.sparkSession)
     counts = storage.write_table(_counted(learn_from, ["word", "shared"], lambda texts: tokens(texts)[:2]), "word-counts")
     vocabulary = build_vocabulary(counts)
     words = sc.broadcast(vocabulary)

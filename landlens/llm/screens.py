@@ -27,11 +27,11 @@ def has_bit(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7)) & 1 == 1
 
 
-def bound_batches(spark: SparkSession, size: str = "4m") -> None:
-    """Let texts reach Python in batches of a few megabytes, however long they are.
+def bound_batches(spark: SparkSession, size: str = "1m") -> None:
+    """Let texts reach Python in batches of about a megabyte, however long they are.
 
     Batches are counted in rows by default, so very long texts could fill a
     task's memory. A smaller setting of the session's own stays.
     """
-    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > 4 << 20:
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > 1 << 20:
         spark.conf.set(BATCH_BYTES, size)

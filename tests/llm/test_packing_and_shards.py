@@ -138,7 +138,7 @@ def test_benchmark_words_are_cut_and_short_items_count(spark, odd_docs, monkeypa
     rows = {r["doc_id"]: r for r in found.collect()}
     assert rows[4]["hit_items"] == ["4"] and rows[6]["hit_items"] == ["1"] and len(rows[6]["hit_spans"]) == 400
     assert rows[0]["n_words"] == 0 and rows[0]["shard"] == "clash"
-    texts = {r["doc_id"]: r["text"] for r in decontamination.remove_benchmark_text(found).collect()}
+    texts = {r["doc_id"]: r["text"] for r in decontamination.remove_benchmark_text(odd_docs, items).collect()}
     assert texts[4] == "été À la Über 漢字 " and texts[0] is None and _words(texts[6]) == ["one"] * 400
     assert decontamination.find_benchmark_text(odd_docs, items.limit(0)).where("size(hit_spans) > 0").count() == 0
 
