@@ -106,9 +106,9 @@ RULES = [
     ("CC-BY-NC-SA", ["cc-by-nc-sa"]),
     ("CC-BY-NC-ND", ["cc-by-nc-nd"]),
     ("CC0-1.0", ["cc0"]),
-    # The copyright line of an open licence's own text often ends in these words.
-    ("proprietary", ["all-rights(?!,(?:mit|isc|bsd)-grant)"]),
 ]
+#: Copyright lines above an open licence often end in these words, so they count only where no licence is found.
+RESERVED, PROPRIETARY = "all-rights", "proprietary"
 
 #: A full stop before white space ("2.0" and "v. 2" stay whole), or a line without letters and digits.
 SENTENCE_END = re.compile(r"(?<!\bv)[.!?]+(?=\s|$)|(?:\r\n|\n|\r(?!\n))[^\w\r\n]*(?=[\r\n])", re.I)
@@ -149,7 +149,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
         F.when(order.rlike("," + ",(?:.*,)?".join(phrases) + ","), F.lit(name))
         for name, phrases in RULES
     ])
-    return found.withColumn("licences", F.array_sort(F.array_distinct(F.array_compact(met))))
+    named = found.withColumn("licences", F.array_sort(F.array_distinct(F.array_compact(met))))
+    reserved = (F.size("licences") == 0) & F.array_contains("sentence_ids", RESERVED)
+    return named.withColumn("licences", F.when(reserved, F.array(F.lit(PROPRIETARY))).otherwise(F.col("licences")))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

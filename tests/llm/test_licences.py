@@ -67,6 +67,8 @@ MPL = "This Source Code Form is subject to the terms of the Mozilla Public\nLice
     ("SPDX-License-Identifier: MIT", ["MIT"]),
     ("A talk at MIT compared the GPL 3 with the Apache License 2.0.", []),
     ("Some Author\nAll rights reserved\nPage 3", ["proprietary"]),
+    ("Copyright Some Author. All rights reserved.\n\nLicensed under the Apache License, Version 2.0", ["Apache-2.0"]),
+    ("Copyright Some Author. All rights reserved.\n\n" + GNU.format("", "3"), ["GPL-3.0"]),
 ])
 def test_whole_texts_and_names(spark, text, expected):
     row = licences.find_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
