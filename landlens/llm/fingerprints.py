@@ -24,8 +24,9 @@ BITS = 128
 RADIUS = 17
 #: Blocks of a fingerprint, of 20 or 24 bits. Within the radius, one block differs in RADIUS // BLOCKS bits at most.
 BLOCKS = 6
-#: Ranges of ids that the next document is looked up in.
+#: The next document is looked up in ranges of ids: at least so many, and with about ``RANGE_ROWS`` documents each at most.
 RANGES = 200
+RANGE_ROWS = 250_000
 #: Words are runs of letters, digits and non-ASCII characters.
 WORD_BREAK = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 
@@ -95,6 +96,9 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RAD
 
     def keyed(df: DataFrame, name: str, flipped: bool) -> DataFrame:
         distinct = df.select(F.col("fingerprint").alias(name)).where(F.col(name).isNotNull()).distinct()
+        if flipped:
+            # A few megabytes of queries would stay in one task, though their keys are a thousand times as many.
+            distinct = distinct.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         return distinct.select(name, F.explode(F.flatten(F.array(*[keys(name, b, flipped) for b in range(BLOCKS)]))).alias(f"{name}_key"))
 
     asked, held = keyed(queries, "query", True), keyed(fingerprints, "fingerprint", False)
@@ -107,14 +111,15 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RAD
     return near.select("query", "fingerprint", distance.cast("int").alias("distance"))
 
 
-def with_next(docs: DataFrame, ranges: int = RANGES) -> DataFrame:
+def with_next(docs: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """``doc_id, text, next_text, part, guest``: each document beside the next by id, the last beside the first.
 
     Documents are dealt by id range. The first of each range also goes, as a
     guest, to the range before, so one shuffle brings all neighbours together.
     Rows without an id come first; equal ids are ordered by text.
     """
-    ids = docs.select(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 10_000).alias("cuts"), F.min("doc_id").alias("first")).first()
+    ranges = max(RANGES, docs.count() // range_rows)
+    ids = docs.select(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 50 * ranges).alias("cuts"), F.min("doc_id").alias("first")).first()
     cuts = sorted({c for c in ids["cuts"] or [] if c > ids["first"]})
     split = Bucketizer(splits=[-float("inf"), *map(float, cuts), float("inf")], inputCol="_id", outputCol="_part") if cuts else None
     parts = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300)).alias("_id"))

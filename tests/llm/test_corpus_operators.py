@@ -67,6 +67,15 @@ def test_equal_texts_have_equal_fingerprints(docs):
     assert rows[5]["near_next"] == 1.0 and rows[0]["near_edited"] > 0.8
 
 
+@pytest.mark.parametrize("range_rows", [1, 1000])
+def test_each_text_meets_the_next_however_many_ranges(spark, range_rows):
+    ids = random.Random(8).sample(range(-5000, 5000), 450)
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    rows = fingerprints.with_next(docs, range_rows).where("not guest").select("doc_id", "next_text").collect()
+    ids.sort()
+    assert sorted(map(tuple, rows)) == [(i, f"text {after}") for i, after in zip(ids, [*ids[1:], ids[0]])]
+
+
 def test_search_finds_exactly_the_fingerprints_within_the_radius(spark):
     random.seed(5)
     prints = [random.getrandbits(128) for _ in range(20)]
