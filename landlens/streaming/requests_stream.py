@@ -2,7 +2,8 @@
 
 Requests arrive as Parquet files in a folder. Each stream
 
-* reads new files in arrival order (``max_files`` per micro-batch),
+* reads new files in arrival order, ``max_files`` per micro-batch or, with None,
+  up to ``BATCH_BYTES`` of them, so a backlog takes few batches,
 * counts repeated deliveries of a request_id once, by looking them up in the
   tables it has written; no state grows with the log and no late request is lost,
 * validates and prices with the models stored before the stream starts,
@@ -28,6 +29,9 @@ from landlens.operators.requests import checked_requests
 from landlens.sources.tables import scan_listings
 
 RECENT_LIMIT = pricing.RECENT_LIMIT
+#: Files of one micro-batch when their number is not limited. What a batch costs besides its rows
+#: (planning, state, the lookup of earlier deliveries) is then paid per gigabyte, not per file.
+BATCH_BYTES = 1 << 30
 OUTCOME_COLUMNS = ("request_id", "session_id", "ts", "area_m2", "frontage_m", "road_width_m", "district", "algorithm", "error")
 OUTCOME_SCHEMA = (
     "request_id long, session_id long, ts timestamp_ntz, area_m2 string, frontage_m string, road_width_m string, "
@@ -42,10 +46,11 @@ PRICED_SCHEMA = (
 # -- sources and sinks -------------------------------------------------------------------
 
 
-def read_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
-    """A Parquet folder (or a single file) as a stream, a few files per micro-batch."""
+def read_stream(spark: SparkSession, path: str, max_files: int | None = 1) -> DataFrame:
+    """A Parquet folder (or a single file) as a stream; ``max_files`` None limits micro-batches by size only."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option(*limit)
     if path.rstrip("/").endswith(".parquet"):
         # A single file is read through a one-name glob rooted at its folder,
         # since a file stream treats a plain path as the folder of its files.
@@ -113,7 +118,7 @@ def first_deliveries(batch: DataFrame, batch_id: int, paths: list[str]) -> DataF
 
 
 def stream_price_requests(spark: SparkSession, source: str, districts: DataFrame, model: LinearModel, forest,
-                          out_dir: str, checkpoint: str, max_files: int = 1, until_done: bool = True):
+                          out_dir: str, checkpoint: str, max_files: int | None = 1, until_done: bool = True):
     """Price each new request once; valid ones go to the prediction log, the rest to quarantine."""
     log_path, quarantine_path = f"{out_dir}/prediction_log", f"{out_dir}/rejected_requests"
 
@@ -128,7 +133,7 @@ def stream_price_requests(spark: SparkSession, source: str, districts: DataFrame
 
 
 def stream_request_outcomes(spark: SparkSession, source: str, districts: DataFrame, out_dir: str, checkpoint: str,
-                            max_files: int = 1, until_done: bool = True):
+                            max_files: int | None = 1, until_done: bool = True):
     """Validate each new request once and write it with its error, null for a valid one.
 
     Rejects and outcome counts are both read from this table; no model is needed.
@@ -152,7 +157,7 @@ def error_counts_view(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_newest_predictions(spark: SparkSession, source: str, districts: DataFrame, model: LinearModel,
-                              out_dir: str, checkpoint: str, limit: int = RECENT_LIMIT, max_files: int = 1,
+                              out_dir: str, checkpoint: str, limit: int = RECENT_LIMIT, max_files: int | None = 1,
                               until_done: bool = True):
     """Write each session's newest ``limit`` linear predictions of every micro-batch.
 
@@ -176,7 +181,7 @@ def last_view(spark: SparkSession, path: str) -> DataFrame:
     return pricing.last_prediction(read_sink(spark, path, PRICED_SCHEMA), by=("session_id",))
 
 
-def stream_listing_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int = 1,
+def stream_listing_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = 1,
                           until_done: bool = True):
     """Running count per exact district text of rows passing the row-level cleaning."""
     stream = scan_listings(read_stream(spark, source, max_files))

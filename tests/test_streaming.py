@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from landlens.operators import cleaning, pricing
 from landlens.operators import requests as req
+from landlens.plans import catalog
 from landlens.plans.training import model_store
 from landlens.sources import tables
 from landlens.sources.storage import small_table
@@ -146,3 +147,19 @@ def test_valid_requests_alone_give_no_rejects(spark, setup, tmp_path):
     assert rs.read_sink(spark, f"{out}/rejected_requests", rs.OUTCOME_SCHEMA).count() == 0
     rs.stream_request_outcomes(spark, str(tmp_path / "source"), setup["districts"], str(tmp_path / "outcomes"), str(tmp_path / "c2"))
     assert rs.rejects_view(spark, str(tmp_path / "outcomes")).count() == 0
+
+
+@pytest.fixture(scope="module")
+def small_files(spark, sf001, tmp_path_factory):
+    data = str(tmp_path_factory.mktemp("small-files"))
+    for name in ("requests", "listings", "districts"):
+        tables.read_table(spark, sf001, name).repartition(5).write.parquet(tables.table_path(data, name))
+    return data
+
+
+@pytest.mark.parametrize("name", ["price_requests", "request_rejects", "listing_counts", "recent_predictions", "last_prediction"])
+def test_a_backlog_of_small_files_takes_one_batch(spark, small_files, monkeypatch, name):
+    batches, write = set(), rs.write_batch
+    monkeypatch.setattr(rs, "write_batch", lambda df, batch_id, path: (batches.add(batch_id), write(df, batch_id, path)))
+    assert getattr(catalog, f"stream_{name}")(spark, small_files).count() > 0
+    assert batches == {0}
