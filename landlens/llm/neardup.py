@@ -2,8 +2,9 @@
 
 Documents are sets of five-word shingles; how often one occurs in a text does not
 count. A signature agrees in each position with the probability of the texts'
-similarity. Texts that agree in a band are candidates if they stand together when the
-band is sorted; shared shingles decide.
+similarity. Texts that agree in a band are candidates; shared shingles decide. Most links
+are found between texts that stand together when the band is sorted, and all other pairs
+of the band are compared unless those links already join them.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 5
-#: Texts before each one in a band that it is compared with.
+#: Texts before each one in a band that it is compared with first.
 LOOK_BACK = 3
+#: Texts of a band that one task compares with as many others.
+BLOCK = 2000
 #: Signatures of similar texts agree in fewer positions than this once in some 10,000 pairs.
 LIKELY = 0.65
 
@@ -136,31 +139,77 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = rows.take(pa.array(last))
 
 
+def _across(group: pa.Table) -> pa.Table:
+    """Pairs to verify between two blocks of a band, or inside one: those not joined yet whose signatures agree enough."""
+    marks = np.frombuffer(b"".join(group["marks"].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+    joined = group["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+    block = group["block"].to_numpy()
+    ones, others = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    found = [np.zeros((0, 2), np.int64)]
+    for one in ones:
+        apart = others[joined[others] != joined[one]]
+        near = apart[(marks[apart] == marks[one]).mean(axis=1) >= LIKELY]
+        found.append(np.stack([np.full(len(near), one), near], axis=1))
+    pairs = np.concatenate(found)
+    return pa.table({name: group["copies"].take(pa.array(pairs[:, side])) for side, name in enumerate(("one", "other"))})
+
+
+def _pairs_apart(members: DataFrame, named: DataFrame) -> DataFrame:
+    """Pairs to verify among the texts of a band that ``named`` leaves in different components.
+
+    Bands that are one component need nothing more, nor do those so small that
+    their neighbours were all pairs. The others are cut into blocks, and every
+    two blocks meet in a task of their own, so no task holds a whole band.
+    """
+    placed = members.join(named.withColumnRenamed("node", "copies"), "copies", "left").withColumn("component", F.coalesce("component", "copies"))
+    placed = storage.write_table(placed, "placed-members")
+    bands = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+    parted = bands.where((F.col("n") > LOOK_BACK + 2) & (F.col("least") < F.col("most"))).select("band", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    blocks = placed.join(parted, "band").withColumn("block", F.pmod(F.xxhash64("copies"), "blocks"))
+    met = blocks.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    sides = met.select("band", "copies", "marks", "component", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+    return _ordered(sides.groupBy("band", "low", "high").applyInArrow(_across, "one binary, other binary"))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
+
+
+def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose texts share enough shingles."""
+    number = F.xxhash64("copies").alias("number")
+    asked = bit_table(pairs.select(F.explode(F.array("a", "b")).alias("copies")).select(number))
+    sets = storage.write_table(texts.select("copies", "text", number).mapInArrow(_sets(asked), "copies binary, shingles array<int>").distinct(), "shingle-sets")
+    one, other = (sets.select(F.col("copies").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    similar = pairs.join(one, "a").join(other, "b").where(common >= SIMILARITY * (F.size("set_a") + F.size("set_b") - common) - 1e-9)
+    return storage.write_table(similar.select("a", "b"), "similar-pairs")
+
+
 def similar_texts(texts: DataFrame) -> DataFrame:
     """``node, component`` for every text that is similar to another; ``texts`` has ``copies, text``.
 
     ``copies`` is a key of the text. The texts of a band are sorted by the rest of
     their signatures, so the most similar ones stand together, and each is compared
-    with its neighbours and the band's first text only. That costs a few
-    comparisons per text and band in groups of any size. Members of one group meet
-    different neighbours in each of their bands, which links them all.
+    with its neighbours and the band's first text. That joins nearly all of a large
+    group for a few comparisons per text and band. What it leaves apart within a band
+    is then compared pair by pair, so no link between components is lost.
     """
     bound_batches(texts.sparkSession)
     signed = storage.write_table(texts.select("copies", "text").mapInArrow(_signed, "copies binary, bands array<long>, marks binary").distinct(), "signatures")
     bands = signed.select("copies", F.posexplode("bands").alias("at", "band"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = bands.join(shared, "band", "left_semi").join(signed.select("copies", "marks"), "copies")
+    members = storage.write_table(bands.join(shared, "band", "left_semi").join(signed.select("copies", "marks"), "copies"), "band-members")
     after = f"substring(marks, {ROWS} * (at + 1) + 1) || substring(marks, 1, {ROWS} * (at + 1))"
     ordered = members.orderBy("band", F.expr(after), "copies").select("band", "copies", "marks")
-    pairs = ordered.mapInArrow(_neighbours, "one binary, other binary").select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
-    pairs = storage.write_table(pairs, "candidates")
-    number = F.xxhash64("copies").alias("number")
-    asked = bit_table(pairs.select(F.explode(F.array("a", "b")).alias("copies")).select(number))
-    sets = storage.write_table(texts.select("copies", "text", number).mapInArrow(_sets(asked), "copies binary, shingles array<int>").distinct(), "shingle-sets")
-    one, other = (sets.select(F.col("copies").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    verified = pairs.join(one, "a").join(other, "b").where(common >= SIMILARITY * (F.size("set_a") + F.size("set_b") - common) - 1e-9)
-    return components(verified.select("a", "b"))
+    pairs = storage.write_table(_ordered(ordered.mapInArrow(_neighbours, "one binary, other binary")), "candidates")
+    links = _verified(texts, pairs)
+    named = components(links)
+    rest = storage.write_table(_pairs_apart(members, named).join(pairs, ["a", "b"], "left_anti"), "candidates")
+    if rest.isEmpty():
+        return named
+    more = _verified(texts, rest)
+    return named if more.isEmpty() else components(links.union(more))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

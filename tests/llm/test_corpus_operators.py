@@ -146,6 +146,23 @@ def test_classes_equal_a_comparison_of_all_texts(spark):
         assert len({plain[i] for i in found if found[i] == class_id}) == 1
 
 
+def test_similar_texts_meet_in_bands_crowded_by_less_similar_ones(spark):
+    random.seed(9)
+    base = [random.choice(WORDS) for _ in range(400)]
+    texts = []
+    for _ in range(150):
+        one = list(base)
+        for at in random.sample(range(400), 6):
+            one[at] = random.choice(WORDS)
+        other = list(one)
+        for at in random.sample(range(400), 7):
+            other[at] = random.choice(WORDS)
+        texts += [" ".join(one), " ".join(other)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicates(docs).collect()}
+    assert [found[i] for i in range(300)] == plain_classes(texts)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert neardup.near_duplicates(docs).count() == 0
