@@ -4,7 +4,7 @@ Documents are sets of five-word shingles; how often one occurs in a text does no
 count. A signature agrees in each position with the probability of the texts'
 similarity. Texts that agree in a band are candidates; shared shingles decide. Most links
 are found between texts that stand together when the band is sorted, and all other pairs
-of the band are compared unless those links already join them.
+of the band are compared unless links already join them.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +28,10 @@ BANDS = 20
 ROWS = 5
 #: Texts before each one in a band that it is compared with first.
 LOOK_BACK = 3
-#: Texts of a band that one task compares with as many others.
-BLOCK = 2000
-#: Signatures of similar texts agree in fewer positions than this once in some 10,000 pairs.
-LIKELY = 0.65
+#: In bands of at most so many texts all pairs are compared at once.
+SMALL_BAND = 5
+#: Shingles of a band's texts that one task compares with as many others.
+BLOCK_SHINGLES = 1_000_000
 
 
 def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,69 +118,97 @@ def _sets(bits) -> Callable:
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs to verify: each member of a band with the ``LOOK_BACK`` before it and with the band's first.
 
-    Rows come sorted by band and signature. Pairs whose signatures agree too
-    rarely for the similarity are left out.
+    Rows come sorted by band and signature.
     """
     kept = None
     for batch in batches:
         rows = pa.Table.from_batches([batch]) if kept is None else pa.concat_tables([kept, pa.Table.from_batches([batch])])
         old = 0 if kept is None else len(kept)
         bands = rows["band"].to_numpy()
-        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
         at = np.arange(len(rows))
         first = np.maximum.accumulate(np.where(np.diff(bands, prepend=~bands[:1]) != 0, at, 0))
         pairs = [np.stack([at[old:], np.maximum(at[old:] - back, first[old:])], axis=1) for back in range(1, LOOK_BACK + 1)]
         pairs = np.unique(np.concatenate([*pairs, np.stack([at[old:], first[old:]], axis=1)]), axis=0)
         pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        agree = np.concatenate([np.zeros(0), *[(marks[p[:, 0]] == marks[p[:, 1]]).mean(axis=1) for p in np.array_split(pairs, len(pairs) // 10_000 + 1)]])
-        pairs = pairs[agree >= LIKELY]
         ids = rows["copies"]
         yield pa.RecordBatch.from_arrays([ids.take(pa.array(pairs[:, side])).combine_chunks() for side in (0, 1)], ["one", "other"])
         last = [first[-1], *range(max(first[-1] + 1, len(rows) - LOOK_BACK), len(rows))]
         kept = rows.take(pa.array(last))
 
 
-def _across(group: pa.Table) -> pa.Table:
-    """Pairs to verify between two blocks of a band, or inside one: those not joined yet whose signatures agree enough."""
-    marks = np.frombuffer(b"".join(group["marks"].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
-    joined = group["component"].combine_chunks().dictionary_encode().indices.to_numpy()
-    block = group["block"].to_numpy()
-    ones, others = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-    found = [np.zeros((0, 2), np.int64)]
-    for one in ones:
-        apart = others[joined[others] != joined[one]]
-        near = apart[(marks[apart] == marks[one]).mean(axis=1) >= LIKELY]
-        found.append(np.stack([np.full(len(near), one), near], axis=1))
-    pairs = np.concatenate(found)
+def _links_apart(group: pa.Table) -> pa.Table:
+    """Links from the ``asking`` texts to the others, found by comparing all shingles.
+
+    Two components need one link, so a text is only linked to components that
+    earlier links have not joined to its own.
+    """
+    group = group.take(pc.sort_indices(pc.list_value_length(group["shingles"]))).combine_chunks()
+    names = group["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    asking = group["asking"].to_numpy()
+    sets, sizes = group["shingles"].combine_chunks(), pc.list_value_length(group["shingles"]).to_numpy()
+    others = np.flatnonzero(~asking)
+    known, codes = np.unique(sets.take(pa.array(others)).flatten().to_numpy(), return_inverse=True)
+    ends = np.cumsum(sizes[others])
+    starts, links = ends - sizes[others], [np.zeros((0, 2), np.int64)]
+    for one in np.flatnonzero(asking):
+        # Similar sets differ little in size, and the others are sorted by it.
+        low, high = np.searchsorted(sizes[others], [SIMILARITY * sizes[one] - 1e-6, sizes[one] / SIMILARITY + 1e-6])
+        within = others[low:high]
+        apart = names[within] != names[one]
+        if not apart.any():
+            continue
+        held = np.isin(known, sets[one].values.to_numpy(), assume_unique=True).astype(np.int32)
+        common = np.add.reduceat(held[codes[starts[low]:ends[high - 1]]], starts[low:high] - starts[low])
+        near = within[apart & (common >= SIMILARITY * (sizes[one] + sizes[within] - common) - 1e-9)]
+        met, first = np.unique(names[near], return_index=True)
+        links.append(np.stack([np.full(len(first), one), near[first]], axis=1))
+        names[np.isin(names, met)] = names[one]
+    pairs = np.concatenate(links)
     return pa.table({name: group["copies"].take(pa.array(pairs[:, side])) for side, name in enumerate(("one", "other"))})
 
 
-def _pairs_apart(members: DataFrame, named: DataFrame) -> DataFrame:
-    """Pairs to verify among the texts of a band that ``named`` leaves in different components.
+def _links_between_components(texts: DataFrame, members: DataFrame, named: DataFrame) -> DataFrame:
+    """Links among the texts of a band that ``named`` leaves in different components.
 
-    Bands that are one component need nothing more, nor do those so small that
-    their neighbours were all pairs. The others are cut into blocks, and every
-    two blocks meet in a task of their own, so no task holds a whole band.
+    The texts outside the band's largest component are compared with all texts of the
+    band. Both sides are cut into blocks of some ``BLOCK_SHINGLES``, and every two
+    blocks meet in a group of their own, so no task holds a whole band.
     """
-    placed = members.join(named.withColumnRenamed("node", "copies"), "copies", "left").withColumn("component", F.coalesce("component", "copies"))
-    placed = storage.write_table(placed, "placed-members")
-    bands = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
-    parted = bands.where((F.col("n") > LOOK_BACK + 2) & (F.col("least") < F.col("most"))).select("band", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    blocks = placed.join(parted, "band").withColumn("block", F.pmod(F.xxhash64("copies"), "blocks"))
-    met = blocks.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    sides = met.select("band", "copies", "marks", "component", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
-    return _ordered(sides.groupBy("band", "low", "high").applyInArrow(_across, "one binary, other binary"))
+    placed = members.select("band", "copies").join(named.withColumnRenamed("node", "copies"), "copies", "left")
+    placed = storage.write_table(placed.withColumn("component", F.coalesce("component", "copies")), "placed-members")
+    counts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    parted = counts.groupBy("band").agg(F.count(F.lit(1)).alias("components"), F.max_by("component", F.struct("n", "component")).alias("largest"))
+    parted = storage.write_table(parted.where("components > 1").select("band", "largest"), "parted-bands")
+    apart = placed.join(storage.small_table(parted), "band").withColumn("outside", F.col("component") != F.col("largest")).drop("largest")
+    apart = storage.write_table(apart, "members-apart")
+    sets = _shingle_sets(texts, apart.select("copies"))
+    sized = apart.join(sets.select("copies", F.size("shingles").cast("long").alias("size")), "copies")
+    blocks = sized.groupBy("band").agg(
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"), F.ceil(F.sum(F.when(F.col("outside"), F.col("size"))) / BLOCK_SHINGLES).alias("asking_blocks"))
+    full = apart.join(storage.small_table(storage.write_table(blocks, "band-blocks")), "band").join(sets, "copies")
+    own = [F.pmod(F.xxhash64("copies"), n) for n in ("blocks", "asking_blocks")]
+    each = [F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)) for n in ("blocks", "asking_blocks")]
+    columns = ["band", "copies", "component", "shingles"]
+    others = full.select(*columns, F.lit(False).alias("asking"), own[0].alias("block"), each[1].alias("asking_block"))
+    asking = full.where("outside").select(*columns, F.lit(True).alias("asking"), each[0].alias("block"), own[1].alias("asking_block"))
+    found = others.union(asking).groupBy("band", "block", "asking_block").applyInArrow(_links_apart, "one binary, other binary")
+    return storage.write_table(_ordered(found), "similar-pairs")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
 
 
+def _shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``copies, shingles`` of at least the texts whose ``copies`` are wanted."""
+    number = F.xxhash64("copies").alias("number")
+    asked = bit_table(wanted.select(number))
+    return storage.write_table(texts.select("copies", "text", number).mapInArrow(_sets(asked), "copies binary, shingles array<int>").distinct(), "shingle-sets")
+
+
 def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose texts share enough shingles."""
-    number = F.xxhash64("copies").alias("number")
-    asked = bit_table(pairs.select(F.explode(F.array("a", "b")).alias("copies")).select(number))
-    sets = storage.write_table(texts.select("copies", "text", number).mapInArrow(_sets(asked), "copies binary, shingles array<int>").distinct(), "shingle-sets")
+    sets = _shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("copies")))
     one, other = (sets.select(F.col("copies").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
     similar = pairs.join(one, "a").join(other, "b").where(common >= SIMILARITY * (F.size("set_a") + F.size("set_b") - common) - 1e-9)
@@ -189,26 +218,27 @@ def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 def similar_texts(texts: DataFrame) -> DataFrame:
     """``node, component`` for every text that is similar to another; ``texts`` has ``copies, text``.
 
-    ``copies`` is a key of the text. The texts of a band are sorted by the rest of
-    their signatures, so the most similar ones stand together, and each is compared
-    with its neighbours and the band's first text. That joins nearly all of a large
-    group for a few comparisons per text and band. What it leaves apart within a band
-    is then compared pair by pair, so no link between components is lost.
+    ``copies`` is a key of the text. In a small band all pairs are compared. The texts
+    of a large one are sorted by the rest of their signatures, so the most similar ones
+    stand together, and each is compared with its neighbours and the band's first text.
+    That joins nearly all of a large group for a few comparisons per text and band.
+    What it leaves apart within a band is then compared in full, so no link between
+    components is lost.
     """
     bound_batches(texts.sparkSession)
     signed = storage.write_table(texts.select("copies", "text").mapInArrow(_signed, "copies binary, bands array<long>, marks binary").distinct(), "signatures")
     bands = signed.select("copies", F.posexplode("bands").alias("at", "band"))
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = storage.write_table(bands.join(shared, "band", "left_semi").join(signed.select("copies", "marks"), "copies"), "band-members")
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = storage.write_table(bands.join(shared, "band").join(signed.select("copies", "marks"), "copies"), "band-members")
+    small, large = members.where(F.col("n") <= SMALL_BAND), members.where(F.col("n") > SMALL_BAND)
+    together = small.groupBy("band").agg(F.collect_list("copies").alias("all"))
+    pairs = together.select("all", F.explode("all").alias("one")).select("one", F.explode("all").alias("other")).where("one < other")
     after = f"substring(marks, {ROWS} * (at + 1) + 1) || substring(marks, 1, {ROWS} * (at + 1))"
-    ordered = members.orderBy("band", F.expr(after), "copies").select("band", "copies", "marks")
-    pairs = storage.write_table(_ordered(ordered.mapInArrow(_neighbours, "one binary, other binary")), "candidates")
-    links = _verified(texts, pairs)
+    ordered = large.orderBy("band", F.expr(after), "copies").select("band", "copies")
+    pairs = pairs.union(ordered.mapInArrow(_neighbours, "one binary, other binary"))
+    links = _verified(texts, storage.write_table(_ordered(pairs), "candidates"))
     named = components(links)
-    rest = storage.write_table(_pairs_apart(members, named).join(pairs, ["a", "b"], "left_anti"), "candidates")
-    if rest.isEmpty():
-        return named
-    more = _verified(texts, rest)
+    more = _links_between_components(texts, large, named)
     return named if more.isEmpty() else components(links.union(more))
 
 

@@ -163,6 +163,53 @@ def test_similar_texts_meet_in_bands_crowded_by_less_similar_ones(spark):
     assert [found[i] for i in range(300)] == plain_classes(texts)
 
 
+@pytest.mark.parametrize("block_shingles", [60_000, 1_000_000])
+def test_less_similar_texts_beside_a_large_group_cost_few_rows(spark, monkeypatch, block_shingles):
+    random.seed(10)
+    base = [random.choice(WORDS) for _ in range(400)]
+    texts = []
+    for edits in [1] * 600 + [11] * 200:
+        edited = list(base)
+        for at in random.sample(range(5, 395, 5), edits):
+            edited[at] = f"new{random.randrange(10**6)}"
+        texts.append(" ".join(edited))
+    rows, write_table = [], neardup.storage.write_table
+
+    def counted(df, name):
+        table = write_table(df, name)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(neardup.storage, "write_table", counted)
+    monkeypatch.setattr(neardup, "BLOCK_SHINGLES", block_shingles, raising=False)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicates(docs).collect()}
+    assert [found[i] for i in range(800)] == [0] * 600 + list(range(600, 800))
+    assert max(rows) <= len(texts) * neardup.BANDS * (neardup.LOOK_BACK + 1)
+
+
+def test_links_between_components_equal_a_comparison_of_all_sets():
+    rng = np.random.default_rng(3)
+    sets = [np.sort(rng.choice(24, rng.integers(12, 24), replace=False)).astype(np.int32) for _ in range(60)]
+    table = pa.table({
+        "copies": pa.array([bytes([i]) for i in range(60)]), "component": pa.array([bytes([i // 2 * 2]) for i in range(60)]),
+        "shingles": pa.array(sets, pa.list_(pa.int32())), "asking": [i >= 20 for i in range(60)]})
+    links = [(r["one"][0], r["other"][0]) for r in neardup._links_apart(table).to_pylist()]
+    similar = [(i, j) for i in range(20, 60) for j in range(20)
+               if len(np.intersect1d(sets[i], sets[j])) >= 0.8 * len(np.union1d(sets[i], sets[j]))]
+    assert similar and set(links) <= set(similar)
+
+    def joined(pairs):
+        names = [i // 2 * 2 for i in range(60)]
+        for i, j in pairs:
+            low, high = sorted((names[i], names[j]))
+            names = [low if n == high else n for n in names]
+        return names
+
+    assert joined(links) == joined(similar)
+    assert len(links) == 30 - len(set(joined(similar)))
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert neardup.near_duplicates(docs).count() == 0
