@@ -239,7 +239,7 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     links = _verified(texts, storage.write_table(_ordered(pairs), "candidates"))
     named = components(links)
     more = _links_between_components(texts, large, named)
-    return named if more.isEmpty() else components(links.union(more))
+    return named if more.isEmpty() else components(named.toDF("a", "b").union(more))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

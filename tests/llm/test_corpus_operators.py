@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from landlens.llm.components import components
 from landlens.llm import decontamination, fingerprints, licences, neardup, private, suffixes
 
 WORDS = [f"word{i}" for i in range(300)]
@@ -188,6 +189,25 @@ def test_less_similar_texts_beside_a_large_group_cost_few_rows(spark, monkeypatc
     assert max(rows) <= len(texts) * neardup.BANDS * (neardup.LOOK_BACK + 1)
 
 
+def test_components_join_the_links_of_a_dense_group_once(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    names = (rng.permutation(300) + 10).tolist()
+    ring = [(names[at], names[(at + step) % 300]) for at in range(300) for step in range(1, 11)]
+    chain = [(at, at + 1) for at in range(1000, 1040)]
+    links = spark.createDataFrame(ring + chain + [(1, 5)], "a long, b long")
+    joined, join = [], type(links).join
+
+    def counted(self, *args, **kwargs):
+        found = join(self, *args, **kwargs)
+        joined.append(found.count())
+        return found
+
+    monkeypatch.setattr(type(links), "join", counted)
+    found = {r["node"]: r["component"] for r in components(links).collect()}
+    assert found == {name: 10 for name in names} | {at: 1000 for at in range(1000, 1041)} | {1: 1, 5: 1}
+    assert sum(joined) <= 4 * len(ring)
+
+
 def test_links_between_components_equal_a_comparison_of_all_sets():
     rng = np.random.default_rng(3)
     sets = [np.sort(rng.choice(24, rng.integers(12, 24), replace=False)).astype(np.int32) for _ in range(60)]
