@@ -1,6 +1,6 @@
 """Batch pricing of parcels with the fitted models, and the prediction log.
 
-Scoring is a column expression (linear) or an MLlib transform (forest) over
+Scoring is a column expression (linear) or a function of whole batches (forest) over
 the requests themselves: no join against a model table and no shuffle.
 Prices are floored at zero; total price is unit price times area.
 """

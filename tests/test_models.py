@@ -191,6 +191,15 @@ def test_forest_equal_features_equal_predictions_and_reload(spark, fitted_forest
     assert [r.pred_unit for r in again] == preds
 
 
+def test_all_trees_grow_in_the_same_passes_however_rows_are_spread(spark, fitted_forest):
+    split, model, _ = fitted_forest
+    spark.sparkContext.setJobGroup("forest-passes", "fit a forest in groups of one tree")
+    again = forest.fit_forest(split.repartition(11, "area_m2"), forest.ForestParams(num_trees=20, trees_per_group=1))
+    spark.sparkContext.setJobGroup("other", "other")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("forest-passes")) <= 40
+    assert sorted(forest.forest_score(split, again).collect()) == sorted(forest.forest_score(split, model).collect())
+
+
 def test_sales_meet_the_latest_earlier_capture(spark):
     # Sales and captures made up for the test.
     day = [datetime(2026, 1, d) for d in range(1, 10)]
