@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -200,6 +201,19 @@ def test_all_trees_grow_in_the_same_passes_however_rows_are_spread(spark, fitted
     assert sorted(forest.forest_score(split, again).collect()) == sorted(forest.forest_score(split, model).collect())
 
 
+def test_a_tree_looks_for_a_leaf_once_per_cell_not_per_row(monkeypatch):
+    whole = np.array([[0.0] * 4 + [1.0] * 4 + [0.0, 0.0]])
+    rows = pa.record_batch({"rank": np.arange(4000), "cell": np.repeat([0, 5], 2000), "label": np.ones(4000)})
+    placed, find = [], forest._leaves
+    monkeypatch.setattr(forest, "_leaves", lambda bits, cells: (placed.append(cells.shape[1]), find(bits, cells))[1])
+    count = forest._counted(forest._Grid([np.array([0.5])] * 4, 0.0, 1.0, 1.0, 4000), [whole] * 3, forest.ForestParams(num_trees=3))
+    [counted] = count(iter([rows]))
+    assert placed == [2, 2, 2]
+    for held in counted["held"]:
+        drawn, summed = np.frombuffer(held.as_py()).reshape(2, 4, 2)
+        assert (drawn == summed).all() and (drawn.sum(axis=1) == drawn[0].sum()).all() and 3700 < drawn[0].sum() < 4300
+
+
 def test_sales_meet_the_latest_earlier_capture(spark):
     # Sales and captures made up for the test.
     day = [datetime(2026, 1, d) for d in range(1, 10)]
