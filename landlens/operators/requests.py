@@ -92,11 +92,13 @@ def checked_requests(requests: DataFrame, districts: DataFrame, dedupe: bool = T
     already distinct (a stream deduplicated upstream).
     """
     distinct = distinct_requests(requests) if dedupe else requests
-    # Parsed fields come out of a one-row generator, so each is parsed once per
-    # request rather than once per validation check that reads it.
+    # Parsed numbers come out of a one-row generator, so each is parsed once per
+    # request rather than once per validation check that reads it. The texts stay
+    # outside, so that a filter on the model already applies when the requests are read.
+    *numbers, district, model = normalized_columns("p_")
     base = distinct.select(
-        "request_id", "session_id", "ts", *[F.col(c) for c in RAW_FIELDS],
-        F.inline(F.array(F.struct(*normalized_columns("p_")))),
+        "request_id", "session_id", "ts", *[F.col(c) for c in RAW_FIELDS], district, model,
+        F.inline(F.array(F.struct(*numbers))),
     )
     joined = attach_district_code(base, districts, "p_district")
     return joined.withColumn("error", validation_error("p_"))

@@ -1,6 +1,7 @@
 """Request validation, pricing rules, prediction history and their plans."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -103,3 +104,11 @@ def test_linear_pricing_adds_no_shuffle(spark, districts):
     # broadcast and scoring is a column expression.
     assert plan.count(" Exchange (") == 1
     assert "BroadcastHashJoin" in plan
+
+
+def test_requests_for_other_models_are_left_out_before_the_shuffle(spark, districts):
+    logged = spark.createDataFrame([(1, 1, _ts(1), "100", "5", "7", "Hai Chau", "best")], SCHEMA)
+    for model in ("linear", "random_forest"):
+        plan = plan_text(pricing.valid_requests(logged, districts).where(f"model = '{model}'"))
+        first_steps = plan.split("\n(1) ")[1].split("HashAggregate")[0]
+        assert re.search(r"Condition .*algorithm", first_steps)
